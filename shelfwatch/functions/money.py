@@ -15,7 +15,7 @@ def to_money(amount: Column) -> Column:
     2.68 and 1.005 becomes 1.01 (rounding the binary value would give 2.67 and
     1.00). An amount that does not fit raises an error, failing the batch.
     """
-    rounded = F.try_cast(amount.cast("string"), MONEY_TYPE)
+    rounded = amount.cast("string").try_cast(MONEY_TYPE)
     return F.when(
         amount.isNotNull() & rounded.isNull(),
         F.raise_error(
@@ -26,4 +26,4 @@ def to_money(amount: Column) -> Column:
 
 def money_text(amount: Column) -> Column:
     """Two-decimal text of a double, halves away from zero ('2.68', '-1.00')."""
-    return F.try_cast(amount.cast("string"), "decimal(20,2)").cast("string")
+    return amount.cast("string").try_cast("decimal(20,2)").cast("string")

@@ -14,8 +14,6 @@ partition and are dropped there, without a separate dedup shuffle.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -39,65 +37,75 @@ _STEP_SCHEMA = StructType(
 _OUT = ["id", "product_id", "retailer", "scraped_micros", "cents", "old_cents"]
 
 
-def _changes_in_partition(batches):
-    """Changes inside one sorted partition, plus its first and last row."""
-    from pyspark import TaskContext
+def _partition_step():
+    """The per-partition step, built here so it is shipped to executors by value.
 
-    part = TaskContext.get().partitionId()
-    prev = None  # last row of the previous batch: (id, product_id, retailer, cents)
-    head = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        ids = pdf["id"].to_numpy()
-        pid = pdf["product_id"].to_numpy(dtype=object)
-        ret = pdf["retailer"].to_numpy(dtype=object)
-        cents = pdf["cents"].to_numpy()
-        prev_ids = np.empty(len(pdf), dtype=object)
-        prev_pid = np.empty(len(pdf), dtype=object)
-        prev_ret = np.empty(len(pdf), dtype=object)
-        prev_cents = np.empty(len(pdf), dtype=object)
-        prev_ids[1:], prev_pid[1:], prev_ret[1:], prev_cents[1:] = ids[:-1], pid[:-1], ret[:-1], cents[:-1]
-        if prev is None:
-            prev_ids[0] = prev_pid[0] = prev_ret[0] = prev_cents[0] = None
-        else:
-            prev_ids[0], prev_pid[0], prev_ret[0], prev_cents[0] = prev
-        # Replayed copies are adjacent: keep the first of each id.
-        keep = prev_ids != ids
-        pdf = pdf[keep]
-        if pdf.empty:
-            continue
-        ids, pid, ret, cents = ids[keep], pid[keep], ret[keep], cents[keep]
-        # Re-derive predecessors after dropping copies.
-        n = len(pdf)
-        p_pid = np.empty(n, dtype=object)
-        p_ret = np.empty(n, dtype=object)
-        p_cents = np.empty(n, dtype=object)
-        p_pid[1:], p_ret[1:], p_cents[1:] = pid[:-1], ret[:-1], cents[:-1]
-        if prev is None:
-            p_pid[0] = p_ret[0] = p_cents[0] = None
-        else:
-            _, p_pid[0], p_ret[0], p_cents[0] = prev
-        same = (p_pid == pid) & (p_ret == ret)
-        changed = same & (p_cents != cents)
-        if head is None:
-            head = pdf.iloc[[0]].copy()
-        if changed.any():
-            out = pdf.loc[changed, ["id", "product_id", "retailer", "scraped_micros", "cents"]].copy()
-            out["old_cents"] = p_cents[changed].astype("int64")
-            out.insert(0, "part", part)
-            out.insert(0, "kind", "change")
-            yield out
-        last = pdf.iloc[-1]
-        prev = (int(last["id"]), last["product_id"], last["retailer"], int(last["cents"]))
-        tail = pdf.iloc[[-1]].copy()
-    if head is not None:
-        for kind, row in (("head", head), ("tail", tail)):
-            row = row[["id", "product_id", "retailer", "scraped_micros", "cents"]].copy()
-            row["old_cents"] = pd.array([None], dtype="Int64")
-            row.insert(0, "part", part)
-            row.insert(0, "kind", kind)
-            yield row
+    It uses only numpy and pandas, so executors need no copy of this package.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def _changes_in_partition(batches):
+        """Changes inside one sorted partition, plus its first and last row."""
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        prev = None  # last row of the previous batch: (id, product_id, retailer, cents)
+        head = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ids = pdf["id"].to_numpy()
+            pid = pdf["product_id"].to_numpy(dtype=object)
+            ret = pdf["retailer"].to_numpy(dtype=object)
+            cents = pdf["cents"].to_numpy()
+            prev_ids = np.empty(len(pdf), dtype=object)
+            prev_pid = np.empty(len(pdf), dtype=object)
+            prev_ret = np.empty(len(pdf), dtype=object)
+            prev_cents = np.empty(len(pdf), dtype=object)
+            prev_ids[1:], prev_pid[1:], prev_ret[1:], prev_cents[1:] = ids[:-1], pid[:-1], ret[:-1], cents[:-1]
+            if prev is None:
+                prev_ids[0] = prev_pid[0] = prev_ret[0] = prev_cents[0] = None
+            else:
+                prev_ids[0], prev_pid[0], prev_ret[0], prev_cents[0] = prev
+            # Replayed copies are adjacent: keep the first of each id.
+            keep = prev_ids != ids
+            pdf = pdf[keep]
+            if pdf.empty:
+                continue
+            ids, pid, ret, cents = ids[keep], pid[keep], ret[keep], cents[keep]
+            # Re-derive predecessors after dropping copies.
+            n = len(pdf)
+            p_pid = np.empty(n, dtype=object)
+            p_ret = np.empty(n, dtype=object)
+            p_cents = np.empty(n, dtype=object)
+            p_pid[1:], p_ret[1:], p_cents[1:] = pid[:-1], ret[:-1], cents[:-1]
+            if prev is None:
+                p_pid[0] = p_ret[0] = p_cents[0] = None
+            else:
+                _, p_pid[0], p_ret[0], p_cents[0] = prev
+            same = (p_pid == pid) & (p_ret == ret)
+            changed = same & (p_cents != cents)
+            if head is None:
+                head = pdf.iloc[[0]].copy()
+            if changed.any():
+                out = pdf.loc[changed, ["id", "product_id", "retailer", "scraped_micros", "cents"]].copy()
+                out["old_cents"] = p_cents[changed].astype("int64")
+                out.insert(0, "part", part)
+                out.insert(0, "kind", "change")
+                yield out
+            last = pdf.iloc[-1]
+            prev = (int(last["id"]), last["product_id"], last["retailer"], int(last["cents"]))
+            tail = pdf.iloc[[-1]].copy()
+        if head is not None:
+            for kind, row in (("head", head), ("tail", tail)):
+                row = row[["id", "product_id", "retailer", "scraped_micros", "cents"]].copy()
+                row["old_cents"] = pd.array([None], dtype="Int64")
+                row.insert(0, "part", part)
+                row.insert(0, "kind", kind)
+                yield row
+
+    return _changes_in_partition
 
 
 def price_changes(prices: DataFrame) -> DataFrame:
@@ -110,7 +118,7 @@ def price_changes(prices: DataFrame) -> DataFrame:
         (F.col("price") * 100).cast("bigint").alias("cents"),
     )
     ordered = rows.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
-    steps = ordered.mapInPandas(_changes_in_partition, _STEP_SCHEMA)
+    steps = ordered.mapInPandas(_partition_step(), _STEP_SCHEMA)
     local = steps.where(F.col("kind") == "change").select(*_OUT)
     # Across boundaries: each partition's head follows the previous non-empty
     # partition's tail. Two rows per partition, so one small task suffices.

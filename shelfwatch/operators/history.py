@@ -7,6 +7,8 @@ aggregate with map-side partial dedup, never a per-key window.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def latest_in_group_key() -> F.Column:
     sort-based aggregate).
     """
     micros = F.unix_micros("scraped_at").cast("decimal(38,0)")
-    return micros * F.lit(10**19).cast("decimal(38,0)") + F.col("id").cast("decimal(38,0)")
+    return micros * F.lit(Decimal(10**19)).cast("decimal(38,0)") + F.col("id").cast("decimal(38,0)")
 
 
 def daily_price_summary(products: DataFrame, prices: DataFrame, as_of) -> DataFrame:

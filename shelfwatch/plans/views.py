@@ -52,3 +52,55 @@ def price_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
 def view_order(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The price history in the views' order, with positions."""
     return views.view_order(price_history(spark, tables_dir, as_of))
+
+
+# Reference SQL (DuckDB) over tables registered under their own names. The
+# clock default is the newest landed run, as in the jobs above.
+AS_OF_SQL = "(SELECT max(run_ts) FROM responses)"
+
+ACTIVE_PRODUCTS_SQL = "SELECT * FROM products WHERE active"
+
+RECENT_PRICES_SQL = f"""
+SELECT * FROM prices WHERE scraped_at > {AS_OF_SQL} - INTERVAL 90 DAY
+"""
+
+PRODUCT_PRICES_SQL = """
+SELECT p.product_id, p.brand, p.product, p.category, p.type, p.url, p.active,
+       x.id AS price_id, x.retailer, x.price, x.currency, x.in_stock, x.scraped_at
+FROM products p JOIN prices x ON x.product_id = p.product_id
+"""
+
+LATEST_PRICES_SQL = """
+SELECT p.product_id, p.brand, p.product, p.category, p.type,
+       x.price, x.currency, x.in_stock, x.scraped_at, p.url
+FROM products p
+JOIN (SELECT *, row_number() OVER (PARTITION BY product_id
+                                   ORDER BY scraped_at DESC NULLS FIRST, id DESC) AS rn
+      FROM prices) x ON x.product_id = p.product_id AND x.rn = 1
+WHERE p.active
+"""
+
+LATEST_PRICES_BY_RETAILER_SQL = """
+SELECT x.product_id, x.retailer, x.price, x.currency, x.in_stock, x.scraped_at
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id, retailer
+                                   ORDER BY scraped_at DESC NULLS FIRST, id DESC) AS rn
+      FROM prices) x
+WHERE x.rn = 1 AND x.product_id IN (SELECT product_id FROM products WHERE active)
+"""
+
+PRICE_AS_OF_SQL = """
+SELECT x.product_id, x.retailer, x.price, x.currency, x.in_stock, x.scraped_at
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+                                   ORDER BY scraped_at DESC, id DESC) AS rn
+      FROM prices
+      WHERE scraped_at <= (SELECT min(run_ts) FROM responses)) x
+WHERE x.rn = 1 AND x.product_id IN (SELECT product_id FROM products WHERE active)
+"""
+
+PRICE_HISTORY_SQL = f"""
+SELECT p.product_id, p.brand, p.product, p.category, p.type,
+       x.price, x.currency, x.in_stock,
+       CAST(timezone('UTC', x.scraped_at) AS DATE) AS date, x.scraped_at
+FROM products p JOIN prices x ON x.product_id = p.product_id
+WHERE x.scraped_at > {AS_OF_SQL} - INTERVAL 90 DAY
+"""
