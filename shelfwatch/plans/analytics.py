@@ -60,3 +60,67 @@ def stale_prices(
     """Active products whose newest price is ``days`` or more days old."""
     as_of = defaults.as_of_or_latest(spark, tables_dir, as_of)
     return history.stale_prices(*_pp(spark, tables_dir), as_of, days)
+
+
+# Reference SQL (DuckDB) over tables registered under their own names. The
+# clock default is the newest landed run, as in the jobs above.
+_AS_OF = "(SELECT max(run_ts) FROM responses)"
+_RECENT_KNOWN = f"""
+(SELECT DISTINCT x.* FROM prices x
+ WHERE x.scraped_at > {_AS_OF} - INTERVAL 90 DAY
+   AND x.product_id IN (SELECT product_id FROM products))
+"""
+
+PRICES_DEDUP_SQL = "SELECT DISTINCT * FROM prices"
+
+PRICE_CHANGES_SQL = """
+SELECT id, product_id, retailer, scraped_at, old_price, new_price FROM (
+  SELECT id, product_id, retailer, scraped_at, price AS new_price,
+         lag(price) OVER (PARTITION BY product_id, retailer ORDER BY scraped_at, id) AS old_price
+  FROM (SELECT DISTINCT * FROM prices WHERE scraped_at IS NOT NULL))
+WHERE old_price IS NOT NULL AND old_price <> new_price
+"""
+
+DAILY_PRICE_SUMMARY_SQL = f"""
+SELECT product_id, retailer, CAST(timezone('UTC', scraped_at) AS DATE) AS date,
+       count(*) AS observations, min(price) AS min_price, max(price) AS max_price,
+       arg_max(price, (scraped_at, id)) AS last_price
+FROM {_RECENT_KNOWN}
+GROUP BY ALL
+"""
+
+PRODUCT_PRICE_RANGE_SQL = f"""
+SELECT product_id, count(*) AS observations, min(price) AS min_price,
+       max(price) AS max_price, avg(CAST(price AS DOUBLE)) AS avg_price
+FROM {_RECENT_KNOWN}
+GROUP BY ALL
+"""
+
+STOCK_AVAILABILITY_SQL = f"""
+SELECT product_id, count(in_stock) AS observations,
+       CASE WHEN count(in_stock) > 0
+            THEN count(*) FILTER (WHERE in_stock) / count(in_stock) END AS in_stock_share
+FROM {_RECENT_KNOWN}
+GROUP BY ALL
+"""
+
+CATEGORY_PRICE_SUMMARY_SQL = """
+SELECT p.category, p.type, count(*) AS products, min(x.price) AS min_price,
+       max(x.price) AS max_price, avg(CAST(x.price AS DOUBLE)) AS avg_price
+FROM products p
+JOIN (SELECT *, row_number() OVER (PARTITION BY product_id
+                                   ORDER BY scraped_at DESC NULLS FIRST, id DESC) AS rn
+      FROM prices) x ON x.product_id = p.product_id AND x.rn = 1
+WHERE p.active
+GROUP BY ALL
+"""
+
+STALE_PRICES_SQL = f"""
+SELECT product_id, last_scraped_at,
+       CAST(floor((epoch_us({_AS_OF}) - epoch_us(last_scraped_at)) / 86400000000) AS INTEGER)
+         AS age_days
+FROM (SELECT product_id, max(scraped_at) AS last_scraped_at FROM prices
+      WHERE scraped_at IS NOT NULL GROUP BY product_id)
+WHERE product_id IN (SELECT product_id FROM products WHERE active)
+  AND last_scraped_at <= {_AS_OF} - INTERVAL 7 DAY
+"""

@@ -1,57025 +1,44 @@
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-;def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-vdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-`def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-`def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-{def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-}def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-/def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-`def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-`def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-`def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-`def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-=def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-`def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-`def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-'def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-jdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-gdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-vdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-gdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-kdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-qdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-kdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-kdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-qdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-gdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-=def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
--def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
->def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-{def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-'def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-/def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-'def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-}def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-/def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-{def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-}def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-kdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-kdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
--def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
->def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-|def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-=def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-xdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-kdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-=def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-kdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-qdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-*def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-kdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-kdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
--def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
->def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-vdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-xdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-=def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-kdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-xdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-*def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-*def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-xdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
--def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
->def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-`def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-`def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-`def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-`def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-1def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-vdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-gdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-=def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-xdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-0def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-gdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-=def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-[def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-]def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-+def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-*def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
--def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
->def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-:def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-kdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-jdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-=def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-*def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Fdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ldef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-,def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
--def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
--def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
- def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-wdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-mdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-idef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-Bdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ydef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-sdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-cdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-"def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-.def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-qdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-udef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ndef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-edef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-ddef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-_def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-pdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-adef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-hdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-(def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-rdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
+"""The price history: a stored base table plus appended runs.
 
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-odef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-tdef high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
+The base table is read as it is; new observations are appended under
+``{root}/appended`` in folders by UTC scrape date (``scrape_date=...``), so
+readers with a time bound prune whole folders. A run's rows are written by
+one job (all or nothing). Ids of appended rows continue above the largest
+id already stored.
+"""
 
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
-
-
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
-
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
-
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
-
+from shelfwatch import schemas
+from shelfwatch.operators.ordering import with_position
+from shelfwatch.sources import files
 
-)def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
+APPENDED = "appended"
+HIGH_WATER = "_id_high_water"
 
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
-    """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
 
+def appended_path(root: str) -> str:
+    return f"{root.rstrip('/')}/{APPENDED}"
 
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
 
+def read_appended(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every appended row, or None before the first append."""
+    path = appended_path(root)
+    if not files.exists(spark, path):
+        return None
+    df = spark.read.option("basePath", path).parquet(path)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.PRICES.fields])
 
-def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
-    """``rows`` with ids top+1..top+n, in product order."""
-    placed = with_position(rows, [F.col("product_id").asc(), F.col("scraped_at").asc()], "_pos")
-    return placed.withColumn("id", F.lit(top).cast("bigint") + F.col("_pos")).drop("_pos").select(
-        *schemas.PRICE_COLUMNS
-    )
 
+def read_history(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
+    """Base rows plus every appended row."""
+    extra = read_appended(spark, root)
+    if extra is None:
+        return base.select(*schemas.PRICE_COLUMNS)
+    return base.select(*schemas.PRICE_COLUMNS).unionByName(extra)
 
 
 def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
@@ -57031,7 +50,7 @@ def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
     """
     path = f"{root.rstrip('/')}/{HIGH_WATER}"
     if files.exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("id")).first()[0]
+        return int(spark.read.parquet(path).agg(F.max("id")).first()[0])
     top = history.agg(F.max("id")).first()[0]
     return 0 if top is None else int(top)
 
@@ -57049,3 +68,9 @@ def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
     )
 
 
+def append(rows: DataFrame, root: str) -> None:
+    """Append checked rows (with ids) by UTC scrape date, in one write job."""
+    out = rows.select(*schemas.PRICE_COLUMNS).withColumn(
+        "scrape_date", F.date_format(F.col("scraped_at"), "yyyy-MM-dd")
+    )
+    out.write.mode("append").partitionBy("scrape_date").parquet(appended_path(root))

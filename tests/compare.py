@@ -36,10 +36,35 @@ def duck_rows(con, sql, columns):
     return [tuple(norm(row[i]) for i in idx) for row in rel.fetchall()]
 
 
+def _coarse(value):
+    if isinstance(value, float):
+        return round(value, 4)
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _key(row):
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in _coarse(row))
+
+
 def assert_same_rows(got, expected, limit=10):
+    """Same multiset of rows; floats may differ in the last bits of precision."""
     g, e = Counter(got), Counter(expected)
     missing = list((e - g).elements())
     extra = list((g - e).elements())
+    if missing and len(missing) == len(extra):
+        pairs = zip(sorted(missing, key=_key), sorted(extra, key=_key))
+        if all(_close(a, b) for a, b in pairs):
+            return
     assert not missing and not extra, (
         f"{len(got)} rows vs {len(expected)} expected; "
         f"missing {missing[:limit]}; unexpected {extra[:limit]}"
