@@ -46,3 +46,30 @@ def url_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "product_removals")
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read a table as a stream of landed Parquet files, with its fixed schema.
+
+    A table stored as a folder streams every file that lands in it; a table
+    stored as one file is picked out of ``tables_dir`` by name.
+    """
+    from shelfwatch.sources import files
+
+    configure(spark)
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    path = table_path(tables_dir, name)
+    if files.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def stream_folder(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files landing in ``folder`` with table ``name``'s schema."""
+    configure(spark)
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
