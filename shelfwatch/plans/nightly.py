@@ -83,7 +83,7 @@ def run(
     if not dry and not rows.isEmpty():
         top = price_store.high_water(spark, store, history)
         with_ids = price_store.with_new_ids(rows, top)
-        price_store.append(with_ids, store)
+        price_store.append(with_ids, store, cluster=False)
         appended = price_store.read_appended(spark, store)
         result_rows = appended.where(
             (F.col("scraped_at") == F.lit(run_ts).cast("timestamp")) & (F.col("id") > F.lit(top))

@@ -68,9 +68,30 @@ def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
     )
 
 
-def append(rows: DataFrame, root: str) -> None:
-    """Append checked rows (with ids) by UTC scrape date, in one write job."""
+def by_scrape_date(rows: DataFrame) -> DataFrame:
+    """Rows with their scrape_date, range-partitioned by (scrape_date, product_id).
+
+    Each task then holds a contiguous stretch of dates, so a write makes
+    about one file per task plus one per date boundary instead of one per
+    task and date; one night's rows still spread over many tasks by product.
+    """
     out = rows.select(*schemas.PRICE_COLUMNS).withColumn(
         "scrape_date", F.date_format(F.col("scraped_at"), "yyyy-MM-dd")
     )
+    return out.repartitionByRange("scrape_date", "product_id")
+
+
+def append(rows: DataFrame, root: str, cluster: bool = True) -> None:
+    """Append checked rows (with ids) by UTC scrape date, in one write job.
+
+    ``cluster=False`` skips the range shuffle for rows that already sit in
+    few dates and are spread over tasks, such as one run's rows after id
+    assignment.
+    """
+    if cluster:
+        out = by_scrape_date(rows)
+    else:
+        out = rows.select(*schemas.PRICE_COLUMNS).withColumn(
+            "scrape_date", F.date_format(F.col("scraped_at"), "yyyy-MM-dd")
+        )
     out.write.mode("append").partitionBy("scrape_date").parquet(appended_path(root))
