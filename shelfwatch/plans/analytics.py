@@ -62,7 +62,7 @@ def stale_prices(
     return history.stale_prices(*_pp(spark, tables_dir), as_of, days)
 
 
-# Reference SQL (DuckDB) over tables registered under their own names. The
+# Check SQL (DuckDB) over tables registered under their own names. The
 # clock default is the newest landed run, as in the jobs above.
 _AS_OF = "(SELECT max(run_ts) FROM responses)"
 _RECENT_KNOWN = f"""

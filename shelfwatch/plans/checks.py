@@ -27,7 +27,7 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over tables registered under their own names.
+# Check SQL (DuckDB) over tables registered under their own names.
 CHECK_FOREIGN_KEY_SQL = """
 SELECT x.* FROM prices x
 WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = x.product_id)

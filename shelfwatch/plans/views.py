@@ -54,7 +54,7 @@ def view_order(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return views.view_order(price_history(spark, tables_dir, as_of))
 
 
-# Reference SQL (DuckDB) over tables registered under their own names. The
+# Check SQL (DuckDB) over tables registered under their own names. The
 # clock default is the newest landed run, as in the jobs above.
 AS_OF_SQL = "(SELECT max(run_ts) FROM responses)"
 

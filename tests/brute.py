@@ -1,4 +1,4 @@
-"""Row-by-row reference implementations, used only to check the Spark jobs.
+"""Row-by-row readings of the rules, used only to check the Spark jobs.
 
 They follow the extraction rules literally with Python's json and re
 modules, one response at a time.

@@ -1,4 +1,4 @@
-"""The views and history joins against their reference SQL."""
+"""The views and history joins against their check SQL."""
 
 import pytest
 
