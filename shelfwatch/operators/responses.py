@@ -22,23 +22,29 @@ def for_run(responses: DataFrame, run_ts) -> DataFrame:
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per distinct (run_ts, part_number, status, body).
-
-    A plain grouping on all four columns, so exact repeats collapse in the
-    map-side partial aggregate before any shuffle.
-    """
+    """One row per distinct (run_ts, part_number, status, body), bodies as landed."""
     return responses.select("run_ts", "part_number", "status", "body").distinct()
 
 
-def extracted(distinct: DataFrame, with_items: bool = False) -> DataFrame:
-    """Parse each distinct response and read its entry fields."""
+def fingerprint(body: F.Column) -> F.Column:
+    """A 32-byte SHA-256 digest standing for the body (NULL and '' kept apart)."""
+    return F.when(body.isNotNull(), F.unhex(F.sha2(body, 256)))
+
+
+def extracted(responses: DataFrame, with_items: bool = False) -> DataFrame:
+    """Read every landed row's entry fields, keyed by a fingerprint of its body.
+
+    Parsing happens where the rows are read, so the shuffles that follow move
+    a digest and a few fixed-width fields per response, never the body.
+    """
     doc = rx.parsed_body(F.col("status"), F.col("body"))
     entry = rx.first_entry(doc)
     has_entry = rx.is_entry(entry)
-    df = distinct.select(
+    df = responses.select(
         "run_ts",
         "part_number",
         "status",
+        fingerprint(F.col("body")).alias("fp"),
         has_entry.alias("has_entry"),
         F.when(has_entry, rx.price_items(entry)).alias("items"),
         F.when(has_entry, rx.in_stock(entry)).alias("in_stock"),
@@ -48,23 +54,34 @@ def extracted(distinct: DataFrame, with_items: bool = False) -> DataFrame:
         rx.offer_price(F.col("items")).alias("offer_price"),
         rx.display_price(F.col("items")).alias("display_price"),
     )
-    cols = ["run_ts", "part_number", "status", "has_entry", "in_stock", "offer_price", "display_price"]
+    cols = ["run_ts", "part_number", "status", "fp", "has_entry", "in_stock", "offer_price", "display_price"]
     if with_items:
         cols.append("items")
     return df.select(*cols)
 
 
+RESPONSE_KEY = ["run_ts", "part_number", "status", "fp"]
+
+
 def resolved(responses: DataFrame) -> DataFrame:
     """One row per (run_ts, part_number) with the decision of its response.
 
     Columns: run_ts, part_number, responses (the number of distinct
     responses), has_entry, offer_price, display_price, was_price,
     discount_pct and in_stock; a conflict has no entry and NULL fields.
-    The aggregate keeps only fixed-width buffers, so it runs as a hash
-    aggregate with a map-side partial step.
+    Both aggregates keep only fixed-width buffers, so they run as hash
+    aggregates with a map-side partial step: exact repeats collapse before
+    the first shuffle, and the second shuffle carries one small row per
+    distinct response.
     """
-    x = extracted(distinct_responses(responses))
-    g = x.groupBy(*PAIR).agg(
+    x = extracted(responses)
+    per_response = x.groupBy(*RESPONSE_KEY).agg(
+        F.max("has_entry").alias("has_entry"),
+        F.max("in_stock").alias("in_stock"),
+        F.max("offer_price").alias("offer_price"),
+        F.max("display_price").alias("display_price"),
+    )
+    g = per_response.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("responses"),
         F.max("has_entry").alias("has_entry"),
         F.max("in_stock").alias("in_stock"),
@@ -89,14 +106,19 @@ def resolved(responses: DataFrame) -> DataFrame:
 
 
 def entry_items(responses: DataFrame) -> DataFrame:
-    """Counting price items of every usable entry, one row per item."""
-    x = extracted(distinct_responses(responses), with_items=True)
-    g = x.groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.collect_list(F.when(F.col("has_entry"), F.col("items"))).alias("all_items"),
+    """Counting price items of every usable entry, one row per item.
+
+    Items are exploded where the rows are read; exact repeats collapse in a
+    grouping, and only pairs with a single usable response keep their items.
+    """
+    items = (
+        extracted(responses, with_items=True)
+        .where(F.col("has_entry"))
+        .select(*PAIR, F.inline("items"))
+        .distinct()
     )
-    usable = g.where((F.col("responses") == 1) & (F.size("all_items") == 1))
-    return usable.select(*PAIR, F.inline(F.col("all_items")[0]))
+    usable = resolved(responses).where(F.col("has_entry")).select(*PAIR)
+    return items.join(usable, PAIR, "left_semi")
 
 
 def conflicts(responses: DataFrame) -> DataFrame:

@@ -121,12 +121,28 @@ def _prices_stream(spark, tables_dir, source, max_files):
     return tables.stream_table(spark, tables_dir, "prices", max_files)
 
 
+# Number of hash buckets the landed price rows are filed under.
+SERIES_BUCKETS = 64
+
+
+def by_run(df: DataFrame) -> F.Column:
+    """Landing bucket of a response row: its run, as epoch microseconds."""
+    return F.unix_micros(df["run_ts"])
+
+
+def by_series(df: DataFrame) -> F.Column:
+    """Landing bucket of a price row: a hash bucket of (product_id, retailer)."""
+    return F.pmod(F.xxhash64(df["product_id"], df["retailer"]), F.lit(SERIES_BUCKETS))
+
+
 def _touched_runs(batch: DataFrame) -> DataFrame:
     return batch.select("run_ts").distinct()
 
 
-def _landed_for(landing: Landing, spark: SparkSession, touched: DataFrame, keys: list[str]) -> DataFrame:
-    return landing.read(spark).join(touched, keys, "left_semi")
+def _landed_for(landing: Landing, spark: SparkSession, batch: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
+    """Every landed row of the keys this batch touched, reading only their buckets."""
+    buckets = landing.touched_buckets(batch)
+    return landing.read(spark, buckets).join(touched, keys, "left_semi")
 
 
 # -- incremental ingest ------------------------------------------------------
@@ -160,14 +176,15 @@ def incremental_ingest(
     paths = _paths(spark, state_dir, "ingest")
     catalogue = products if products is not None else tables.products(spark, tables_dir)
     base_top = tables.prices(spark, tables_dir).agg(F.max("id")).first()[0] or 0
-    landing = Landing(paths.store("responses"), schemas.RESPONSES)
+    landing = Landing(paths.store("responses"), schemas.RESPONSES, by_run)
     history = ingest_log(paths)
     missing = missing_log(paths.store("missing"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         landing.write(batch, batch_id)
         touched = _touched_runs(batch).persist()
-        landed = _landed_for(landing, spark, touched, ["run_ts"])
+        landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
         observed = lookup.collect_all_runs(catalogue, landed, retailer, currency)
         earlier = history.batches_before(spark, batch_id)
         top = base_top
@@ -202,13 +219,14 @@ def run_outcomes_stream(
     configure(spark)
     paths = _paths(spark, state_dir, "run-outcomes")
     products = tables.products(spark, tables_dir)
-    landing = Landing(paths.store("responses"), schemas.RESPONSES)
+    landing = Landing(paths.store("responses"), schemas.RESPONSES, by_run)
     log = RecomputeLog(paths.store("outcomes"), ["run_ts"], OUTCOME_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         landing.write(batch, batch_id)
         touched = _touched_runs(batch)
-        landed = _landed_for(landing, spark, touched, ["run_ts"])
+        landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
         keyed = lookup.with_part_numbers(lookup.active(products))
         decided = resp.resolved(landed)
         matched = keyed.where(F.col("part_number").isNotNull()).join(decided, "part_number")
@@ -232,13 +250,14 @@ def missing_products_stream(
     configure(spark)
     paths = _paths(spark, state_dir, "missing-products")
     products = tables.products(spark, tables_dir)
-    landing = Landing(paths.store("responses"), schemas.RESPONSES)
+    landing = Landing(paths.store("responses"), schemas.RESPONSES, by_run)
     log = missing_log(paths.store("missing"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         landing.write(batch, batch_id)
         touched = _touched_runs(batch)
-        landed = _landed_for(landing, spark, touched, ["run_ts"])
+        landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
         priced = lookup.ok_outcomes_all_runs(products, landed).select("run_ts", "product_id")
         gaps = runs.missing_pairs(lookup.active(products), priced, touched)
         log.write(spark, batch_id, touched, gaps)
@@ -260,13 +279,14 @@ def price_change_stream(
     """Price changes per product and retailer, as price rows arrive."""
     configure(spark)
     paths = _paths(spark, state_dir, "price-changes")
-    landing = Landing(paths.store("prices"), schemas.PRICES)
+    landing = Landing(paths.store("prices"), schemas.PRICES, by_series)
     log = RecomputeLog(paths.store("changes"), ["product_id", "retailer"], CHANGE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         landing.write(batch, batch_id)
         touched = batch.select("product_id", "retailer").distinct()
-        landed = _landed_for(landing, spark, touched, ["product_id", "retailer"])
+        landed = _landed_for(landing, spark, batch, touched, ["product_id", "retailer"])
         log.write(spark, batch_id, touched, changes.price_changes(landed))
 
     _run(_prices_stream(spark, tables_dir, source, max_files), handle, paths)

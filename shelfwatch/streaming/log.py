@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shelfwatch.sources import files
 
 BATCH = "batch"
+BUCKET = "bucket"
 
 
 def _with_batch(fields) -> StructType:
@@ -29,20 +30,39 @@ def _with_batch(fields) -> StructType:
 
 
 class Landing:
-    """Raw micro-batch rows, one folder per batch id."""
+    """Raw micro-batch rows, one folder per batch id, sub-folders per key bucket.
 
-    def __init__(self, root: str, schema: StructType):
+    ``bucket`` maps a row to a small integer (a run, or a hash bucket of a
+    series); reads for the keys a batch touched list only those buckets'
+    folders instead of scanning everything landed so far.
+    """
+
+    def __init__(self, root: str, schema: StructType, bucket=None):
         self.root = f"{root.rstrip('/')}/landed"
         self.schema = schema
+        self.bucket = bucket
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/{BATCH}={batch_id}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
+        writer = rows
+        if self.bucket is not None:
+            writer = rows.withColumn(BUCKET, self.bucket(rows))
+            writer.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{BATCH}={batch_id}")
+        else:
+            writer.write.mode("overwrite").parquet(f"{self.root}/{BATCH}={batch_id}")
+
+    def read(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
         if not files.exists(spark, self.root):
             return spark.createDataFrame([], self.schema)
-        schema = _with_batch(self.schema.fields)
-        return spark.read.schema(schema).parquet(self.root).drop(BATCH)
+        extra = [StructField(BUCKET, LongType())] if self.bucket is not None else []
+        schema = _with_batch(list(self.schema.fields) + extra)
+        df = spark.read.schema(schema).parquet(self.root)
+        if buckets is not None and self.bucket is not None:
+            df = df.where(F.col(BUCKET).isin(list(buckets)))
+        return df.select(*self.schema.fieldNames())
+
+    def touched_buckets(self, batch: DataFrame) -> list[int]:
+        """The buckets a micro-batch wrote to (a short list, one value per bucket)."""
+        return [r[0] for r in batch.select(self.bucket(batch).alias(BUCKET)).distinct().collect()]
 
 
 class RecomputeLog:
