@@ -35,9 +35,16 @@ def recent_prices(prices: DataFrame, as_of, days: int = HISTORY_DAYS) -> DataFra
     """Price rows strictly newer than as_of - days; NULL times drop out.
 
     The bound is on the stored column itself so it becomes a Parquet
-    row-group filter (and a partition filter on a date-partitioned store).
+    row-group filter. When the rows come from the date-partitioned history
+    store (a ``scrape_date`` column), the matching bound on the folder
+    date is added by hand, since Spark does not derive it from the time
+    bound, so whole date folders are skipped.
     """
-    return prices.where(F.col("scraped_at") > cutoff(as_of, days))
+    bound = cutoff(as_of, days)
+    recent = prices.where(F.col("scraped_at") > bound)
+    if "scrape_date" in prices.columns:
+        recent = recent.where(F.col("scrape_date") >= F.date_format(bound, "yyyy-MM-dd"))
+    return recent
 
 
 def product_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
@@ -110,9 +117,10 @@ def price_as_of(products: DataFrame, prices: DataFrame, at) -> DataFrame:
 
 def price_history(products: DataFrame, prices: DataFrame, as_of, days: int = HISTORY_DAYS) -> DataFrame:
     """Prices of the last ``days`` days with attributes and a UTC date."""
-    recent = recent_prices(
-        prices.select("product_id", "price", "currency", "in_stock", "scraped_at"), as_of, days
-    )
+    cols = ["product_id", "price", "currency", "in_stock", "scraped_at"]
+    if "scrape_date" in prices.columns:
+        cols.append("scrape_date")
+    recent = recent_prices(prices.select(*cols), as_of, days)
     attrs = products.select(*PRODUCT_ATTRS)
     joined = attrs.join(recent, "product_id", "inner")
     return joined.select(

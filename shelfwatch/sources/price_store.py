@@ -24,13 +24,20 @@ def appended_path(root: str) -> str:
     return f"{root.rstrip('/')}/{APPENDED}"
 
 
-def read_appended(spark: SparkSession, root: str) -> DataFrame | None:
-    """Every appended row, or None before the first append."""
+def read_appended(spark: SparkSession, root: str, keep_date: bool = False) -> DataFrame | None:
+    """Every appended row, or None before the first append.
+
+    With ``keep_date`` the folder date ``scrape_date`` stays as a column, so
+    time-bounded readers can prune date folders.
+    """
     path = appended_path(root)
     if not files.exists(spark, path):
         return None
     df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.PRICES.fields])
+    cols = [F.col(f.name).cast(f.dataType) for f in schemas.PRICES.fields]
+    if keep_date:
+        cols.append(F.col("scrape_date").cast("string"))
+    return df.select(*cols)
 
 
 def read_history(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
