@@ -3,7 +3,8 @@
 A window partitioned by product and retailer would send a whole series to
 one task; one product can hold a large share of the history, so the series
 order is instead built with a range-partitioned sort on
-(product_id, retailer, scraped_at, id). A range boundary may fall inside a
+(hash of the series, product_id, retailer, scraped_at, id), which keeps
+each series contiguous and in scrape order. A range boundary may fall inside a
 series: every partition reports the changes it can see, plus its first and
 last row, and a small step over those per-partition rows (two per
 partition) settles the changes across boundaries.
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 SERIES = ["product_id", "retailer"]
-ORDER = ["product_id", "retailer", "scraped_micros", "id"]
+# The sort leads with a 64-bit hash of the series so most comparisons are on
+# a long; product_id and retailer follow to keep colliding series apart.
+ORDER = ["series_hash", "product_id", "retailer", "scraped_micros", "id"]
 
 _STEP_SCHEMA = StructType(
     [
@@ -108,9 +111,19 @@ def _partition_step():
     return _changes_in_partition
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once: a reliable checkpoint when the session has a
+    checkpoint folder, otherwise a persisted copy."""
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def price_changes(prices: DataFrame) -> DataFrame:
     """id, product_id, retailer, scraped_at, old_price, new_price for every change."""
     rows = prices.where(F.col("scraped_at").isNotNull()).select(
+        F.xxhash64("product_id", "retailer").alias("series_hash"),
         "id",
         "product_id",
         "retailer",
@@ -118,7 +131,10 @@ def price_changes(prices: DataFrame) -> DataFrame:
         (F.col("price") * 100).cast("bigint").alias("cents"),
     )
     ordered = rows.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
-    steps = ordered.mapInPandas(_partition_step(), _STEP_SCHEMA)
+    # Both the in-partition changes and the boundary rows must come from the
+    # same range boundaries, so the step output is materialised once (a
+    # reliable checkpoint in the shared checkpoint folder) and read twice.
+    steps = _materialise(ordered.mapInPandas(_partition_step(), _STEP_SCHEMA))
     local = steps.where(F.col("kind") == "change").select(*_OUT)
     # Across boundaries: each partition's head follows the previous non-empty
     # partition's tail. Two rows per partition, so one small task suffices.

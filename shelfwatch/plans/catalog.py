@@ -25,9 +25,18 @@ def catalog_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.normalize(catalog_drop_blank_ids(spark, tables_dir))
 
 
-def feed_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batches that repeat a product id, with the repeated ids."""
-    return catalog.rejections(catalog_normalize(spark, tables_dir))
+def feed_rejections(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Batches that repeat a product id, with the repeated ids.
+
+    The landed files of rejected batches are copied to
+    ``{quarantine}/catalog_files`` so the delivery can be fixed and resent.
+    """
+    found = catalog.rejections(catalog_normalize(spark, tables_dir))
+    quarantine = quarantine or new_work_dir(spark, "quarantine")
+    tables.catalog_files(spark, tables_dir).join(
+        found.select("batch").distinct(), "batch", "left_semi"
+    ).write.mode("append").parquet(f"{quarantine}/catalog_files")
+    return found
 
 
 def _batch_defaults(spark: SparkSession, tables_dir: str, batch, seeded_at):
@@ -100,11 +109,14 @@ def seed_catalog(
     files = tables.catalog_files(spark, tables_dir)
     if seeded_at is None:
         seeded_at = files.agg(F.max("landed_at")).first()[0]
-    merged = catalog.seed_all(
-        tables.products(spark, tables_dir), catalog_normalize(spark, tables_dir), seeded_at
-    )
+    products = tables.products(spark, tables_dir)
+    feed = catalog_normalize(spark, tables_dir)
+    merged = catalog.seed_all(products, feed, seeded_at)
     store = store or new_work_dir(spark, "catalog")
-    catalog_store.write_snapshot(spark, store, merged)
+    path = catalog_store.write_snapshot(spark, store, merged)
+    # What each batch did, and the rejected ids, stored beside the snapshot.
+    catalog.seed_counts(files, products, feed).write.mode("overwrite").parquet(f"{path}_report/batches")
+    catalog.rejections(feed).write.mode("overwrite").parquet(f"{path}_report/rejections")
     return catalog_store.read_latest(spark, store)
 
 

@@ -9,6 +9,7 @@ from shelfwatch.functions.money import to_money
 from shelfwatch.operators import checks, lookup, reports, runs
 from shelfwatch.operators import responses as resp
 from shelfwatch.plans import defaults
+from shelfwatch.session import new_work_dir
 from shelfwatch.sources import tables
 
 
@@ -116,15 +117,32 @@ def collect_prices(
     return lookup.collect_prices(products, responses, run_ts, retailer, currency)
 
 
-def price_backfill(
+def backfill_rows(
     spark: SparkSession, tables_dir: str,
     retailer: str = defaults.DEFAULT_RETAILER, currency: str = defaults.DEFAULT_CURRENCY,
 ) -> DataFrame:
-    """Price observations of every landed run at once."""
+    """Price observations of every landed run at once, not yet stored."""
     products, responses = _inputs(spark, tables_dir)
     return lookup.collect_all_runs(products, responses, retailer, currency)
 
 
+def price_backfill(
+    spark: SparkSession, tables_dir: str,
+    retailer: str = defaults.DEFAULT_RETAILER, currency: str = defaults.DEFAULT_CURRENCY,
+    store: str | None = None,
+) -> DataFrame:
+    """Price every landed run at once and append the rows to the price history.
+
+    Returns the appended rows, read back from the store, without their ids.
+    """
+    from shelfwatch.plans.nightly import append_checked
+
+    store = store or new_work_dir(spark, "price-history")
+    rows = backfill_rows(spark, tables_dir, retailer, currency)
+    appended = append_checked(spark, tables.products(spark, tables_dir), tables.prices(spark, tables_dir), rows, store)
+    return appended.select("product_id", "retailer", "price", "currency", "in_stock", "scraped_at")
+
+
 def promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Promoted products of every landed run with selling and shelf price."""
     products, responses = _inputs(spark, tables_dir)
@@ -226,9 +244,18 @@ def missing_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def response_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run and part-number pairs whose landed responses disagree."""
-    return resp.conflicts(tables.responses(spark, tables_dir))
+def response_conflicts(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Run and part-number pairs whose landed responses disagree.
+
+    The landed rows of those pairs are copied to ``{quarantine}/responses``
+    for inspection; the result lists each pair with its counts.
+    """
+    responses = tables.responses(spark, tables_dir)
+    found = resp.conflicts(responses)
+    quarantine = quarantine or new_work_dir(spark, "quarantine")
+    responses.join(found.select("run_ts", "part_number"), ["run_ts", "part_number"], "left_semi") \
+        .write.mode("append").parquet(f"{quarantine}/responses")
+    return found
 
 
 def orphan_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,24 @@ def _check(rows: DataFrame, products: DataFrame) -> None:
         raise RunCheckFailed(f"price batch rejected, nothing written: {problems}")
 
 
+def append_checked(
+    spark: SparkSession, products: DataFrame, base: DataFrame, rows: DataFrame, store: str
+) -> DataFrame:
+    """Check rows, give them new ids and append them; the appended rows, read back.
+
+    Nothing is written when a check fails or there are no rows.
+    """
+    _check(rows, products)
+    if rows.isEmpty():
+        return spark.createDataFrame([], schemas.PRICES)
+    history = price_store.read_history(spark, base, store)
+    top = price_store.high_water(spark, store, history)
+    price_store.append(price_store.with_new_ids(rows, top), store)
+    appended = price_store.read_appended(spark, store).where(F.col("id") > F.lit(top))
+    price_store.record_high_water(spark, store, appended.agg(F.max("id")).first()[0])
+    return appended
+
+
 def run(
     spark: SparkSession,
     products: DataFrame,

@@ -132,3 +132,29 @@ def test_summary_actions(spark):
     assert reports.summary_row(spark, active, priced, run, False).first().action == "inserted"
     assert reports.summary_row(spark, active, none, run, False).first().action == "nothing_collected"
     assert reports.summary_row(spark, active, none, run, True).first().action == "dry_run"
+
+
+def test_backfill_appends_every_run(spark):
+    d = tables_dir("sf0.01")
+    store = _store()
+    got = lookups.price_backfill(spark, d, retailer="Shop", store=store)
+    expected = lookups.backfill_rows(spark, d, retailer="Shop")
+    cols = ["product_id", "retailer", "price", "currency", "in_stock", "scraped_at"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
+    stored = price_store.read_appended(spark, store)
+    assert stored.count() == expected.count()
+    assert stored.select("id").distinct().count() == stored.count()
+
+
+def test_conflicts_and_rejected_batches_are_quarantined(spark):
+    d = tables_dir("sf0.01")
+    q = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pairs = lookups.response_conflicts(spark, d, quarantine=q)
+    quarantined = spark.read.parquet(f"{q}/responses")
+    assert quarantined.count() == pairs.agg(F.sum("rows")).first()[0]
+    from shelfwatch.plans import catalog as catalog_jobs
+
+    q2 = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rejected = {r.batch for r in catalog_jobs.feed_rejections(spark, d, quarantine=q2).collect()}
+    files = {r.batch for r in spark.read.parquet(f"{q2}/catalog_files").collect()}
+    assert files == rejected
