@@ -53,10 +53,9 @@ def price_items(entry: Column) -> Column:
         value = F.try_variant_get(item, "$.value", "variant")
         kind = F.schema_of_variant(value)
         text = F.try_variant_get(value, "$", "string")
+        # regexp_extract gives '' when the text is not a number.
         number_text = F.regexp_extract(text, NUMERIC_TEXT, 1)
-        from_text = F.when(
-            (kind == "STRING") & text.rlike(NUMERIC_TEXT), number_text.cast("double")
-        )
+        from_text = F.when((kind == "STRING") & (number_text != ""), number_text.cast("double"))
         as_number = F.try_variant_get(value, "$", "double")
         from_number = F.when(kind.rlike(JSON_NUMBER_TYPES) & (as_number != 0), as_number)
         return F.struct(

@@ -8,10 +8,11 @@ response, after the duplicates are gone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import responses as rx
+from shelfwatch.sources.tables import widen
 
 PAIR = ["run_ts", "part_number"]
 
@@ -40,7 +41,7 @@ def extracted(responses: DataFrame, with_items: bool = False) -> DataFrame:
     doc = rx.parsed_body(F.col("status"), F.col("body"))
     entry = rx.first_entry(doc)
     has_entry = rx.is_entry(entry)
-    df = responses.select(
+    df = widen(responses).select(
         "run_ts",
         "part_number",
         "status",
@@ -108,17 +109,27 @@ def resolved(responses: DataFrame) -> DataFrame:
 def entry_items(responses: DataFrame) -> DataFrame:
     """Counting price items of every usable entry, one row per item.
 
-    Items are exploded where the rows are read; exact repeats collapse in a
-    grouping, and only pairs with a single usable response keep their items.
+    One parse and one shuffle: every landed row becomes a marker (its
+    response fingerprint and whether it has an entry) followed by its items;
+    the rows are clustered by (run_ts, part_number), and within each pair a
+    window counts the distinct responses, so only pairs with a single usable
+    response keep their items. A pair holds a handful of rows.
     """
-    items = (
-        extracted(responses, with_items=True)
-        .where(F.col("has_entry"))
-        .select(*PAIR, F.inline("items"))
+    x = extracted(responses, with_items=True)
+    item = "struct<position:int,usage:string,amount:double>"
+    marker = F.array(F.lit(None).cast(item))
+    parts = F.concat(marker, F.coalesce(F.col("items"), F.array().cast(f"array<{item}>")))
+    rows = x.select(*PAIR, "status", "fp", "has_entry", F.explode(parts).alias("it"))
+    clustered = rows.repartition(*PAIR)
+    pair = Window.partitionBy(*PAIR)
+    kinds = F.size(F.collect_set(F.struct("status", "fp")).over(pair))
+    judged = clustered.select(*PAIR, "has_entry", "it", kinds.alias("responses"))
+    keep = (F.col("responses") == 1) & F.col("has_entry") & F.col("it").isNotNull()
+    return (
+        judged.where(keep)
+        .select(*PAIR, "it.position", "it.usage", "it.amount")
         .distinct()
     )
-    usable = resolved(responses).where(F.col("has_entry")).select(*PAIR)
-    return items.join(usable, PAIR, "left_semi")
 
 
 def conflicts(responses: DataFrame) -> DataFrame:

@@ -64,12 +64,18 @@ def append_checked(
 
     Nothing is written when a check fails or there are no rows.
     """
-    _check(rows, products)
-    if rows.isEmpty():
-        return spark.createDataFrame([], schemas.PRICES)
-    history = price_store.read_history(spark, base, store)
-    top = price_store.high_water(spark, store, history)
-    price_store.append(price_store.with_new_ids(rows, top), store)
+    # The rows feed the check, the emptiness test, id assignment and the
+    # write; computing them once keeps the response parsing to one pass.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _check(rows, products)
+        if rows.isEmpty():
+            return spark.createDataFrame([], schemas.PRICES)
+        history = price_store.read_history(spark, base, store)
+        top = price_store.high_water(spark, store, history)
+        price_store.append(price_store.with_new_ids(rows, top), store)
+    finally:
+        rows.unpersist()
     appended = price_store.read_appended(spark, store).where(F.col("id") > F.lit(top))
     price_store.record_high_water(spark, store, appended.agg(F.max("id")).first()[0])
     return appended
