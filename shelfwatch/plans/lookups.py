@@ -267,3 +267,41 @@ def orphan_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_part_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Part numbers that several products resolve to."""
     return checks.shared_part_numbers(tables.products(spark, tables_dir))
+
+
+# Check SQL (DuckDB) over tables registered under their own names. The run
+# defaults to the newest landed run, as in the jobs above.
+_RUN = "(SELECT max(run_ts) FROM responses)"
+_PART_NUMBER = "NULLIF(regexp_extract(url, '[0-9]{7,8}'), '')"
+
+PART_NUMBERS_SQL = f"SELECT product_id, {_PART_NUMBER} AS part_number FROM products"
+
+RESPONSE_SCAN_SQL = f"""
+SELECT DISTINCT part_number, status, body FROM responses WHERE run_ts = {_RUN}
+"""
+
+RESPONSE_LOOKUP_SQL = f"""
+SELECT p.product_id, p.part_number, r.status, r.body
+FROM (SELECT product_id, {_PART_NUMBER} AS part_number FROM products WHERE active) p
+LEFT JOIN (SELECT DISTINCT part_number, status, body FROM responses WHERE run_ts = {_RUN}) r
+  ON r.part_number = p.part_number
+"""
+
+RESPONSE_CONFLICTS_SQL = """
+SELECT run_ts, part_number, count(DISTINCT (status, body)) AS responses, count(*) AS rows
+FROM responses GROUP BY run_ts, part_number
+HAVING count(DISTINCT (status, body)) > 1
+"""
+
+ORPHAN_RESPONSES_SQL = f"""
+SELECT run_ts, part_number, count(*) AS rows FROM responses
+WHERE part_number NOT IN (SELECT {_PART_NUMBER} FROM products WHERE {_PART_NUMBER} IS NOT NULL)
+GROUP BY run_ts, part_number
+"""
+
+SHARED_PART_NUMBERS_SQL = f"""
+SELECT part_number, count(*) AS products, list_sort(list(product_id)) AS product_ids
+FROM (SELECT product_id, {_PART_NUMBER} AS part_number FROM products)
+WHERE part_number IS NOT NULL
+GROUP BY part_number HAVING count(*) >= 2
+"""
