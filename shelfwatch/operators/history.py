@@ -22,9 +22,10 @@ def dedup(prices: DataFrame) -> DataFrame:
 
 def recent_known(products: DataFrame, prices: DataFrame, as_of, cols: list[str]) -> DataFrame:
     """Recent price rows of known products, one per id, with ``cols``."""
-    recent = views.recent_prices(prices.select("id", *cols), as_of)
+    dated = ["scrape_date"] if "scrape_date" in prices.columns else []
+    recent = views.recent_prices(prices.select("id", *cols, *dated), as_of)
     known = recent.join(products.select("product_id"), "product_id", "left_semi")
-    return dedup(known)
+    return dedup(known.select("id", *cols))
 
 
 def latest_in_group_key() -> F.Column:

@@ -10,8 +10,8 @@ from shelfwatch.session import new_work_dir
 from shelfwatch.sources import price_store, tables
 
 
-def _pp(spark: SparkSession, tables_dir: str):
-    return tables.products(spark, tables_dir), tables.prices(spark, tables_dir)
+def _pp(spark: SparkSession, tables_dir: str, store: str | None = None):
+    return tables.products(spark, tables_dir), tables.prices(spark, tables_dir, store)
 
 
 def prices_dedup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -31,35 +31,36 @@ def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.price_changes(tables.prices(spark, tables_dir))
 
 
-def daily_price_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def daily_price_summary(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Per product, retailer and day of the window: low, high and closing price."""
     as_of = defaults.as_of_or_latest(spark, tables_dir, as_of)
-    return history.daily_price_summary(*_pp(spark, tables_dir), as_of)
+    return history.daily_price_summary(*_pp(spark, tables_dir, store), as_of)
 
 
-def product_price_range(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def product_price_range(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Per product over the window: lowest, highest and mean price."""
     as_of = defaults.as_of_or_latest(spark, tables_dir, as_of)
-    return history.product_price_range(*_pp(spark, tables_dir), as_of)
+    return history.product_price_range(*_pp(spark, tables_dir, store), as_of)
 
 
-def stock_availability(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def stock_availability(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Per product: share of recent observations in stock."""
     as_of = defaults.as_of_or_latest(spark, tables_dir, as_of)
-    return history.stock_availability(*_pp(spark, tables_dir), as_of)
+    return history.stock_availability(*_pp(spark, tables_dir, store), as_of)
 
 
-def category_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_price_summary(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Own against competitor current prices per category."""
-    return history.category_price_summary(views.latest_prices(*_pp(spark, tables_dir)))
+    return history.category_price_summary(views.latest_prices(*_pp(spark, tables_dir, store)))
 
 
 def stale_prices(
-    spark: SparkSession, tables_dir: str, as_of=None, days: int = defaults.DEFAULT_STALE_DAYS
+    spark: SparkSession, tables_dir: str, as_of=None, days: int = defaults.DEFAULT_STALE_DAYS,
+    store: str | None = None,
 ) -> DataFrame:
     """Active products whose newest price is ``days`` or more days old."""
     as_of = defaults.as_of_or_latest(spark, tables_dir, as_of)
-    return history.stale_prices(*_pp(spark, tables_dir), as_of, days)
+    return history.stale_prices(*_pp(spark, tables_dir, store), as_of, int(days))
 
 
 # Check SQL (DuckDB) over tables registered under their own names. The

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch import schemas
 from shelfwatch.operators import views
 from shelfwatch.plans import defaults
 from shelfwatch.sources import tables
@@ -14,44 +15,45 @@ def active_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.active_products(tables.products(spark, tables_dir))
 
 
-def recent_prices(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def recent_prices(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Stored price rows of the 90 days before ``as_of``."""
     as_of = defaults.as_of_or_latest(spark, tables_dir, as_of)
-    return views.recent_prices(tables.prices(spark, tables_dir), as_of)
+    recent = views.recent_prices(tables.prices(spark, tables_dir, store), as_of)
+    return recent.select(*schemas.PRICE_COLUMNS)
 
 
-def product_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def product_prices(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Every stored price row with its product's attributes."""
-    return views.product_prices(tables.products(spark, tables_dir), tables.prices(spark, tables_dir))
+    return views.product_prices(tables.products(spark, tables_dir), tables.prices(spark, tables_dir, store))
 
 
-def latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_prices(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The current price of each active product."""
-    return views.latest_prices(tables.products(spark, tables_dir), tables.prices(spark, tables_dir))
+    return views.latest_prices(tables.products(spark, tables_dir), tables.prices(spark, tables_dir, store))
 
 
-def latest_prices_by_retailer(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_prices_by_retailer(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The current price of each active product at each retailer."""
     return views.latest_prices_by_retailer(
-        tables.products(spark, tables_dir), tables.prices(spark, tables_dir)
+        tables.products(spark, tables_dir), tables.prices(spark, tables_dir, store)
     )
 
 
-def price_as_of(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
+def price_as_of(spark: SparkSession, tables_dir: str, at=None, store: str | None = None) -> DataFrame:
     """Each active product's price at instant ``at`` (default: the oldest landed run)."""
     at = defaults.earliest_run(spark, tables_dir) if at is None else at
-    return views.price_as_of(tables.products(spark, tables_dir), tables.prices(spark, tables_dir), at)
+    return views.price_as_of(tables.products(spark, tables_dir), tables.prices(spark, tables_dir, store), at)
 
 
-def price_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def price_history(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Every stored price of the 90 days before ``as_of`` with product attributes."""
     as_of = defaults.as_of_or_latest(spark, tables_dir, as_of)
-    return views.price_history(tables.products(spark, tables_dir), tables.prices(spark, tables_dir), as_of)
+    return views.price_history(tables.products(spark, tables_dir), tables.prices(spark, tables_dir, store), as_of)
 
 
-def view_order(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def view_order(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """The price history in the views' order, with positions."""
-    return views.view_order(price_history(spark, tables_dir, as_of))
+    return views.view_order(price_history(spark, tables_dir, as_of, store))
 
 
 # Check SQL (DuckDB) over tables registered under their own names. The

@@ -40,12 +40,20 @@ def read_appended(spark: SparkSession, root: str, keep_date: bool = False) -> Da
     return df.select(*cols)
 
 
-def read_history(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
-    """Base rows plus every appended row."""
-    extra = read_appended(spark, root)
+def read_history(spark: SparkSession, base: DataFrame, root: str, keep_date: bool = False) -> DataFrame:
+    """Base rows plus every appended row.
+
+    With ``keep_date`` a ``scrape_date`` column is kept (derived for base
+    rows, the folder date for appended ones) so time-bounded readers prune
+    the appended date folders.
+    """
+    base = base.select(*schemas.PRICE_COLUMNS)
+    if keep_date:
+        base = base.withColumn("scrape_date", F.date_format("scraped_at", "yyyy-MM-dd"))
+    extra = read_appended(spark, root, keep_date=keep_date)
     if extra is None:
-        return base.select(*schemas.PRICE_COLUMNS)
-    return base.select(*schemas.PRICE_COLUMNS).unionByName(extra)
+        return base
+    return base.unionByName(extra)
 
 
 def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:

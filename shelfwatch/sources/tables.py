@@ -28,8 +28,14 @@ def products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "products")
 
 
-def prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "prices")
+def prices(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The stored price history; with ``store``, plus the rows appended there."""
+    base = read_table(spark, tables_dir, "prices")
+    if store is None:
+        return base
+    from shelfwatch.sources import price_store
+
+    return price_store.read_history(spark, base, store, keep_date=True)
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:

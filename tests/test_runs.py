@@ -158,3 +158,19 @@ def test_conflicts_and_rejected_batches_are_quarantined(spark):
     rejected = {r.batch for r in catalog_jobs.feed_rejections(spark, d, quarantine=q2).collect()}
     files = {r.batch for r in spark.read.parquet(f"{q2}/catalog_files").collect()}
     assert files == rejected
+
+
+def test_views_read_appended_history(spark):
+    from shelfwatch.plans import views as view_jobs
+
+    d = tables_dir("sf0.01")
+    store = _store()
+    run_ts = tables.responses(spark, d).agg(F.max("run_ts")).first()[0]
+    appended = nightly.price_run(spark, d, run_ts=run_ts, retailer="Shop", store=store).count()
+    base = view_jobs.product_prices(spark, d).count()
+    assert view_jobs.product_prices(spark, d, store=store).count() == base + appended
+    hist = view_jobs.price_history(spark, d, as_of=run_ts, store=store)
+    assert hist.where(F.col("scraped_at") == run_ts).count() == appended
+    assert hist.columns == view_jobs.price_history(spark, d, as_of=run_ts).columns
+    recent = view_jobs.recent_prices(spark, d, as_of=run_ts, store=store)
+    assert recent.columns == schemas.PRICE_COLUMNS
