@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from shelfwatch.session import materialise
+
 SERIES = ["product_id", "retailer"]
 # The sort leads with a 64-bit hash of the series so most comparisons are on
 # a long; product_id and retailer follow to keep colliding series apart.
@@ -111,15 +113,6 @@ def _partition_step():
     return _changes_in_partition
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once: a reliable checkpoint when the session has a
-    checkpoint folder, otherwise a persisted copy."""
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def price_changes(prices: DataFrame) -> DataFrame:
     """id, product_id, retailer, scraped_at, old_price, new_price for every change."""
     rows = prices.where(F.col("scraped_at").isNotNull()).select(
@@ -134,7 +127,7 @@ def price_changes(prices: DataFrame) -> DataFrame:
     # Both the in-partition changes and the boundary rows must come from the
     # same range boundaries, so the step output is materialised once (a
     # reliable checkpoint in the shared checkpoint folder) and read twice.
-    steps = _materialise(ordered.mapInPandas(_partition_step(), _STEP_SCHEMA))
+    steps = materialise(ordered.mapInPandas(_partition_step(), _STEP_SCHEMA))
     local = steps.where(F.col("kind") == "change").select(*_OUT)
     # Across boundaries: each partition's head follows the previous non-empty
     # partition's tail. Two rows per partition, so one small task suffices.

@@ -67,6 +67,20 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialise(df):
+    """Compute ``df`` once so that several readers see the same rows.
+
+    Needed where two branches read one range-partitioned result: each
+    branch would otherwise sample its own range boundaries. A reliable
+    checkpoint in the shared checkpoint folder when the session has one
+    (it survives lost executors), otherwise a persisted copy.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared directory, owned by this run."""
     return f"{shared_dir(spark)}/shelfwatch/{purpose}-{uuid.uuid4().hex}"

@@ -165,16 +165,30 @@ def incremental_ingest(
     source: str | None = None,
     max_files: int | None = None,
     products: DataFrame | None = None,
+    seed: bool = False,
 ) -> DataFrame:
     """Price every landed run exactly once, resuming from the checkpoint.
 
-    ``products`` is the catalogue to price against (for instance the output
-    of ``seed_catalog``); by default the stored products table. Returns the
-    history rows the stream has appended so far.
+    ``products`` is the catalogue to price against; by default the stored
+    products table. With ``seed`` the landed catalogue batches are applied
+    first (once, into ``{state_dir}/catalog``) and the runs are priced
+    against that snapshot. Returns the history rows the stream has appended
+    so far.
     """
     configure(spark)
     paths = _paths(spark, state_dir, "ingest")
-    catalogue = products if products is not None else tables.products(spark, tables_dir)
+    if products is not None:
+        catalogue = products
+    elif seed:
+        from shelfwatch.plans.catalog import seed_catalog
+        from shelfwatch.sources import catalog_store
+
+        root = paths.store("catalog")
+        if catalog_store.latest_path(spark, root) is None:
+            seed_catalog(spark, tables_dir, store=root)
+        catalogue = catalog_store.read_latest(spark, root)
+    else:
+        catalogue = tables.products(spark, tables_dir)
     base_top = tables.prices(spark, tables_dir).agg(F.max("id")).first()[0] or 0
     landing = Landing(paths.store("responses"), schemas.RESPONSES, by_run)
     history = ingest_log(paths)
