@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import changes, history, views
 from shelfwatch.plans import defaults
+from shelfwatch import schemas
 from shelfwatch.session import new_work_dir
-from shelfwatch.sources import price_store, tables
+from shelfwatch.sources import tables
 
 
 def _pp(spark: SparkSession, tables_dir: str, store: str | None = None):
@@ -17,13 +18,15 @@ def _pp(spark: SparkSession, tables_dir: str, store: str | None = None):
 def prices_dedup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The price history with replayed copies removed, written as a new copy.
 
-    The copy keeps the scrape-date folder layout of the history store, so
-    time-bounded readers of the cleaned copy prune folders.
+    The copy is range-partitioned and sorted by scrape time, so each file
+    and row group covers a narrow time span and time-bounded readers skip
+    the rest by Parquet statistics, without one small folder per day.
     """
     out = out or new_work_dir(spark, "prices-dedup")
     cleaned = history.dedup(tables.prices(spark, tables_dir))
-    price_store.append(cleaned, out)
-    return price_store.read_appended(spark, out)
+    ordered = cleaned.repartitionByRange("scraped_at", "id").sortWithinPartitions("scraped_at", "id")
+    ordered.write.mode("errorifexists").parquet(f"{out}/prices")
+    return spark.read.schema(schemas.PRICES).parquet(f"{out}/prices")
 
 
 def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
