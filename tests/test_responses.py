@@ -16,11 +16,11 @@ from tests.conftest import tables_dir
 
 RUN = dt.datetime(2026, 12, 31, 3, 0, 0)
 
+# The response bodies below are made up for the test.
+
 
 def _body(items, buyable=None, extra=""):
-    entry = {"price": items}
-    text = '{"catalogEntryView":[' + _entry_text(items, buyable) + extra + "]}"
-    return text
+    return '{"catalogEntryView":[' + _entry_text(items, buyable) + extra + "]}"
 
 
 def _entry_text(items, buyable):
