@@ -105,3 +105,34 @@ def stale_prices(products: DataFrame, prices: DataFrame, as_of, days: int) -> Da
         "last_scraped_at",
         F.floor(age_micros / F.lit(86_400_000_000)).cast("int").alias("age_days"),
     )
+
+
+def retailer_price_spread(latest_by_retailer: DataFrame) -> DataFrame:
+    """Per product: cheapest and dearest current retailer price and the gap.
+
+    Input: the newest price per product and retailer. Ties on price go to
+    the retailer name first in code-point order. Groups hold one row per
+    retailer, so the struct minimum and maximum stay small.
+    """
+    priced = latest_by_retailer.where(F.col("price").isNotNull())
+    low = F.min(F.struct(F.col("price"), F.col("retailer")))
+    by_product = priced.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("retailers"),
+        low.alias("low"),
+        F.max("price").alias("dearest_price"),
+    )
+    dearest = priced.join(
+        by_product.select("product_id", "dearest_price"), "product_id"
+    ).where(F.col("price") == F.col("dearest_price")).groupBy("product_id").agg(
+        F.min("retailer").alias("dearest_retailer")
+    )
+    out = by_product.join(dearest, "product_id")
+    return out.select(
+        "product_id",
+        "retailers",
+        F.col("low.retailer").alias("cheapest_retailer"),
+        F.col("low.price").alias("cheapest_price"),
+        "dearest_retailer",
+        "dearest_price",
+        (F.col("dearest_price") - F.col("low.price")).cast("decimal(9,2)").alias("spread"),
+    )

@@ -57,6 +57,11 @@ def category_price_summary(spark: SparkSession, tables_dir: str, store: str | No
     return history.category_price_summary(views.latest_prices(*_pp(spark, tables_dir, store)))
 
 
+def retailer_price_spread(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Cheapest and dearest current retailer price of each active product."""
+    return history.retailer_price_spread(views.latest_prices_by_retailer(*_pp(spark, tables_dir, store)))
+
+
 def stale_prices(
     spark: SparkSession, tables_dir: str, as_of=None, days: int = defaults.DEFAULT_STALE_DAYS,
     store: str | None = None,
@@ -128,3 +133,20 @@ FROM (SELECT product_id, max(scraped_at) AS last_scraped_at FROM prices
 WHERE product_id IN (SELECT product_id FROM products WHERE active)
   AND last_scraped_at <= {_AS_OF} - INTERVAL 7 DAY
 """
+
+RETAILER_PRICE_SPREAD_SQL = """
+WITH latest AS (
+  SELECT x.product_id, x.retailer, x.price
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_id, retailer
+                                     ORDER BY scraped_at DESC NULLS FIRST, id DESC) AS rn
+        FROM prices) x
+  WHERE x.rn = 1 AND x.product_id IN (SELECT product_id FROM products WHERE active)
+)
+SELECT product_id, count(*) AS retailers,
+       arg_min(retailer, (price, retailer)) AS cheapest_retailer, min(price) AS cheapest_price,
+       min(retailer) FILTER (WHERE price = dearest) AS dearest_retailer,
+       max(price) AS dearest_price,
+       CAST(max(price) - min(price) AS DECIMAL(9,2)) AS spread
+FROM (SELECT *, max(price) OVER (PARTITION BY product_id) AS dearest FROM latest)
+GROUP BY product_id
+"""
