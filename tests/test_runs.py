@@ -174,3 +174,13 @@ def test_views_read_appended_history(spark):
     assert hist.columns == view_jobs.price_history(spark, d, as_of=run_ts).columns
     recent = view_jobs.recent_prices(spark, d, as_of=run_ts, store=store)
     assert recent.columns == schemas.PRICE_COLUMNS
+
+
+def test_out_of_range_money_fails_the_job(spark):
+    from shelfwatch.functions.money import to_money
+
+    df = spark.createDataFrame([(5.0,), (999999.99,), (999999.995,)], "a double")
+    with pytest.raises(Exception):
+        df.select(to_money(F.col("a"))).collect()
+    ok = spark.createDataFrame([(999999.99,), (-999999.99,)], "a double")
+    assert [str(r[0]) for r in ok.select(to_money(F.col("a"))).collect()] == ["999999.99", "-999999.99"]
