@@ -75,10 +75,17 @@ def materialise(df):
     checkpoint in the shared checkpoint folder when the session has one
     (it survives lost executors), otherwise a persisted copy.
     """
+    from pyspark import StorageLevel
+
     spark = df.sparkSession
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+        # Writing a checkpoint computes its input again unless it is cached,
+        # so the rows are cached for the duration of the checkpoint job.
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
+    return cached
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
