@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
-from shelfwatch.operators import checks, lookup, reports
+from shelfwatch.operators import lookup, reports
 from shelfwatch.plans import defaults
 from shelfwatch.session import new_work_dir
 from shelfwatch.sources import price_store, tables

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
-from shelfwatch.operators import models, sketches
+from shelfwatch.operators import models
 from shelfwatch.plans import models as model_jobs
 from shelfwatch.sources import tables
 from tests import brute
