@@ -28,22 +28,23 @@ def unknown_products(prices: DataFrame, products: DataFrame) -> DataFrame:
 def repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """table_name, column_name, value (as text), occurrences for repeated keys.
 
-    One grouped count per key; counting is partial before the shuffle, so a
-    hot value costs one row per map task.
+    One grouped count per key on its own type (text only for the repeated
+    values); counting is partial before the shuffle, so a hot value costs
+    one row per map task.
     """
     parts = []
     for table, cols in UNIQUE.items():
         for col in cols:
             counted = (
                 tables[table]
-                .groupBy(F.col(col).cast("string").alias("value"))
+                .groupBy(F.col(col).alias("key"))
                 .agg(F.count(F.lit(1)).alias("occurrences"))
                 .where(F.col("occurrences") > 1)
             )
             parts.append(
                 counted.select(
                     F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                    "value", "occurrences",
+                    F.col("key").cast("string").alias("value"), "occurrences",
                 )
             )
     return reduce(DataFrame.unionByName, parts)

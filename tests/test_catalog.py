@@ -106,7 +106,7 @@ def _products(spark):
 
 def _feed(spark, rows, batch="2026-01-01"):
     return spark.createDataFrame(
-        [(f"f.csv", batch, i + 1, *r) for i, r in enumerate(rows)],
+        [("f.csv", batch, i + 1, *r) for i, r in enumerate(rows)],
         "file string, batch string, record int, product_id string, brand string, product string, "
         "category string, type string, url string",
     )
