@@ -178,3 +178,47 @@ def test_outcomes_match_row_by_row_reading(spark, folder):
         "product_id", "part_number", "outcome", "offer_price", "was_price", "discount_pct", "in_stock"
     ).collect()
     assert_same_rows([tuple(norm(v) for v in r) for r in got], [tuple(norm(v) for v in r) for r in expected])
+
+
+def _brute_priced(spark, d):
+    """{(run_ts, product_id): decision} for every run, read row by row."""
+    raw = tables.responses(spark, d).collect()
+    decided = brute.resolved((r.run_ts, r.part_number, r.status, r.body) for r in raw)
+    runs = sorted({r.run_ts for r in raw})
+    active = [p for p in tables.products(spark, d).collect() if p.active]
+    out = {}
+    for run in runs:
+        for p in active:
+            pn = brute.part_number(p.url)
+            entry = decided.get((run, pn)) if pn else None
+            if entry is not None:
+                decision = brute.decide(entry)
+                if decision[0] is not None:
+                    out[(run, p.product_id)] = decision
+    return runs, active, out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_promotions_and_streaks_match_row_by_row_reading(spark, folder):
+    d = tables_dir(folder)
+    runs, active, priced = _brute_priced(spark, d)
+    expected = [
+        (run, pid, offer, was, discount)
+        for (run, pid), (offer, _, was, discount, _) in priced.items()
+        if was is not None
+    ]
+    got = lookups.promotions(spark, d).collect()
+    assert_same_rows([tuple(norm(v) for v in r) for r in got], [tuple(norm(v) for v in r) for r in expected])
+
+    streaks = []
+    for p in active:
+        missed, last = 0, None
+        for run in reversed(runs):
+            if (run, p.product_id) in priced:
+                last = run
+                break
+            missed += 1
+        if missed:
+            streaks.append((p.product_id, missed, last))
+    got = lookups.missing_streaks(spark, d).collect()
+    assert_same_rows([tuple(norm(v) for v in r) for r in got], [tuple(norm(v) for v in r) for r in streaks])
