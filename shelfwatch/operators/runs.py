@@ -54,3 +54,28 @@ def missing_streaks(active_products: DataFrame, priced: DataFrame, run_list: Dat
     return with_rank.select(
         "product_id", missed.cast("int").alias("missed_runs"), "last_priced_run"
     ).where(F.col("missed_runs") >= 1)
+
+
+def promotion_spells(promoted: DataFrame, run_list: DataFrame) -> DataFrame:
+    """Spells of consecutive runs in which a product was on promotion.
+
+    ``promoted`` holds (run_ts, product_id, discount_pct) for every run in
+    which a product was priced with a shelf price above its selling price.
+    Runs are numbered in time order (one row per nightly run); within a
+    product, rank minus row number is constant along an unbroken spell
+    ("gaps and islands"). A product has at most one row per run, so its
+    window holds at most as many rows as there are runs.
+    Columns: product_id, start_run, end_run, runs, deepest_discount_pct.
+    """
+    numbered = run_list.select(
+        "run_ts", F.row_number().over(Window.orderBy("run_ts")).alias("run_no")
+    )
+    ranked = promoted.join(numbered, "run_ts", "inner")
+    within = Window.partitionBy("product_id").orderBy("run_no")
+    islands = ranked.withColumn("island", F.col("run_no") - F.row_number().over(within))
+    return islands.groupBy("product_id", "island").agg(
+        F.min("run_ts").alias("start_run"),
+        F.max("run_ts").alias("end_run"),
+        F.count(F.lit(1)).alias("runs"),
+        F.max("discount_pct").alias("deepest_discount_pct"),
+    ).drop("island")

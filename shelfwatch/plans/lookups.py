@@ -152,6 +152,15 @@ def promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def promotion_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of consecutive landed runs in which each product was on promotion."""
+    products, responses = _inputs(spark, tables_dir)
+    promoted = lookup.ok_outcomes_all_runs(products, responses).where(
+        F.col("was_price").isNotNull()
+    ).select("run_ts", "product_id", "discount_pct")
+    return runs.promotion_spells(promoted, runs.runs(responses))
+
+
 def _run_outcomes(spark: SparkSession, tables_dir: str, run_ts):
     run_ts = defaults.run_ts_or_latest(spark, tables_dir, run_ts)
     products, responses = _inputs(spark, tables_dir)

@@ -222,3 +222,21 @@ def test_promotions_and_streaks_match_row_by_row_reading(spark, folder):
             streaks.append((p.product_id, missed, last))
     got = lookups.missing_streaks(spark, d).collect()
     assert_same_rows([tuple(norm(v) for v in r) for r in got], [tuple(norm(v) for v in r) for r in streaks])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_promotion_spells_match_row_by_row_reading(spark, folder):
+    d = tables_dir(folder)
+    runs, active, priced = _brute_priced(spark, d)
+    expected = []
+    for p in active:
+        spell = []
+        for run in runs + [None]:
+            decision = priced.get((run, p.product_id)) if run else None
+            if decision is not None and decision[2] is not None:
+                spell.append((run, decision[3]))
+            elif spell:
+                expected.append((p.product_id, spell[0][0], spell[-1][0], len(spell), max(x[1] for x in spell)))
+                spell = []
+    got = lookups.promotion_spells(spark, d).collect()
+    assert_same_rows([tuple(norm(v) for v in r) for r in got], [tuple(norm(v) for v in r) for r in expected])
