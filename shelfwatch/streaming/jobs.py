@@ -32,7 +32,7 @@ from shelfwatch.operators.views import LATEST_COLUMNS, PRODUCT_ATTRS
 from shelfwatch.plans import defaults
 from shelfwatch.session import configure, new_work_dir
 from shelfwatch.sources import price_store, tables
-from shelfwatch.streaming.log import Landing, RecomputeLog
+from shelfwatch.streaming.log import IdMarks, Landing, RecomputeLog
 
 INGEST_SCHEMA = StructType(
     list(schemas.PRICES.fields) + [StructField("scrape_date", StringType())]
@@ -192,6 +192,7 @@ def incremental_ingest(
     base_top = tables.prices(spark, tables_dir).agg(F.max("id")).first()[0] or 0
     landing = Landing(paths.store("responses"), schemas.RESPONSES, by_run)
     history = ingest_log(paths)
+    id_marks = IdMarks(paths.store("ids"))
     missing = missing_log(paths.store("missing"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -200,14 +201,12 @@ def incremental_ingest(
         touched = _touched_runs(batch).persist()
         landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
         observed = lookup.collect_all_runs(catalogue, landed, retailer, currency)
-        earlier = history.batches_before(spark, batch_id)
-        top = base_top
-        if earlier is not None:
-            top = max(top, earlier.agg(F.max("id")).first()[0] or 0)
+        top = max(base_top, id_marks.top_before(spark, batch_id))
         with_ids = price_store.with_new_ids(observed, int(top)).withColumn(
             "scrape_date", F.date_format("scraped_at", "yyyy-MM-dd")
         )
         history.write(spark, batch_id, touched.withColumnRenamed("run_ts", "scraped_at"), with_ids)
+        id_marks.record(spark, batch_id, history.batch_rows(spark, batch_id))
         priced = observed.select(F.col("scraped_at").alias("run_ts"), "product_id")
         gaps = runs.missing_pairs(lookup.active(catalogue), priced, touched)
         missing.write(spark, batch_id, touched, gaps)
