@@ -123,10 +123,10 @@ def entry_items(responses: DataFrame) -> DataFrame:
     clustered = rows.repartition(*PAIR)
     pair = Window.partitionBy(*PAIR)
     kinds = F.size(F.collect_set(F.struct("status", "fp")).over(pair))
-    judged = clustered.select(*PAIR, "has_entry", "it", kinds.alias("responses"))
+    counted = clustered.select(*PAIR, "has_entry", "it", kinds.alias("responses"))
     keep = (F.col("responses") == 1) & F.col("has_entry") & F.col("it").isNotNull()
     return (
-        judged.where(keep)
+        counted.where(keep)
         .select(*PAIR, "it.position", "it.usage", "it.amount")
         .distinct()
     )
