@@ -218,6 +218,15 @@ def incremental_ingest(
     )
 
 
+def ingest_missing_report(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The ingest's per-run report of active products that got no price.
+
+    (run_ts, product_id, product) for every run the stream has priced, as of
+    the newest micro-batch that covered each run.
+    """
+    return missing_log(StreamPaths(state_dir).store("missing")).read(spark)
+
+
 # -- per-run outcome counts and missing products -----------------------------
 
 
