@@ -2,8 +2,9 @@
 
 A run's response for a part number is the set of its distinct
 ``(status, body)`` rows; exact repeats count once and a pair whose rows still
-differ is a conflict that yields no entry. Bodies are parsed once per distinct
-response, after the duplicates are gone.
+differ is a conflict that yields no entry. Each landed body is parsed where
+it is read and stands in the shuffles only as a SHA-256 fingerprint, so
+deciding a run moves a few fixed-width fields per response, never the body.
 """
 
 from __future__ import annotations
@@ -22,11 +23,6 @@ def for_run(responses: DataFrame, run_ts) -> DataFrame:
     return responses.where(F.col("run_ts") == F.lit(run_ts).cast("timestamp"))
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per distinct (run_ts, part_number, status, body), bodies as landed."""
-    return responses.select("run_ts", "part_number", "status", "body").distinct()
-
-
 def fingerprint(body: F.Column) -> F.Column:
     """A 32-byte SHA-256 digest standing for the body (NULL and '' kept apart)."""
     return F.when(body.isNotNull(), F.unhex(F.sha2(body, 256)))
