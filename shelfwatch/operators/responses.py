@@ -129,10 +129,13 @@ def entry_items(responses: DataFrame) -> DataFrame:
 
 
 def conflicts(responses: DataFrame) -> DataFrame:
-    """Pairs with more than one distinct response: run_ts, part_number, responses, rows."""
-    per_response = responses.groupBy("run_ts", "part_number", "status", "body").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    """Pairs with more than one distinct response: run_ts, part_number, responses, rows.
+
+    Responses are told apart by status and body fingerprint, so no body is
+    shuffled.
+    """
+    keyed = responses.select("run_ts", "part_number", "status", fingerprint(F.col("body")).alias("fp"))
+    per_response = keyed.groupBy(*RESPONSE_KEY).agg(F.count(F.lit(1)).alias("rows"))
     counted = per_response.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("responses"), F.sum("rows").alias("rows")
     )
