@@ -4,13 +4,9 @@ A product holds the part number of its own URL and of every URL requested
 for it. Products holding a common part number are linked; groups are the
 connected components, labelled by their smallest product_id.
 
-The components are found by label propagation on the product/part-number
-graph: each part number takes the smallest label among its products, each
-product the smallest label among its part numbers, until nothing changes.
-Every round is two grouped minimums (combined map-side, so a part number
-shared by very many products is no hotter than any other) and the loop
-stops on a distributed count of changed labels. Lineage is cut every few
-rounds with a reliable checkpoint to the shared checkpoint folder.
+Each holder of a part number is linked with that part's smallest product, one
+link per holding, so a part number shared by very many products adds no pairs
+among them.
 """
 
 from __future__ import annotations
@@ -19,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.urls import part_number
-
-CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 200
+from shelfwatch.operators.components import connected_components
+from shelfwatch.session import materialise
 
 
 def holdings(products: DataFrame, updates: DataFrame) -> DataFrame:
@@ -35,33 +30,10 @@ def holdings(products: DataFrame, updates: DataFrame) -> DataFrame:
 
 def components(products: DataFrame, edges: DataFrame) -> DataFrame:
     """product_id and group_id for every product."""
-    edges = edges.checkpoint()
-    labels = edges.select("product_id").distinct().withColumn("label", F.col("product_id")).checkpoint()
-    cached = None
-    for round_no in range(1, MAX_ROUNDS + 1):
-        by_part = edges.join(labels, "product_id").groupBy("part_number").agg(
-            F.min("label").alias("part_label")
-        )
-        proposed = edges.join(by_part, "part_number").groupBy("product_id").agg(
-            F.min("part_label").alias("proposed")
-        )
-        nxt = labels.join(proposed, "product_id", "left").select(
-            "product_id",
-            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("proposed") < F.col("label"), F.lit(False)).alias("_moved"),
-        )
-        if round_no % CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.persist()
-        moved = nxt.where(F.col("_moved")).limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = nxt
-        labels = nxt.select("product_id", "label")
-        if moved == 0:
-            break
+    edges = materialise(edges, "holdings")
+    first = materialise(edges.groupBy("part_number").agg(F.min("product_id").alias("first")), "first-holders")
+    groups = connected_components(edges.join(first, "part_number"), "product_id", "first")
     every = products.select("product_id").distinct()
-    return every.join(labels, "product_id", "left").select(
-        "product_id", F.coalesce(F.col("label"), F.col("product_id")).alias("group_id")
+    return every.join(groups.withColumnRenamed("node", "product_id"), "product_id", "left").select(
+        "product_id", F.coalesce(F.col("component"), F.col("product_id")).alias("group_id")
     )

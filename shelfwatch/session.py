@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs need for correct results. The UTC zone fixes calendar
 # dates; duplicate JSON keys keep their last value, as Python's json does.
@@ -51,41 +51,25 @@ def local_session(cores: int = 8, app: str = "shelfwatch") -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job-owned tables.
+    """The cluster's shared folder for intermediate and job-owned tables.
 
-    Read from ``spark.checkpoint.dir``; the folder must be visible to every
-    executor, so a machine-local default is never invented here.
+    ``spark.checkpoint.dir`` where it is set, else the context's checkpoint
+    folder, else a folder in the session's warehouse. All of them are visible
+    to every executor on a cluster.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors (or call SparkContext.setCheckpointDir)"
-        )
-    return path.rstrip("/")
-
-
-def materialise(df):
-    """Compute ``df`` once so that several readers see the same rows.
-
-    Needed where two branches read one range-partitioned result: each
-    branch would otherwise sample its own range boundaries. A reliable
-    checkpoint in the shared checkpoint folder when the session has one
-    (it survives lost executors), otherwise a persisted copy.
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared").rstrip("/")
+
+
+def materialise(df: DataFrame, purpose: str = "step") -> DataFrame:
+    """Write ``df`` to the shared folder once and read it from there.
+
+    Cuts the plan, so that several readers see the same rows, a loop's plan
+    stays short, and nothing is computed again when an executor is lost.
     """
-    from pyspark import StorageLevel
-
-    spark = df.sparkSession
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        # Writing a checkpoint computes its input again unless it is cached,
-        # so the rows are cached for the duration of the checkpoint job.
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
-    return cached
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
