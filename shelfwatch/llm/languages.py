@@ -57,7 +57,7 @@ def codewords(languages: int) -> np.ndarray:
     """A row of -1 and 1 for each language: every split for up to six, else the most distant of seeded random codes."""
     if languages <= 6:
         splits = [s for s in product((1, -1), repeat=languages) if s[:1] == (1,) and -1 in s]
-        return np.array(splits, float).reshape(-1, languages).T
+        return np.array(splits, float).reshape(len(splits), languages).T
     bits, best = int(np.ceil(10 * np.log2(languages))), (-1, np.empty(0))
     for seed in range(50):
         code = np.random.default_rng(seed).choice([-1.0, 1.0], (languages, bits))
