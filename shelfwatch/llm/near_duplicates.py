@@ -263,6 +263,15 @@ def _links_within(docs: DataFrame, members: DataFrame, signs: DataFrame, led: Da
     return blocks.groupBy("bucket", "low", "high").applyInArrow(_search_block(percent, miss), "a long, b long")
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group in ``docs``, with all its columns, and all rows without an id.
+
+    Rows that repeat an id share its fate.
+    """
+    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(tables.small_side(materialise(copies, "dropped"), 16), "doc_id", "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and which document of it stays."""
     return near_duplicates(tables.read(spark, tables_dir, "documents"))
