@@ -39,6 +39,7 @@ BITS, PROBES = 12, 4
 FREQUENT = 200_000
 SEGMENT_ROWS = 1 << 20
 FILTER_BYTES = 128 << 20
+COUNTED_ROWS = 3_000_000
 
 _U = np.uint64
 _END = 0x5851F42D4C957F2D
@@ -60,17 +61,29 @@ def pairs(found: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(before * _U(0xD6E8FEB86659FD93) + found)
 
 
+def _merged(seen: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    keys, places = np.unique(np.concatenate([k for k, _ in seen]), return_inverse=True)
+    counts = np.bincount(places, np.concatenate([n for _, n in seen])).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["gram", "n"])
+
+
 def _counter(of_pairs: bool):
-    def step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        seen = []
-        for _, data, offsets in text_slices(batch.column("text")):
-            found, at = tokens(data, offsets)
-            seen.append(np.unique(pairs(found, at) if of_pairs else found, return_counts=True))
-        keys, places = np.unique(np.concatenate([k for k, _ in seen]), return_inverse=True)
-        counts = np.bincount(places, np.concatenate([n for _, n in seen])).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["gram", "n"])
+    """Counts of n-grams, added up over a good part of a task's texts before they are sent on."""
 
-    return step
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, rows = [], 0
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column("text")):
+                found, at = tokens(data, offsets)
+                seen.append(np.unique(pairs(found, at) if of_pairs else found, return_counts=True))
+                rows += len(seen[-1][0])
+                if rows >= COUNTED_ROWS:
+                    yield _merged(seen)
+                    seen, rows = [], 0
+        if seen:
+            yield _merged(seen)
+
+    return run
 
 
 def _bits(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
@@ -130,7 +143,7 @@ def _known(part: Filter, keys: np.ndarray) -> np.ndarray:
 def build_filter(texts: DataFrame, words: DataFrame, total: int) -> Iterator[Filter]:
     """The filter of all n-grams of ``texts``, in parts that may be sent to all executors."""
     segments = 1 + total // SEGMENT_ROWS
-    counted = tables.map_batches(texts, _counter(True), "gram long, n long").withColumn("pair", F.lit(True))
+    counted = tables.map_all(texts, _counter(True), "gram long, n long").withColumn("pair", F.lit(True))
     counted = counted.unionByName(words.select("gram", "n", F.lit(False).alias("pair")))
     # Unsigned remainder of the hash.
     high, low = F.shiftrightunsigned("gram", 32), F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF))
@@ -201,7 +214,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT, F.lit(False))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = docs.where(~held_out).select("text")
-    words = tables.map_batches(texts, _counter(False), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    words = tables.map_all(texts, _counter(False), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     words = materialise(words, "words")
     total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     documents = sum(r.n for r in words.where(F.col("gram") == _END).collect())

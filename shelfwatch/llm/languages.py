@@ -122,7 +122,7 @@ class Model:
 def train(docs: DataFrame) -> Model:
     """Learn from every row of ``docs`` (text, lang) with a text and a language."""
     known = docs.where("text is not null and lang is not null").select("text", "lang")
-    rows = known.mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    rows = tables.map_all(known, _counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts: dict[str, np.ndarray] = {}
     for r in rows.toLocalIterator():
         counts.setdefault(r.lang, np.zeros(GRAMS, np.int64))[r.gram] = r.n

@@ -34,7 +34,7 @@ from shelfwatch.llm import tables
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED = 1, 4
@@ -109,10 +109,13 @@ class Pieces:
             if back != text or not alike:
                 self.failed.add(word)
 
+    def forget(self) -> None:
+        self.known, self.failed = {}, set()
+
     def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bool]]:
         """Each text's ids as 32-bit integers, and whether all its words passed."""
         if len(self.known) > REMEMBERED:
-            self.known, self.failed = {}, set()
+            self.forget()
         cut = [self.words(t) if t else [] for t in texts]
         if new := list({w for words in cut for w in words if w not in self.known}):
             self._learn(new)
@@ -132,8 +135,13 @@ def encode(docs: DataFrame, data: bytes) -> DataFrame:
     """doc_id, n_tokens, token_ids and verified for every row of ``docs``."""
     sent = docs.sparkSession.sparkContext.broadcast(data)
 
-    def step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        pieces, rows = _pieces(sent.value), 256
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _pieces(sent.value)
+        for batch in batches:
+            yield from step(pieces, batch)
+        pieces.forget()
+
+    def step(pieces: Pieces, batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, rows):
             part = batch.slice(at, rows)
             texts = part.column("text").to_pylist()
@@ -148,7 +156,7 @@ def encode(docs: DataFrame, data: bytes) -> DataFrame:
             )
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return tables.map_batches(docs, step, "doc_id long, n_tokens long, token_ids array<int>, verified boolean")
+    return tables.map_all(docs, run, "doc_id long, n_tokens long, token_ids array<int>, verified boolean")
 
 
 def decode(encoded: DataFrame, data: bytes) -> DataFrame:

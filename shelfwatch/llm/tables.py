@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
+BATCH_ROWS = 1000  # Spark's own 10,000 long texts at a time would fill an executor's memory
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,6 +21,18 @@ def small_side(table: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -
     return F.broadcast(table) if table.count() * row_bytes <= limit else table
 
 
+def map_all(table: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Run ``run`` on all Arrow batches of each task, of BATCH_ROWS texts at most."""
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        # The process stays for later tasks, which share its executor's memory.
+        pa.default_memory_pool().release_unused()
+
+    return table.mapInArrow(run_and_release, schema)
+
+
 def map_batches(table: DataFrame, step: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Run ``step`` on each Arrow batch of ``table``."""
 
@@ -28,4 +41,4 @@ def map_batches(table: DataFrame, step: Callable[[pa.RecordBatch], Iterator[pa.R
             if batch.num_rows:
                 yield from step(batch)
 
-    return table.mapInArrow(run, schema)
+    return map_all(table, run, schema)
