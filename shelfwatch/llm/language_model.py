@@ -37,9 +37,9 @@ SCALE = 1.5
 LEVELS = 120
 BITS, PROBES = 12, 4
 FREQUENT = 200_000
-SEGMENT_ROWS = 1 << 20
+SEGMENT_ROWS = 1 << 18
 FILTER_BYTES = 128 << 20
-COUNTED_ROWS = 3_000_000
+COUNTED_ROWS = 1_000_000
 
 _U = np.uint64
 _END = 0x5851F42D4C957F2D
