@@ -25,8 +25,15 @@ JSON_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parsed_body(status: Column, body: Column) -> Column:
-    """The body as a VARIANT when the status is exactly 200, else NULL."""
-    return F.when(status == 200, F.try_parse_json(body))
+    """The body as a VARIANT when the status is exactly 200 and all of it is one JSON value, else NULL.
+
+    The parser stops after the first value, so the body is put into an array
+    before its own digest, which only comes second if nothing else follows.
+    """
+    digest = F.sha2(body, 256)
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get(both, "$[1]", "string") == digest
+    return F.when((status == 200) & whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def first_entry(doc: Column) -> Column:
@@ -94,8 +101,8 @@ def was_price(offer: Column, display: Column) -> Column:
 
 
 def discount_pct(offer: Column, was: Column) -> Column:
-    """Whole-percent saving, computed in doubles and rounded half to even."""
-    return F.bround((F.lit(1.0) - offer / was) * 100, 0).cast("int")
+    """Whole-percent saving, computed in doubles and rounded half to even; NULL beyond the integers."""
+    return F.bround((F.lit(1.0) - offer / was) * 100, 0).try_cast("int")
 
 
 def in_stock(entry: Column) -> Column:

@@ -192,7 +192,7 @@ def prices_append(
     history = price_store.read_history(spark, base, store)
     result = run(spark, products, tables.responses(spark, tables_dir), history, store, run_ts, retailer, currency)
     after = price_store.read_history(spark, base, store)
-    if result is None:
+    if result is None or not result.written:
         return after.limit(0)
     return after.where(F.col("scraped_at") == F.lit(run_ts).cast("timestamp"))
 

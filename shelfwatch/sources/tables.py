@@ -79,18 +79,3 @@ def stream_folder(spark: SparkSession, folder: str, name: str, max_files: int |
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
-
-
-def widen(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when a scan yields fewer splits.
-
-    CPU-heavy steps (parsing JSON bodies) run in as many tasks as the scan
-    has splits. A table stored in one or two row groups would be parsed by
-    one or two tasks, so such narrow inputs are repartitioned first; a wide
-    input, the normal case on a cluster, is left as it is, so no body is
-    shuffled there.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

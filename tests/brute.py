@@ -11,14 +11,18 @@ import re
 from collections import defaultdict
 
 NUMBER = re.compile(r"[\s\x1c-\x1f]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\s\x1c-\x1f]*")
-PART = re.compile(r"[0-9]{7,8}")
 
 
 def part_number(url):
-    if not url:
-        return None
-    m = PART.search(url)
-    return m.group(0) if m else None
+    digits = ""
+    for char in (url or "") + " ":
+        if char in "0123456789" and len(digits) < 8:
+            digits += char
+        elif len(digits) >= 7:
+            return digits
+        else:
+            digits = ""
+    return None
 
 
 def entry_of(status, body):

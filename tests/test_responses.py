@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
+from shelfwatch.functions import responses as rx
 from shelfwatch.operators import lookup
 from shelfwatch.operators import responses as resp
 from shelfwatch.plans import lookups
@@ -93,6 +94,21 @@ def test_entry_rules(spark):
 STOCK_CASES = [(None, True), ('"true"', True), ("true", False), ('"True"', False), ('"false"', False), ("null", False)]
 
 
+def test_a_body_must_be_json_as_a_whole(spark):
+    # Made-up bodies: the first is whole, the others have something after or before it.
+    whole = _body([_item("Offer", '"5"')])
+    bodies = [whole, f" {whole}\n", whole + " <html>", whole + whole, whole + "}", whole + ",1", f'{whole}, "x"', "", "<p>" + whole]
+    rows = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "k int, body string")
+    doc = rx.parsed_body(F.lit(200), F.col("body"))
+    found = rows.select("k", rx.is_entry(rx.first_entry(doc)).alias("entry")).collect()
+    assert [r.k for r in sorted(found) if r.entry] == [0, 1]
+
+
+def test_a_discount_beyond_the_integers_is_null(spark):
+    rows = spark.createDataFrame([(-99999999999.0, 0.01), (3.0, 4.0)], "offer double, was double")
+    assert [r[0] for r in rows.select(rx.discount_pct(F.col("offer"), F.col("was"))).collect()] == [None, 25]
+
+
 def test_stock_rules(spark):
     rows = [
         (f"{30000000 + i}", 200, _body([_item("Offer", '"5"')], buyable=b))
