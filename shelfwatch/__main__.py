@@ -15,7 +15,7 @@ import argparse
 import inspect
 
 from shelfwatch.plans import analytics, catalog, checks, lookups, models, nightly, views
-from shelfwatch.session import local_session
+from shelfwatch.session import job_session
 from shelfwatch.streaming import jobs as streams
 
 MODULES = [views, lookups, catalog, checks, analytics, models, nightly, streams]
@@ -43,7 +43,7 @@ def main() -> None:
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--param", action="append", default=[], help="name=value")
-    run.add_argument("--cores", type=int, default=8)
+    run.add_argument("--cores", type=int, help="run on this machine with so many cores")
     run.add_argument("--shared-dir", help="checkpoint and job-owned tables (spark.checkpoint.dir)")
     args = parser.parse_args()
     registry = jobs()
@@ -51,7 +51,7 @@ def main() -> None:
         for name, fn in sorted(registry.items()):
             print(f"{name:34s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
-    spark = local_session(args.cores)
+    spark = job_session(args.cores)
     if args.shared_dir:
         spark.sparkContext.setCheckpointDir(args.shared_dir)
     params = dict(p.split("=", 1) for p in args.param)

@@ -1,4 +1,9 @@
-"""Jobs over landed catalogue feeds and catalogue maintenance requests."""
+"""Jobs over landed catalogue feeds and catalogue maintenance requests.
+
+Jobs that change the catalogue take a ``store``. They start from its newest
+snapshot, or from the products table where it has none, and write the next one,
+so that changes add up.
+"""
 
 from __future__ import annotations
 
@@ -88,12 +93,14 @@ def catalog_upsert(
     """
     batch, seeded_at = _batch_defaults(spark, tables_dir, batch, seeded_at)
     feed = _batch_feed(spark, tables_dir, batch)
-    repeated = catalog.rejections(feed).select("product_id").limit(20).collect()
-    if repeated:
-        ids = ", ".join(r.product_id for r in repeated)
-        raise ValueError(f"catalogue batch {batch} repeats product ids ({ids}); batch rejected")
-    merged = catalog.upsert(tables.products(spark, tables_dir), feed, seeded_at)
+    repeated = catalog.rejections(feed).agg(F.count(F.lit(1)), F.min("product_id")).first()
+    if repeated[0]:
+        raise ValueError(
+            f"catalogue batch {batch} repeats {repeated[0]} product ids, "
+            f"{repeated[1]} among them; batch rejected"
+        )
     store = store or new_work_dir(spark, "catalog")
+    merged = catalog.upsert(tables.products(spark, tables_dir, store), feed, seeded_at)
     path = catalog_store.write_snapshot(spark, store, merged)
     return catalog_store.read_latest(spark, store) if path else merged
 
@@ -109,10 +116,10 @@ def seed_catalog(
     files = tables.catalog_files(spark, tables_dir)
     if seeded_at is None:
         seeded_at = files.agg(F.max("landed_at")).first()[0]
-    products = tables.products(spark, tables_dir)
+    store = store or new_work_dir(spark, "catalog")
+    products = tables.products(spark, tables_dir, store)
     feed = catalog_normalize(spark, tables_dir)
     merged = catalog.seed_all(products, feed, seeded_at)
-    store = store or new_work_dir(spark, "catalog")
     path = catalog_store.write_snapshot(spark, store, merged)
     # What each batch did, and the rejected ids, stored beside the snapshot.
     catalog.seed_counts(files, products, feed).write.mode("overwrite").parquet(f"{path}_report/batches")
@@ -131,19 +138,19 @@ def seed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_url_update(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Apply requested URL changes and write a new catalogue snapshot."""
+    store = store or new_work_dir(spark, "catalog")
     updated = catalog.url_update(
-        tables.products(spark, tables_dir), tables.url_updates(spark, tables_dir)
+        tables.products(spark, tables_dir, store), tables.url_updates(spark, tables_dir)
     )
-    store = store or new_work_dir(spark, "catalog")
     catalog_store.write_snapshot(spark, store, updated)
     return catalog_store.read_latest(spark, store)
 
 
 def product_deactivate(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stop tracking requested products and write a new catalogue snapshot."""
+    store = store or new_work_dir(spark, "catalog")
     updated = catalog.deactivate(
-        tables.products(spark, tables_dir), tables.product_removals(spark, tables_dir)
+        tables.products(spark, tables_dir, store), tables.product_removals(spark, tables_dir)
     )
-    store = store or new_work_dir(spark, "catalog")
     catalog_store.write_snapshot(spark, store, updated)
     return catalog_store.read_latest(spark, store)

@@ -120,9 +120,10 @@ def collect_prices(
 def backfill_rows(
     spark: SparkSession, tables_dir: str,
     retailer: str = defaults.DEFAULT_RETAILER, currency: str = defaults.DEFAULT_CURRENCY,
+    store: str | None = None,
 ) -> DataFrame:
     """Price observations of every landed run at once, not yet stored."""
-    products, responses = _inputs(spark, tables_dir)
+    products, responses = tables.products(spark, tables_dir, store), tables.responses(spark, tables_dir)
     return lookup.collect_all_runs(products, responses, retailer, currency)
 
 
@@ -138,8 +139,8 @@ def price_backfill(
     from shelfwatch.plans.nightly import append_checked
 
     store = store or new_work_dir(spark, "price-history")
-    rows = backfill_rows(spark, tables_dir, retailer, currency)
-    appended = append_checked(spark, tables.products(spark, tables_dir), tables.prices(spark, tables_dir), rows, store)
+    rows = backfill_rows(spark, tables_dir, retailer, currency, store)
+    appended = append_checked(spark, tables.products(spark, tables_dir, store), tables.prices(spark, tables_dir), rows, store)
     return appended.select("product_id", "retailer", "price", "currency", "in_stock", "scraped_at")
 
 

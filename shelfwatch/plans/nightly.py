@@ -35,13 +35,12 @@ class RunResult:
     rows: DataFrame
     report_lines: DataFrame
     missing_products: DataFrame
-    missing_names: DataFrame
     summary: DataFrame
     written: bool
 
 
-def _check(rows: DataFrame, products: DataFrame) -> None:
-    """Fail before writing when a row breaks a rule (one aggregate pass).
+def _check(rows: DataFrame, products: DataFrame) -> int:
+    """Fail before writing when a row breaks a rule; the number of rows (one aggregate pass).
 
     The money conversion inside ``rows`` raises on an out-of-range price.
     """
@@ -55,6 +54,7 @@ def _check(rows: DataFrame, products: DataFrame) -> None:
     problems = {k: v for k, v in counts.asDict().items() if k != "rows" and v}
     if problems:
         raise RunCheckFailed(f"price batch rejected, nothing written: {problems}")
+    return counts["rows"]
 
 
 def append_checked(
@@ -64,28 +64,25 @@ def append_checked(
 
     Nothing is written when a check fails or there are no rows.
     """
-    # The rows feed the check, the emptiness test, id assignment and the
-    # write; computing them once keeps the response parsing to one pass.
+    # The rows feed the check, id assignment and the write; computing them once
+    # keeps the response parsing to one pass.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _check(rows, products)
-        if rows.isEmpty():
+        count = _check(rows, products)
+        if not count:
             return spark.createDataFrame([], schemas.PRICES)
-        history = price_store.read_history(spark, base, store)
-        top = price_store.high_water(spark, store, history)
-        price_store.append(price_store.with_new_ids(rows, top), store)
+        top = price_store.reserve_ids(spark, store, base, count)
+        path = price_store.append(price_store.with_new_ids(rows, top), store)
     finally:
         rows.unpersist()
-    appended = price_store.read_appended(spark, store).where(F.col("id") > F.lit(top))
-    price_store.record_high_water(spark, store, appended.agg(F.max("id")).first()[0])
-    return appended
+    return price_store.read_append(spark, path)
 
 
 def run(
     spark: SparkSession,
     products: DataFrame,
     responses: DataFrame,
-    history: DataFrame,
+    base: DataFrame,
     store: str,
     run_ts,
     retailer: str,
@@ -101,29 +98,19 @@ def run(
     )
     ok = outcomes.where(F.col("outcome") == lookup.OK)
     rows = lookup.money_rows(lookup.observations(ok, retailer, currency, run_ts))
-    _check(rows, products)
-    written = False
-    result_rows = rows
-    if not dry and not rows.isEmpty():
-        top = price_store.high_water(spark, store, history)
-        with_ids = price_store.with_new_ids(rows, top)
-        price_store.append(with_ids, store, cluster=False)
-        appended = price_store.read_appended(spark, store)
-        result_rows = appended.where(
-            (F.col("scraped_at") == F.lit(run_ts).cast("timestamp")) & (F.col("id") > F.lit(top))
-        )
-        price_store.record_high_water(
-            spark, store, result_rows.agg(F.max("id")).first()[0]
-        )
-        written = True
+    count = _check(rows, products)
+    written = bool(count) and not dry
+    if written:
+        top = price_store.reserve_ids(spark, store, base, count)
+        path = price_store.append(price_store.with_new_ids(rows, top), store, cluster=False)
+        rows = price_store.read_append(spark, path)
     elif not dry:
-        result_rows = spark.createDataFrame([], schemas.PRICES)
+        rows = spark.createDataFrame([], schemas.PRICES)
     missing = reports.missing_products(products, reports.missing_ids(live, ok))
     return RunResult(
-        rows=result_rows,
+        rows=rows,
         report_lines=reports.report_lines(outcomes),
         missing_products=missing,
-        missing_names=reports.missing_names(missing),
         summary=reports.summary_row(spark, live, ok, run_ts, dry),
         written=written,
     )
@@ -133,15 +120,15 @@ def write_reports(result: RunResult, folder: str) -> None:
     """Store the run's report lines, missing products and summary as tables."""
     result.report_lines.write.mode("overwrite").parquet(f"{folder}/lines")
     result.missing_products.write.mode("overwrite").parquet(f"{folder}/missing_products")
-    result.missing_names.write.mode("overwrite").parquet(f"{folder}/missing_names")
     result.summary.write.mode("overwrite").parquet(f"{folder}/summary")
 
 
 def print_summary(result: RunResult) -> None:
     """Print the one-row run summary on the Spark driver."""
-    for row in result.summary.collect():
+    shown = result.summary.withColumn("at", F.date_format("run_ts", "yyyy-MM-dd HH:mm:ss"))
+    for row in shown.collect():
         print(
-            f"run {row.run_ts:%Y-%m-%d %H:%M:%S} UTC: {row.priced_products} of "
+            f"run {row.at} UTC: {row.priced_products} of "
             f"{row.active_products} active products priced ({row.action})"
         )
 
@@ -162,11 +149,10 @@ def price_run(
     """
     run_ts = defaults.run_ts_or_latest(spark, tables_dir, run_ts)
     store = store or new_work_dir(spark, "price-history")
-    products = tables.products(spark, tables_dir)
-    history = price_store.read_history(spark, tables.prices(spark, tables_dir), store)
+    products = tables.products(spark, tables_dir, store)
     result = run(
-        spark, products, tables.responses(spark, tables_dir), history, store, run_ts,
-        retailer, currency,
+        spark, products, tables.responses(spark, tables_dir), tables.prices(spark, tables_dir),
+        store, run_ts, retailer, currency,
     )
     if result is None:
         return spark.createDataFrame([], schemas.PRICES)
@@ -187,10 +173,9 @@ def prices_append(
     """Append one run's observations; the history's rows of that run, read back."""
     run_ts = defaults.run_ts_or_latest(spark, tables_dir, run_ts)
     store = store or new_work_dir(spark, "price-history")
-    products = tables.products(spark, tables_dir)
+    products = tables.products(spark, tables_dir, store)
     base = tables.prices(spark, tables_dir)
-    history = price_store.read_history(spark, base, store)
-    result = run(spark, products, tables.responses(spark, tables_dir), history, store, run_ts, retailer, currency)
+    result = run(spark, products, tables.responses(spark, tables_dir), base, store, run_ts, retailer, currency)
     after = price_store.read_history(spark, base, store)
     if result is None or not result.written:
         return after.limit(0)
@@ -203,10 +188,16 @@ def dry_run(
     run_ts=None,
     retailer: str = defaults.DEFAULT_RETAILER,
     currency: str = defaults.DEFAULT_CURRENCY,
+    store: str | None = None,
+    report_dir: str | None = None,
 ) -> DataFrame:
-    """Price one run without writing to the history; its summary row."""
+    """Price one run without writing to the history; its summary row.
+
+    The report lines and missing products are stored in ``report_dir``, a new
+    folder outside the history by default; the summary is also printed.
+    """
     run_ts = defaults.run_ts_or_latest(spark, tables_dir, run_ts)
-    products = tables.products(spark, tables_dir)
+    products = tables.products(spark, tables_dir, store)
     prices = tables.prices(spark, tables_dir)
     result = run(
         spark, products, tables.responses(spark, tables_dir), prices, "", run_ts,
@@ -214,5 +205,6 @@ def dry_run(
     )
     if result is None:
         return reports.summary_row(spark, lookup.active(products), lookup.active(products), run_ts, True)
+    write_reports(result, report_dir or new_work_dir(spark, "dry-run"))
     print_summary(result)
     return result.summary

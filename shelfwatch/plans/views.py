@@ -1,4 +1,8 @@
-"""Jobs over the stored catalogue and price history."""
+"""Jobs over the stored catalogue and price history.
+
+With ``store``, the jobs read the catalogue's newest snapshot there and the
+rows that runs have added to the history.
+"""
 
 from __future__ import annotations
 
@@ -24,31 +28,31 @@ def recent_prices(spark: SparkSession, tables_dir: str, as_of=None, store: str |
 
 def product_prices(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Every stored price row with its product's attributes."""
-    return views.product_prices(tables.products(spark, tables_dir), tables.prices(spark, tables_dir, store))
+    return views.product_prices(tables.products(spark, tables_dir, store), tables.prices(spark, tables_dir, store))
 
 
 def latest_prices(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The current price of each active product."""
-    return views.latest_prices(tables.products(spark, tables_dir), tables.prices(spark, tables_dir, store))
+    return views.latest_prices(tables.products(spark, tables_dir, store), tables.prices(spark, tables_dir, store))
 
 
 def latest_prices_by_retailer(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The current price of each active product at each retailer."""
     return views.latest_prices_by_retailer(
-        tables.products(spark, tables_dir), tables.prices(spark, tables_dir, store)
+        tables.products(spark, tables_dir, store), tables.prices(spark, tables_dir, store)
     )
 
 
 def price_as_of(spark: SparkSession, tables_dir: str, at=None, store: str | None = None) -> DataFrame:
     """Each active product's price at instant ``at`` (default: the oldest landed run)."""
     at = defaults.earliest_run(spark, tables_dir) if at is None else at
-    return views.price_as_of(tables.products(spark, tables_dir), tables.prices(spark, tables_dir, store), at)
+    return views.price_as_of(tables.products(spark, tables_dir, store), tables.prices(spark, tables_dir, store), at)
 
 
 def price_history(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Every stored price of the 90 days before ``as_of`` with product attributes."""
     as_of = defaults.as_of_or_latest(spark, tables_dir, as_of)
-    return views.price_history(tables.products(spark, tables_dir), tables.prices(spark, tables_dir, store), as_of)
+    return views.price_history(tables.products(spark, tables_dir, store), tables.prices(spark, tables_dir, store), as_of)
 
 
 def view_order(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:

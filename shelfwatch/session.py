@@ -34,15 +34,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, app: str = "shelfwatch") -> SparkSession:
-    """A local session for trying the jobs on one machine."""
-    builder = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(cores))
-        .config("spark.driver.memory", "8g")
-    )
+def job_session(cores: int | None = None, app: str = "shelfwatch") -> SparkSession:
+    """The session that ``spark-submit`` set up, or with ``cores`` a local one."""
+    builder = SparkSession.builder.appName(app)
+    if cores:
+        builder = (
+            builder.master(f"local[{cores}]")
+            .config("spark.ui.enabled", "false")
+            .config("spark.sql.shuffle.partitions", str(cores))
+            .config("spark.driver.memory", "8g")
+        )
     for key, value in {**REQUIRED_CONF, **SCALE_CONF}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -1,78 +1,91 @@
-"""The price history: a stored base table plus appended runs.
+"""The price history: a stored base table plus appended and streamed runs.
 
-The base table is read as it is; new observations are appended under
-``{root}/appended`` in folders by UTC scrape date (``scrape_date=...``), so
-readers with a time bound prune whole folders. A run's rows are written by
-one job (all or nothing). Ids of appended rows continue above the largest
-id already stored.
+The base table is read as it is. Below the store's root lie
+
+* ``appended/append=.../scrape_date=...``: one folder for each append. Readers
+  take only appends that finished, so a lost job never shows part of a run.
+* ``ingested``: the rows of the streaming ingest, newest answer for each run.
+* ``id_ranges``: one empty folder for each range of ids, named by its ends and
+  made before any row is written, so that no later append uses an id again.
+
+Folders by UTC scrape date let readers with a time bound skip whole dates. The
+catalogue's snapshots may share the same root.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfwatch import schemas
 from shelfwatch.operators.ordering import with_position
 from shelfwatch.sources import files
+from shelfwatch.streaming.log import RecomputeLog
 
 APPENDED = "appended"
-HIGH_WATER = "_id_high_water"
+INGESTED = "ingested"
+ID_RANGES = "id_ranges"
+DATED_PRICES = StructType([*schemas.PRICES.fields, StructField("scrape_date", StringType())])
+
+
+def ingest_log(root: str) -> RecomputeLog:
+    """Rows of the streaming ingest; a run's newest micro-batch replaces its earlier rows."""
+    return RecomputeLog(f"{root.rstrip('/')}/{INGESTED}", ["scraped_at"], DATED_PRICES, ["scrape_date"])
 
 
-def appended_path(root: str) -> str:
-    return f"{root.rstrip('/')}/{APPENDED}"
+def _shown(rows: DataFrame, keep_date: bool) -> DataFrame:
+    return rows.select(*schemas.PRICE_COLUMNS, *(["scrape_date"] if keep_date else []))
+
+
+def read_append(spark: SparkSession, *paths: str, keep_date: bool = False) -> DataFrame:
+    """The rows of the given appends (folders that ``append`` returned)."""
+    base = paths[0].rsplit("/", 1)[0]
+    rows = spark.read.schema(DATED_PRICES).option("basePath", base).parquet(*paths)
+    return _shown(rows, keep_date)
 
 
 def read_appended(spark: SparkSession, root: str, keep_date: bool = False) -> DataFrame | None:
-    """Every appended row, or None before the first append.
+    """Every row of the finished appends, or None without any.
 
     With ``keep_date`` the folder date ``scrape_date`` stays as a column, so
     time-bounded readers can prune date folders.
     """
-    path = appended_path(root)
-    if not files.exists(spark, path):
-        return None
-    df = spark.read.option("basePath", path).parquet(path)
-    cols = [F.col(f.name).cast(f.dataType) for f in schemas.PRICES.fields]
-    if keep_date:
-        cols.append(F.col("scrape_date").cast("string"))
-    return df.select(*cols)
+    folder = f"{root.rstrip('/')}/{APPENDED}"
+    paths = [f"{folder}/{name}" for name in files.list_dirs(spark, folder)]
+    done = [path for path in paths if files.exists(spark, f"{path}/_SUCCESS")]
+    return read_append(spark, *done, keep_date=keep_date) if done else None
 
 
 def read_history(spark: SparkSession, base: DataFrame, root: str, keep_date: bool = False) -> DataFrame:
-    """Base rows plus every appended row.
+    """Base rows plus every appended and every streamed row.
 
     With ``keep_date`` a ``scrape_date`` column is kept (derived for base
-    rows, the folder date for appended ones) so time-bounded readers prune
-    the appended date folders.
+    rows, the folder date for others) so time-bounded readers prune folders.
     """
-    base = base.select(*schemas.PRICE_COLUMNS)
-    if keep_date:
-        base = base.withColumn("scrape_date", F.date_format("scraped_at", "yyyy-MM-dd"))
-    extra = read_appended(spark, root, keep_date=keep_date)
-    if extra is None:
-        return base
-    return base.unionByName(extra)
+    history = base.withColumn("scrape_date", F.date_format("scraped_at", "yyyy-MM-dd"))
+    history = _shown(history, keep_date)
+    appended = read_appended(spark, root, keep_date)
+    if appended is not None:
+        history = history.unionByName(appended)
+    if files.exists(spark, f"{root.rstrip('/')}/{INGESTED}"):
+        history = history.unionByName(_shown(ingest_log(root).read(spark), keep_date))
+    return history
 
 
-def high_water(spark: SparkSession, root: str, history: DataFrame) -> int:
-    """The largest price id stored so far.
+def reserve_ids(spark: SparkSession, root: str, base: DataFrame, count: int) -> int:
+    """Reserve ``count`` new price ids; returns the id just below the first.
 
-    Appends record their top id in a small side table, so a nightly run
-    does not rescan the whole history for it; the history is scanned only
-    the first time.
+    They lie above every id of ``base`` and every range reserved before, even
+    if the job that reserved it was lost. One writer at a time is assumed.
     """
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    if files.exists(spark, path):
-        return int(spark.read.parquet(path).agg(F.max("id")).first()[0])
-    top = history.agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top)
-
-
-def record_high_water(spark: SparkSession, root: str, top: int) -> None:
-    path = f"{root.rstrip('/')}/{HIGH_WATER}"
-    spark.createDataFrame([(int(top),)], "id bigint").write.mode("append").parquet(path)
+    folder = f"{root.rstrip('/')}/{ID_RANGES}"
+    reserved = [int(name.split("-")[1]) for name in files.list_dirs(spark, folder)]
+    top = max([base.agg(F.max("id")).first()[0] or 0, *reserved])
+    files.make_dir(spark, f"{folder}/{top + 1}-{top + count}")
+    return top
 
 
 def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
@@ -96,12 +109,12 @@ def by_scrape_date(rows: DataFrame) -> DataFrame:
     return out.repartitionByRange("scrape_date", "product_id")
 
 
-def append(rows: DataFrame, root: str, cluster: bool = True) -> None:
+def append(rows: DataFrame, root: str, cluster: bool = True) -> str:
     """Append checked rows (with ids) by UTC scrape date, in one write job.
 
-    ``cluster=False`` skips the range shuffle for rows that already sit in
-    few dates and are spread over tasks, such as one run's rows after id
-    assignment.
+    Returns the new folder. ``cluster=False`` skips the range shuffle for rows
+    that already sit in few dates and are spread over tasks, such as one run's
+    rows after id assignment.
     """
     if cluster:
         out = by_scrape_date(rows)
@@ -109,4 +122,6 @@ def append(rows: DataFrame, root: str, cluster: bool = True) -> None:
         out = rows.select(*schemas.PRICE_COLUMNS).withColumn(
             "scrape_date", F.date_format(F.col("scraped_at"), "yyyy-MM-dd")
         )
-    out.write.mode("append").partitionBy("scrape_date").parquet(appended_path(root))
+    path = f"{root.rstrip('/')}/{APPENDED}/append={uuid.uuid4().hex}"
+    out.write.partitionBy("scrape_date").parquet(path)
+    return path

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch import schemas
 from shelfwatch.session import configure
+from shelfwatch.sources import catalog_store
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -24,7 +25,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
-def products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def products(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The stored catalogue; with ``store``, its newest snapshot there, if it has one."""
+    if store is not None and catalog_store.latest_path(spark, store) is not None:
+        configure(spark)
+        return catalog_store.read_latest(spark, store)
     return read_table(spark, tables_dir, "products")
 
 

@@ -30,13 +30,11 @@ from shelfwatch.operators import changes, lookup, reports, runs
 from shelfwatch.operators import responses as resp
 from shelfwatch.operators.views import LATEST_COLUMNS, PRODUCT_ATTRS
 from shelfwatch.plans import defaults
+from shelfwatch.plans.catalog import seed_catalog
 from shelfwatch.session import configure, new_work_dir
-from shelfwatch.sources import price_store, tables
-from shelfwatch.streaming.log import IdMarks, Landing, RecomputeLog
+from shelfwatch.sources import files, price_store, tables
+from shelfwatch.streaming.log import Landing, RecomputeLog
 
-INGEST_SCHEMA = StructType(
-    list(schemas.PRICES.fields) + [StructField("scrape_date", StringType())]
-)
 MISSING_SCHEMA = StructType(
     [
         StructField("run_ts", schemas.RESPONSES["run_ts"].dataType),
@@ -148,10 +146,6 @@ def _landed_for(landing: Landing, spark: SparkSession, batch: DataFrame, touched
 # -- incremental ingest ------------------------------------------------------
 
 
-def ingest_log(paths: StreamPaths) -> RecomputeLog:
-    return RecomputeLog(paths.store("history"), ["scraped_at"], INGEST_SCHEMA, ["scrape_date"])
-
-
 def missing_log(root: str) -> RecomputeLog:
     return RecomputeLog(root, ["run_ts"], MISSING_SCHEMA)
 
@@ -164,35 +158,24 @@ def incremental_ingest(
     state_dir: str | None = None,
     source: str | None = None,
     max_files: int | None = None,
-    products: DataFrame | None = None,
-    seed: bool = False,
+    seed: bool = True,
+    seeded_at=None,
 ) -> DataFrame:
     """Price every landed run exactly once, resuming from the checkpoint.
 
-    ``products`` is the catalogue to price against; by default the stored
-    products table. With ``seed`` the landed catalogue batches are applied
-    first (once, into ``{state_dir}/catalog``) and the runs are priced
-    against that snapshot. Returns the history rows the stream has appended
-    so far.
+    ``state_dir`` is the store that the other jobs read and write: the runs join
+    its price history and are priced against its catalogue. Before the first
+    start the landed catalogue batches are applied to that catalogue, unless
+    ``seed`` is false. Returns the history rows that the stream has appended.
     """
     configure(spark)
     paths = _paths(spark, state_dir, "ingest")
-    if products is not None:
-        catalogue = products
-    elif seed:
-        from shelfwatch.plans.catalog import seed_catalog
-        from shelfwatch.sources import catalog_store
-
-        root = paths.store("catalog")
-        if catalog_store.latest_path(spark, root) is None:
-            seed_catalog(spark, tables_dir, store=root)
-        catalogue = catalog_store.read_latest(spark, root)
-    else:
-        catalogue = tables.products(spark, tables_dir)
-    base_top = tables.prices(spark, tables_dir).agg(F.max("id")).first()[0] or 0
+    if seed and not files.exists(spark, paths.checkpoint):
+        seed_catalog(spark, tables_dir, seeded_at, store=paths.root)
+    catalogue = tables.products(spark, tables_dir, paths.root)
+    base = tables.prices(spark, tables_dir)
     landing = Landing(paths.store("responses"), schemas.RESPONSES, by_run)
-    history = ingest_log(paths)
-    id_marks = IdMarks(paths.store("ids"))
+    history = price_store.ingest_log(paths.root)
     missing = missing_log(paths.store("missing"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -200,17 +183,17 @@ def incremental_ingest(
         landing.write(batch, batch_id)
         touched = _touched_runs(batch).persist()
         landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
-        observed = lookup.collect_all_runs(catalogue, landed, retailer, currency)
-        top = max(base_top, id_marks.top_before(spark, batch_id))
-        with_ids = price_store.with_new_ids(observed, int(top)).withColumn(
+        observed = lookup.collect_all_runs(catalogue, landed, retailer, currency).persist()
+        top = price_store.reserve_ids(spark, paths.root, base, observed.count())
+        with_ids = price_store.with_new_ids(observed, top).withColumn(
             "scrape_date", F.date_format("scraped_at", "yyyy-MM-dd")
         )
         history.write(spark, batch_id, touched.withColumnRenamed("run_ts", "scraped_at"), with_ids)
-        id_marks.record(spark, batch_id, history.batch_rows(spark, batch_id))
         priced = observed.select(F.col("scraped_at").alias("run_ts"), "product_id")
         gaps = runs.missing_pairs(lookup.active(catalogue), priced, touched)
         missing.write(spark, batch_id, touched, gaps)
-        touched.unpersist()
+        for used in (observed, touched, batch):
+            used.unpersist()
 
     _run(_responses_stream(spark, tables_dir, source, max_files), handle, paths)
     return history.read(spark).select(

@@ -83,10 +83,6 @@ class RecomputeLog:
             f"{self.root}/keys/{BATCH}={batch_id}"
         )
 
-    def batch_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows one batch wrote."""
-        return spark.read.schema(self.schema).parquet(f"{self.root}/rows/{BATCH}={batch_id}")
-
     def read(self, spark: SparkSession) -> DataFrame:
         keys_path, rows_path = f"{self.root}/keys", f"{self.root}/rows"
         if not files.exists(spark, keys_path):
@@ -100,28 +96,3 @@ class RecomputeLog:
         schema = _with_batch(self.schema.fields)
         rows = spark.read.schema(schema).parquet(rows_path)
         return rows.join(newest, [*self.keys, BATCH], "left_semi").select(*self.schema.fieldNames())
-
-
-class IdMarks:
-    """The largest id each micro-batch used, one tiny row per batch.
-
-    A batch takes new ids above every earlier batch's mark, so it never
-    rescans the rows earlier batches wrote; a replayed batch rewrites its
-    own mark.
-    """
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def top_before(self, spark: SparkSession, batch_id: int) -> int:
-        if not files.exists(spark, self.root):
-            return 0
-        schema = StructType([StructField("top", LongType()), StructField(BATCH, LongType())])
-        marks = spark.read.schema(schema).parquet(self.root).where(F.col(BATCH) < batch_id)
-        top = marks.agg(F.max("top")).first()[0]
-        return 0 if top is None else int(top)
-
-    def record(self, spark: SparkSession, batch_id: int, rows: DataFrame) -> None:
-        rows.agg(F.coalesce(F.max("id"), F.lit(0).cast("long")).alias("top")).write.mode(
-            "overwrite"
-        ).parquet(f"{self.root}/{BATCH}={batch_id}")

@@ -31,7 +31,8 @@ def test_price_run_appends_checked_rows_with_new_ids(spark):
     assert {r.product_id for r in rows} == {r.product_id for r in collected}
     assert all(r.scraped_at == run_ts for r in rows)
     # Folders by UTC scrape date.
-    folders = [x for x in os.listdir(f"{store}/appended") if not x.startswith(("_", "."))]
+    (append,) = os.listdir(f"{store}/appended")
+    folders = [x for x in os.listdir(f"{store}/appended/{append}") if not x.startswith(("_", "."))]
     assert folders == ["scrape_date=" + run_ts.strftime("%Y-%m-%d")]
     # A manual re-run appends again, with ids above the first run's.
     again = nightly.price_run(spark, d, run_ts=run_ts, retailer="Shop", store=store).collect()
@@ -44,7 +45,12 @@ def test_price_run_appends_checked_rows_with_new_ids(spark):
 def test_dry_run_writes_nothing(spark):
     d = tables_dir("sf0.01")
     before = sorted(os.listdir(d))
-    summary = nightly.dry_run(spark, d).collect()
+    reported = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    summary = nightly.dry_run(spark, d, report_dir=reported).collect()
+    lines = spark.read.parquet(f"{reported}/lines").count()
+    assert lines == summary[0].active_products
+    missing = spark.read.parquet(f"{reported}/missing_products").count()
+    assert missing == summary[0].active_products - summary[0].priced_products
     assert len(summary) == 1 and summary[0].action == "dry_run"
     assert summary[0].priced_products == lookups.collect_prices(spark, d).count()
     assert sorted(os.listdir(d)) == before
