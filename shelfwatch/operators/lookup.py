@@ -64,27 +64,34 @@ def lookup_outcomes(products: DataFrame, responses: DataFrame, run_ts) -> DataFr
     )
 
 
-def ok_outcomes_all_runs(products: DataFrame, responses: DataFrame) -> DataFrame:
+def ok_outcomes_all_runs(
+    products: DataFrame, responses: DataFrame, pair: list[str] = resp.PAIR
+) -> DataFrame:
     """Priced (run_ts, product) pairs of every landed run.
 
     An inner join: a product without a part number or without a response in
     a run cannot be priced, so only matched rows are kept.
     """
     keyed = with_part_numbers(active(products)).where(F.col("part_number").isNotNull())
-    decided = resp.resolved(responses).where(
+    decided = resp.resolved(responses, pair).where(
         F.col("has_entry") & F.col("offer_price").isNotNull()
     )
     return keyed.join(decided, "part_number", "inner").select(
-        "run_ts", "product_id", "product", "part_number", *ENTRY_FIELDS
+        *pair, "product_id", "product", *ENTRY_FIELDS
     )
 
 
-def observations(ok_rows: DataFrame, retailer: str, currency: str, run_ts=None) -> DataFrame:
-    """The six stored fields of priced rows; price stays an unrounded double."""
+def observations(
+    ok_rows: DataFrame, retailer: str | None, currency: str, run_ts=None
+) -> DataFrame:
+    """The six stored fields of priced rows; price stays an unrounded double.
+
+    Without ``retailer``, the rows' own one is taken.
+    """
     ts = F.col("run_ts") if run_ts is None else F.lit(run_ts).cast("timestamp")
     return ok_rows.select(
         "product_id",
-        F.lit(retailer).alias("retailer"),
+        F.col("retailer") if retailer is None else F.lit(retailer).alias("retailer"),
         F.col("offer_price").alias("price"),
         F.lit(currency).alias("currency"),
         F.col("in_stock"),

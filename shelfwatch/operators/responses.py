@@ -27,7 +27,7 @@ def fingerprint(body: F.Column) -> F.Column:
     return F.when(body.isNotNull(), F.unhex(F.sha2(body, 256)))
 
 
-def extracted(responses: DataFrame, with_items: bool = False) -> DataFrame:
+def extracted(responses: DataFrame, with_items: bool = False, pair: list[str] = PAIR) -> DataFrame:
     """Read every landed row's entry fields, keyed by a fingerprint of its body.
 
     Parsing happens where the rows are read, so the shuffles that follow move
@@ -37,8 +37,7 @@ def extracted(responses: DataFrame, with_items: bool = False) -> DataFrame:
     entry = rx.first_entry(doc)
     has_entry = rx.is_entry(entry)
     df = responses.select(
-        "run_ts",
-        "part_number",
+        *pair,
         "status",
         fingerprint(F.col("body")).alias("fp"),
         has_entry.alias("has_entry"),
@@ -50,7 +49,7 @@ def extracted(responses: DataFrame, with_items: bool = False) -> DataFrame:
         rx.offer_price(F.col("items")).alias("offer_price"),
         rx.display_price(F.col("items")).alias("display_price"),
     )
-    cols = ["run_ts", "part_number", "status", "fp", "has_entry", "in_stock", "offer_price", "display_price"]
+    cols = [*pair, "status", "fp", "has_entry", "in_stock", "offer_price", "display_price"]
     if with_items:
         cols.append("items")
     return df.select(*cols)
@@ -59,25 +58,26 @@ def extracted(responses: DataFrame, with_items: bool = False) -> DataFrame:
 RESPONSE_KEY = ["run_ts", "part_number", "status", "fp"]
 
 
-def resolved(responses: DataFrame) -> DataFrame:
+def resolved(responses: DataFrame, pair: list[str] = PAIR) -> DataFrame:
     """One row per (run_ts, part_number) with the decision of its response.
 
     Columns: run_ts, part_number, responses (the number of distinct
     responses), has_entry, offer_price, display_price, was_price,
-    discount_pct and in_stock; a conflict has no entry and NULL fields.
+    discount_pct and in_stock; a conflict has no entry and NULL fields. With
+    more columns in ``pair``, such as the retailer, one row for each of them.
     Both aggregates keep only fixed-width buffers, so they run as hash
     aggregates with a map-side partial step: exact repeats collapse before
     the first shuffle, and the second shuffle carries one small row per
     distinct response.
     """
-    x = extracted(responses)
-    per_response = x.groupBy(*RESPONSE_KEY).agg(
+    x = extracted(responses, pair=pair)
+    per_response = x.groupBy(*pair, "status", "fp").agg(
         F.max("has_entry").alias("has_entry"),
         F.max("in_stock").alias("in_stock"),
         F.max("offer_price").alias("offer_price"),
         F.max("display_price").alias("display_price"),
     )
-    g = per_response.groupBy(*PAIR).agg(
+    g = per_response.groupBy(*pair).agg(
         F.count(F.lit(1)).alias("responses"),
         F.max("has_entry").alias("has_entry"),
         F.max("in_stock").alias("in_stock"),
@@ -90,7 +90,7 @@ def resolved(responses: DataFrame) -> DataFrame:
     display = F.when(has_entry, F.col("display_price"))
     was = rx.was_price(offer, display)
     return g.select(
-        *PAIR,
+        *pair,
         "responses",
         has_entry.alias("has_entry"),
         offer.alias("offer_price"),

@@ -14,6 +14,8 @@ from shelfwatch.operators import catalog
 from shelfwatch.sources import catalog_csv, catalog_store, tables
 from shelfwatch.session import new_work_dir
 
+REQUIRED_COLUMNS = ["brand", "product", "category", "url"]
+
 
 def catalog_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed catalogue record as text, by header name."""
@@ -58,6 +60,15 @@ def _batch_feed(spark: SparkSession, tables_dir: str, batch) -> DataFrame:
     return catalog_normalize(spark, tables_dir).where(F.col("batch") == F.lit(batch))
 
 
+def _check_columns(records: DataFrame) -> None:
+    """Fail if a feed with products lacks a required column; the scan gives it as NULL."""
+    lacking = [F.count_if(F.col(name).isNull()).alias(name) for name in REQUIRED_COLUMNS]
+    found = catalog.drop_blank_ids(records).agg(*lacking).first().asDict()
+    missing = [name for name, count in found.items() if count]
+    if missing:
+        raise ValueError(f"catalogue feeds lack required columns: {', '.join(missing)}; nothing written")
+
+
 def apply_defaults(spark: SparkSession, tables_dir: str, batch=None, seeded_at=None) -> DataFrame:
     """Rows a batch would insert, completed with the table defaults."""
     batch, seeded_at = _batch_defaults(spark, tables_dir, batch, seeded_at)
@@ -92,6 +103,7 @@ def catalog_upsert(
     snapshot as read back from storage.
     """
     batch, seeded_at = _batch_defaults(spark, tables_dir, batch, seeded_at)
+    _check_columns(catalog_csv_scan(spark, tables_dir).where(F.col("batch") == F.lit(batch)))
     feed = _batch_feed(spark, tables_dir, batch)
     repeated = catalog.rejections(feed).agg(F.count(F.lit(1)), F.min("product_id")).first()
     if repeated[0]:
@@ -116,6 +128,7 @@ def seed_catalog(
     files = tables.catalog_files(spark, tables_dir)
     if seeded_at is None:
         seeded_at = files.agg(F.max("landed_at")).first()[0]
+    _check_columns(catalog_csv_scan(spark, tables_dir))
     store = store or new_work_dir(spark, "catalog")
     products = tables.products(spark, tables_dir, store)
     feed = catalog_normalize(spark, tables_dir)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.operators import lookup, reports
-from shelfwatch.plans import defaults
+from shelfwatch.operators import responses as resp
+from shelfwatch.plans import catalog, defaults
 from shelfwatch.session import new_work_dir
 from shelfwatch.sources import price_store, tables
 
@@ -123,9 +124,9 @@ def write_reports(result: RunResult, folder: str) -> None:
     result.summary.write.mode("overwrite").parquet(f"{folder}/summary")
 
 
-def print_summary(result: RunResult) -> None:
+def print_summary(summary: DataFrame) -> None:
     """Print the one-row run summary on the Spark driver."""
-    shown = result.summary.withColumn("at", F.date_format("run_ts", "yyyy-MM-dd HH:mm:ss"))
+    shown = summary.withColumn("at", F.date_format("run_ts", "yyyy-MM-dd HH:mm:ss"))
     for row in shown.collect():
         print(
             f"run {row.at} UTC: {row.priced_products} of "
@@ -133,6 +134,11 @@ def print_summary(result: RunResult) -> None:
         )
 
 
+def _report_folder(store: str, run_ts) -> str:
+    stamp = f"{run_ts:%Y%m%dT%H%M%S}" if hasattr(run_ts, "strftime") else str(run_ts)
+    return f"{store}/reports/run={stamp}"
+
+
 def price_run(
     spark: SparkSession,
     tables_dir: str,
@@ -156,9 +162,8 @@ def price_run(
     )
     if result is None:
         return spark.createDataFrame([], schemas.PRICES)
-    stamp = f"{run_ts:%Y%m%dT%H%M%S}" if hasattr(run_ts, "strftime") else str(run_ts)
-    write_reports(result, f"{store}/reports/run={stamp}")
-    print_summary(result)
+    write_reports(result, _report_folder(store, run_ts))
+    print_summary(result.summary)
     return result.rows
 
 
@@ -206,5 +211,40 @@ def dry_run(
     if result is None:
         return reports.summary_row(spark, lookup.active(products), lookup.active(products), run_ts, True)
     write_reports(result, report_dir or new_work_dir(spark, "dry-run"))
-    print_summary(result)
+    print_summary(result.summary)
     return result.summary
+
+
+def seed_and_price(
+    spark: SparkSession,
+    tables_dir: str,
+    run_ts=None,
+    seeded_at=None,
+    currency: str = defaults.DEFAULT_CURRENCY,
+    store: str | None = None,
+) -> DataFrame:
+    """Seed the catalogue from all landed feeds, then price one run at every retailer.
+
+    Each retailer's responses are decided on their own, so a product gets one
+    row for each retailer that prices it. Returns the appended rows. What the
+    feeds did is stored beside the catalogue's new snapshot; active products
+    without a price at any retailer are stored under ``{store}/reports``.
+    """
+    landed = tables.retailer_responses(spark, tables_dir)
+    run_ts = landed.agg(F.max("run_ts")).first()[0] if run_ts is None else run_ts
+    store = store or new_work_dir(spark, "prices")
+    products = catalog.seed_catalog(spark, tables_dir, seeded_at, store)
+    live = lookup.active(products)
+    if live.isEmpty():
+        return spark.createDataFrame([], schemas.PRICES)
+    ok = lookup.ok_outcomes_all_runs(products, resp.for_run(landed, run_ts), [*resp.PAIR, "retailer"])
+    rows = lookup.money_rows(lookup.observations(ok, None, currency))
+    appended = append_checked(spark, products, tables.prices(spark, tables_dir), rows, store)
+    priced = appended.select("product_id").distinct()
+    missing = reports.missing_products(products, reports.missing_ids(live, priced))
+    summary = reports.summary_row(spark, live, priced, run_ts, False)
+    folder = _report_folder(store, run_ts)
+    missing.write.mode("overwrite").parquet(f"{folder}/missing_products")
+    summary.write.mode("overwrite").parquet(f"{folder}/summary")
+    print_summary(summary)
+    return appended

@@ -72,10 +72,14 @@ PRODUCT_REMOVALS = StructType(
     ]
 )
 
+# Landed responses of several retailers.
+RETAILER_RESPONSES = StructType([*RESPONSES.fields, StructField("retailer", StringType())])
+
 TABLES = {
     "products": PRODUCTS,
     "prices": PRICES,
     "responses": RESPONSES,
+    "retailer_responses": RETAILER_RESPONSES,
     "catalog_files": CATALOG_FILES,
     "url_updates": URL_UPDATES,
     "product_removals": PRODUCT_REMOVALS,

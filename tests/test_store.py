@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.operators import lookup
 from shelfwatch.plans import catalog, nightly, views
 from shelfwatch.sources import price_store, tables
 from tests.conftest import tables_dir
@@ -54,3 +55,30 @@ def test_a_lost_run_shows_no_rows_and_its_ids_are_not_used_again(spark, monkeypa
     history = views.product_prices(spark, d, store=store)
     added = history.where(F.col("retailer") == "Shop")
     assert added.select("price_id").distinct().count() == 2 * len(first)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_seed_and_price_equals_pricing_each_retailer_by_itself(spark, folder):
+    d = tables_dir(folder)
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = nightly.seed_and_price(spark, d, store=store).drop("id").collect()
+    products = tables.products(spark, d, store)
+    landed = tables.retailer_responses(spark, d)
+    run_ts = landed.agg(F.max("run_ts")).first()[0]
+    expected = []
+    for (name,) in landed.select("retailer").distinct().collect():
+        own = landed.where(F.col("retailer") == name)
+        expected += lookup.collect_prices(products, own, run_ts, name).select(*got[0].__fields__).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
+
+
+def test_a_feed_without_a_required_column_changes_nothing(spark, monkeypatch):
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    d = tables_dir("sf0.001")
+    # Made-up feed for the test, without a brand column.
+    feed = "product_id,product,category,url\np1,Cream,Skin,https://shop.example/1\n"
+    row = tables.catalog_files(spark, d).limit(1).withColumn("content", F.lit(feed))
+    monkeypatch.setattr(tables, "catalog_files", lambda spark, tables_dir: row)
+    with pytest.raises(ValueError, match="brand"):
+        nightly.seed_and_price(spark, d, store=store)
+    assert os.listdir(store) == []
