@@ -20,12 +20,20 @@ def dedup(prices: DataFrame) -> DataFrame:
     return prices.distinct()
 
 
-def recent_known(products: DataFrame, prices: DataFrame, as_of, cols: list[str]) -> DataFrame:
-    """Recent price rows of known products, one per id, with ``cols``."""
+def recent_rows(prices: DataFrame, as_of, cols: list[str]) -> DataFrame:
+    """Recent price rows, one per id, with ``cols``."""
     dated = ["scrape_date"] if "scrape_date" in prices.columns else []
     recent = views.recent_prices(prices.select("id", *cols, *dated), as_of)
-    known = recent.join(products.select("product_id"), "product_id", "left_semi")
-    return dedup(known.select("id", *cols))
+    return dedup(recent.select("id", *cols))
+
+
+def of_known(grouped: DataFrame, products: DataFrame) -> DataFrame:
+    """Groups of products in the catalogue.
+
+    Applied after grouping, so that a join sees a few rows of a product that
+    holds much of the history, not all of its prices.
+    """
+    return grouped.join(products.select("product_id"), "product_id", "left_semi")
 
 
 def latest_in_group_key() -> F.Column:
@@ -41,8 +49,8 @@ def latest_in_group_key() -> F.Column:
 
 def daily_price_summary(products: DataFrame, prices: DataFrame, as_of) -> DataFrame:
     """Per product, retailer and UTC day: observations, low, high and closing price."""
-    rows = recent_known(products, prices, as_of, ["product_id", "retailer", "price", "scraped_at"])
-    return (
+    rows = recent_rows(prices, as_of, ["product_id", "retailer", "price", "scraped_at"])
+    grouped = (
         rows.withColumn("date", F.to_date("scraped_at"))
         .groupBy("product_id", "retailer", "date")
         .agg(
@@ -52,22 +60,24 @@ def daily_price_summary(products: DataFrame, prices: DataFrame, as_of) -> DataFr
             F.max_by("price", latest_in_group_key()).alias("last_price"),
         )
     )
+    return of_known(grouped, products)
 
 
 def product_price_range(products: DataFrame, prices: DataFrame, as_of) -> DataFrame:
     """Per product over the window: observations, lowest, highest and mean price."""
-    rows = recent_known(products, prices, as_of, ["product_id", "price", "scraped_at"])
-    return rows.groupBy("product_id").agg(
+    rows = recent_rows(prices, as_of, ["product_id", "price", "scraped_at"])
+    grouped = rows.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("observations"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.avg(F.col("price").cast("double")).alias("avg_price"),
     )
+    return of_known(grouped, products)
 
 
 def stock_availability(products: DataFrame, prices: DataFrame, as_of) -> DataFrame:
     """Per product: observations with a stock flag and the share in stock."""
-    rows = recent_known(products, prices, as_of, ["product_id", "in_stock", "scraped_at"])
+    rows = recent_rows(prices, as_of, ["product_id", "in_stock", "scraped_at"])
     counted = rows.groupBy("product_id").agg(
         F.count("in_stock").alias("observations"),
         F.count_if(F.col("in_stock")).alias("in_stock_rows"),
@@ -75,7 +85,8 @@ def stock_availability(products: DataFrame, prices: DataFrame, as_of) -> DataFra
     share = F.when(
         F.col("observations") > 0, F.col("in_stock_rows") / F.col("observations")
     ).cast("double")
-    return counted.select("product_id", "observations", share.alias("in_stock_share"))
+    shares = counted.select("product_id", "observations", share.alias("in_stock_share"))
+    return of_known(shares, products)
 
 
 def category_price_summary(latest: DataFrame) -> DataFrame:

@@ -1,31 +1,26 @@
 """Models learned from each product's stored history.
 
 ``stock_out_forecast`` scores how likely each active product is to be out of
-stock at the next run: an exponentially time-weighted share of its recent
-out-of-stock observations, smoothed towards the share over all products.
-``price_anomalies`` flags stored prices that look like scraping errors: a
-price far from the product's typical (median) price in units of its median
-absolute deviation, by a large ratio, or not positive.
-
-Both are grouped aggregates whose state per product is a few numbers or a
-quantile sketch, so they combine map-side and a product holding a large
-share of the history costs no more than any other.
+stock on the next day it is priced, from how often that followed its last
+known state before. ``price_anomalies`` flags stored prices that look like
+scraping errors: a price far from the product's typical (median) price in units
+of its median absolute deviation and by a large ratio, or not positive.
+
+Both first reduce the history to one row per product and day, or per product
+and price, with a map-side partial step. What follows is small even for a
+product that holds a large share of the history.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Days after which an observation counts half as much.
-STOCK_HALF_LIFE_DAYS = 14.0
-# Weight of the all-products out-of-stock share in each product's estimate,
-# in units of observation weight.
-STOCK_PRIOR_WEIGHT = 2.0
-# Probability at or above which a product is predicted out of stock.
-STOCK_THRESHOLD = 0.5
+from shelfwatch.operators.history import latest_in_group_key
+from shelfwatch.session import materialise
+
+# Weight of the all-products rate in each product's estimate, in days.
+STOCK_PRIOR_DAYS = 50.0
 
 # A price is anomalous when it is this many scaled MADs from the median ...
 ANOMALY_MAD_LIMIT = 6.0
@@ -33,49 +28,87 @@ ANOMALY_MAD_LIMIT = 6.0
 ANOMALY_RATIO = 3.0
 # MAD scale factor that makes it estimate a normal standard deviation.
 MAD_SCALE = 1.4826
-QUANTILE_ACCURACY = 10_000
-
-_SECONDS_PER_DAY = 86_400.0
 
 
-def _newest_key() -> F.Column:
-    micros = F.unix_micros("scraped_at").cast("decimal(38,0)")
-    return micros * F.lit(Decimal(10**19)).cast("decimal(38,0)") + F.col("id").cast("decimal(38,0)")
+def daily_stock(prices: DataFrame, as_of) -> DataFrame:
+    """Whether each product was out of stock on each day up to ``as_of``, by its last flag that day."""
+    known = prices.where(
+        (F.col("scraped_at") <= F.lit(as_of).cast("timestamp")) & F.col("in_stock").isNotNull()
+    )
+    return known.groupBy("product_id", F.to_date("scraped_at").alias("date")).agg(
+        (~F.max_by("in_stock", latest_in_group_key())).alias("out")
+    )
 
 
 def stock_out_forecast(products: DataFrame, prices: DataFrame, as_of) -> DataFrame:
-    """Per active product with stock observations up to ``as_of``.
-
-    Columns: product_id, observations, last_in_stock, out_of_stock_probability,
-    predicted_out_of_stock.
+    """Per active product with a stock flag up to ``as_of``.
+
+    Columns: product_id, days (with a flag), last_in_stock,
+    out_of_stock_probability, predicted_out_of_stock. The probability is the
+    share of days out of stock among those that followed a day in the last known
+    state, drawn towards that share over all products. Products are predicted
+    out of stock above a threshold found on each product's last day, which is
+    forecast from the days before: there, as many products are flagged as really
+    were out of stock. A product no likelier than the average is never flagged.
     """
-    at = F.lit(as_of).cast("timestamp")
-    seen = (
-        prices.select("id", "product_id", "in_stock", "scraped_at")
-        .where(F.col("scraped_at").isNotNull() & (F.col("scraped_at") <= at) & F.col("in_stock").isNotNull())
-        .distinct()
-    )
     live = products.where(F.col("active")).select("product_id")
-    seen = seen.join(live, "product_id", "left_semi")
-    age_days = (F.unix_seconds(at) - F.unix_seconds("scraped_at")) / _SECONDS_PER_DAY
-    weight = F.pow(F.lit(0.5), age_days / F.lit(STOCK_HALF_LIFE_DAYS))
-    oos = (~F.col("in_stock")).cast("double")
-    per_product = seen.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("observations"),
-        F.sum(weight * oos).alias("w_oos"),
-        F.sum(weight).alias("w"),
-        F.max_by("in_stock", _newest_key()).alias("last_in_stock"),
+    days = daily_stock(prices, as_of).join(live, "product_id", "left_semi")
+    in_order = Window.partitionBy("product_id").orderBy("date")
+    steps = days.select(
+        "product_id", "date", "out",
+        F.lag("out").over(in_order).alias("before"),
+        F.lead("date").over(in_order).isNull().alias("last"),
+    )
+
+    def followed(state: bool) -> list[Column]:
+        after = F.col("before") == F.lit(state)
+        name = "out" if state else "in"
+        return [
+            F.count_if(after).alias(f"after_{name}"),
+            F.count_if(after & F.col("out")).alias(f"out_after_{name}"),
+        ]
+
+    per_product = materialise(
+        steps.groupBy("product_id").agg(
+            F.count(F.lit(1)).alias("days"),
+            F.max(F.when(F.col("last"), F.col("out"))).alias("state"),
+            F.max(F.when(F.col("last"), F.col("before"))).alias("state_before"),
+            *followed(True),
+            *followed(False),
+        ),
+        "stock-days",
     )
-    overall = seen.select(F.avg(oos)).scalar()
-    prob = (F.col("w_oos") + F.lit(STOCK_PRIOR_WEIGHT) * overall) / (
-        F.col("w") + F.lit(STOCK_PRIOR_WEIGHT)
+
+    def overall(out: str, all_days: str) -> Column:
+        return per_product.select(F.coalesce(F.try_divide(F.sum(out), F.sum(all_days)), F.lit(0.0))).scalar()
+
+    rate_after_out, rate_after_in = overall("out_after_out", "after_out"), overall("out_after_in", "after_in")
+
+    def probability(state: Column, without_last: bool) -> Column:
+        def share(name: str, rate: Column) -> Column:
+            out, n = F.col(f"out_after_{name}"), F.col(f"after_{name}")
+            if without_last:
+                out, n = out - F.col("state").cast("int"), n - 1
+            return (out + F.lit(STOCK_PRIOR_DAYS) * rate) / (n + F.lit(STOCK_PRIOR_DAYS))
+
+        return F.when(state, share("out", rate_after_out)).otherwise(share("in", rate_after_in))
+
+    scored = per_product.withColumn("p", probability(F.col("state"), False))
+    tried = per_product.where(F.col("state_before").isNotNull()).select(
+        probability(F.col("state_before"), True).alias("p"), F.col("state").cast("int").alias("out")
     )
-    return per_product.select(
+    percentiles = F.percentile_approx("p", [i / 100 for i in range(101)], 10_000)
+    place = F.lit(101) - F.ceil(F.avg("out") * 100).cast("int")
+    threshold = tried.select(F.element_at(percentiles, place)).scalar()
+    average = tried.select(F.avg("out")).scalar()
+    return scored.select(
         "product_id",
-        "observations",
-        "last_in_stock",
-        prob.alias("out_of_stock_probability"),
-        (prob >= STOCK_THRESHOLD).alias("predicted_out_of_stock"),
+        "days",
+        (~F.col("state")).alias("last_in_stock"),
+        F.col("p").alias("out_of_stock_probability"),
+        F.coalesce((F.col("p") >= threshold) & (F.col("p") > average), F.lit(False)).alias(
+            "predicted_out_of_stock"
+        ),
     )
 
 
@@ -83,21 +116,20 @@ def price_anomalies(prices: DataFrame) -> DataFrame:
     """Stored price rows that look like scraping errors, with the reason.
 
     Columns: id, product_id, retailer, scraped_at, price, typical_price,
-    mad_score, reason ('not_positive' or 'extreme_jump').
+    mad_score, reason ('not_positive' or 'extreme_jump'). Medians come from how
+    often each product had each price; only anomalous prices are joined back to
+    the history.
     """
-    rows = prices.select("id", "product_id", "retailer", "price", "scraped_at").distinct()
-    amount = F.col("price").cast("double")
-    medians = rows.groupBy("product_id").agg(
-        F.percentile_approx(amount, 0.5, QUANTILE_ACCURACY).alias("typical")
-    )
-    with_median = rows.join(medians, "product_id")
-    deviation = F.abs(amount - F.col("typical"))
-    mads = with_median.groupBy("product_id").agg(
-        F.percentile_approx(deviation, 0.5, QUANTILE_ACCURACY).alias("mad")
+    stored = prices.select("id", "product_id", "price").distinct()
+    counts = materialise(
+        stored.groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("n")), "price-counts"
     )
-    scored = with_median.join(mads, "product_id")
+    amount = F.col("price").cast("double")
+    typical = counts.groupBy("product_id").agg(F.percentile(amount, 0.5, F.col("n")).alias("typical"))
+    deviations = counts.join(typical, "product_id").withColumn("deviation", F.abs(amount - F.col("typical")))
+    mads = deviations.groupBy("product_id").agg(F.percentile("deviation", 0.5, F.col("n")).alias("mad"))
     spread = F.greatest(F.col("mad") * MAD_SCALE, F.abs(F.col("typical")) * F.lit(0.01), F.lit(0.01))
-    score = F.abs(amount - F.col("typical")) / spread
+    score = F.col("deviation") / spread
     ratio = F.when(
         (amount > 0) & (F.col("typical") > 0),
         F.greatest(amount / F.col("typical"), F.col("typical") / amount),
@@ -105,10 +137,11 @@ def price_anomalies(prices: DataFrame) -> DataFrame:
     reason = F.when(amount <= 0, F.lit("not_positive")).when(
         (score > ANOMALY_MAD_LIMIT) & (ratio >= ANOMALY_RATIO), F.lit("extreme_jump")
     )
-    flagged = scored.select(
-        "id", "product_id", "retailer", "scraped_at", "price",
-        F.col("typical").alias("typical_price"),
-        score.alias("mad_score"),
-        reason.alias("reason"),
-    )
-    return flagged.where(F.col("reason").isNotNull())
+    flagged = deviations.join(mads, "product_id").select(
+        "product_id", "price", F.col("typical").alias("typical_price"),
+        score.alias("mad_score"), reason.alias("reason"),
+    ).where(F.col("reason").isNotNull())
+    rows = prices.select("id", "product_id", "retailer", "scraped_at", "price")
+    return rows.join(flagged, ["product_id", "price"]).select(
+        "id", "product_id", "retailer", "scraped_at", "price", "typical_price", "mad_score", "reason"
+    ).distinct()

@@ -2,31 +2,43 @@
 
 Each landed file is one row whose ``content`` holds the whole UTF-8 text.
 The text is cut into RFC 4180 records and fields with JVM regular
-expressions: a record is a run of quoted sections (which may hold commas,
-line breaks and doubled quotes) and other characters up to an LF or CR LF;
-a field is a quoted section or a run of non-commas. Nothing is typed or
-trimmed here. A file's records are produced by the task that holds the
+expressions: a field that starts with a quote may hold commas, line breaks and
+doubled quotes up to its closing quote; a quote inside any other field is text.
+Nothing is typed or trimmed here. A file's records are produced by the task that holds the
 file; every later step is distributed over records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.schemas import FEED_FIELDS
 
 BOM = "﻿"
-# One record: quoted sections, other characters except line breaks, or a CR
-# not followed by LF; possessive loops keep the regex engine's stack shallow.
-RECORD = r'((?:"[^"]*+"|[^"\r\n]++|\r(?!\n))*+)(?:\r?\n|$)'
-# One field, starting at the record's start or just after a comma: a quoted
-# section (doubled quotes inside) or a run of non-commas.
-FIELD = r'(?:^|(?<=,))("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# The text of one field: a quoted section, if it starts with a quote, then
+# characters other than commas and line breaks. A quote further on is text, as is
+# a CR not followed by LF. Possessive loops keep the regex engine's stack shallow.
+TEXT = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+RECORD = rf"({TEXT}(?:,{TEXT})*+)(?:\r?\n|$)"
+FIELD = rf"(?:^|(?<=,))({TEXT})"
+# The inside of a field's quoted section, and what follows it.
+QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
+
+
+def _fields(record: Column) -> Column:
+    """A record's fields without their quotes."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.regexp_replace(F.regexp_extract(field, QUOTED, 1), '""', '"')
+        plain = ~field.startswith('"')
+        return F.when(plain, field).otherwise(F.concat(inside, F.regexp_extract(field, QUOTED, 2)))
+
+    return F.transform(F.regexp_extract_all(record, F.lit(FIELD), 1), unquoted)
 
 
 def records(files: DataFrame) -> DataFrame:
-    """file, batch, record, fields (array of raw field text), header (array).
+    """file, batch, record, fields (array of field text), header (array).
 
     Blank lines are skipped; the first non-blank record is the header and
     data records are numbered from 1.
@@ -37,26 +49,15 @@ def records(files: DataFrame) -> DataFrame:
     exploded = split.select(
         "file",
         "batch",
-        F.col("recs")[0].alias("header_text"),
+        _fields(F.col("recs")[0]).alias("header"),
         F.posexplode(F.slice(F.col("recs"), 2, F.size("recs"))).alias("pos", "text"),
     )
-
-    def fields(col):
-        raw = F.regexp_extract_all(col, F.lit(FIELD), 1)
-        return F.transform(
-            raw,
-            lambda f: F.when(
-                f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-                F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
-            ).otherwise(f),
-        )
-
     return exploded.select(
         "file",
         "batch",
         (F.col("pos") + 1).cast("int").alias("record"),
-        fields(F.col("text")).alias("fields"),
-        fields(F.col("header_text")).alias("header"),
+        _fields(F.col("text")).alias("fields"),
+        "header",
     )
 
 

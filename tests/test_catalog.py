@@ -54,6 +54,11 @@ TRICKY = [
     ("2026-01-02", "product_id,brand,product,category,type,url\n"
      "　007 ,\tBr ,Name\u001c,Cat,own, \n"
      "7,Br,Name,Cat,own,https://x/33333333"),
+    # Quotes inside unquoted fields, and text after a closing quote.
+    ("2026-01-03", "product_id,brand,product,category,type,url\n"
+     "9,A,5\" cream,Skin,own,https://x/12345678\n"
+     "10,A,\"5\"\" balm\" x\"y,Skin,own,\n"
+     "11,\"\",a \"b, c\",Skin,own,u\n"),
 ]
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
-from shelfwatch.operators import models
+from shelfwatch.operators import history, models
 from shelfwatch.plans import models as model_jobs
 from shelfwatch.sources import tables
 from tests import brute
@@ -131,29 +131,42 @@ def test_price_anomalies_flag_planted_errors(spark):
     assert got == {100: "extreme_jump", 101: "not_positive", 102: "extreme_jump"}
 
 
-def test_stock_forecast_beats_majority_on_held_out_runs(spark):
+def test_stock_forecast_finds_products_that_run_out(spark):
+    # Made-up history for the test: p0 is out of stock two days of three, the others once.
+    t0 = dt.datetime(2026, 3, 1, 3, 0)
+    rows = []
+    for p in range(20):
+        for day in range(80):
+            out = day % 3 != 0 if p == 0 else day == 10 + p
+            rows.append((p * 100 + day, f"p{p}", "Shop", None, "GBP", not out, t0 + dt.timedelta(days=day)))
+    products = spark.createDataFrame([(f"p{p}", True) for p in range(20)], "product_id string, active boolean")
+    got = models.stock_out_forecast(products, _history(spark, rows), t0 + dt.timedelta(days=90)).collect()
+    assert len(got) == 20 and all(r.days == 80 for r in got)
+    assert {r.product_id for r in got if r.predicted_out_of_stock} == {"p0"}
+
+
+def test_stock_forecast_probabilities_match_held_out_rates(spark):
     d = tables_dir("sf0.01")
-    prices = tables.prices(spark, d)
-    products = tables.products(spark, d)
+    prices, products = tables.prices(spark, d), tables.products(spark, d)
     cutoff = dt.datetime(2026, 11, 1)
-    forecast = {
-        r.product_id: r.predicted_out_of_stock
-        for r in models.stock_out_forecast(products, prices, cutoff).collect()
-    }
-    # Held out: each product's first observation after the cutoff.
-    nxt = {}
-    for r in prices.where((F.col("scraped_at") > cutoff) & F.col("in_stock").isNotNull()).collect():
-        if r.product_id in forecast:
-            key = (r.scraped_at, r.id)
-            if r.product_id not in nxt or key < nxt[r.product_id][0]:
-                nxt[r.product_id] = (key, not r.in_stock)
-    truth = {p: v for p, (_, v) in nxt.items()}
-    assert truth
-    correct = sum(forecast[p] == oos for p, oos in truth.items())
-    majority = max(sum(truth.values()), len(truth) - sum(truth.values()))
-    assert correct >= majority - 0.02 * len(truth)
-    probs = [
-        r.out_of_stock_probability
-        for r in models.stock_out_forecast(products, prices, cutoff).collect()
-    ]
-    assert all(0.0 <= p <= 1.0 for p in probs)
+    forecast = {r.product_id: r for r in models.stock_out_forecast(products, prices, cutoff).collect()}
+    later = prices.where((F.col("scraped_at") > cutoff) & F.col("in_stock").isNotNull()).distinct().collect()
+    out = [(forecast[r.product_id].out_of_stock_probability, not r.in_stock) for r in later if r.product_id in forecast]
+    expected, observed = sum(p for p, _ in out) / len(out), sum(o for _, o in out) / len(out)
+    assert abs(expected - observed) < 0.02
+    flagged = sum(r.predicted_out_of_stock for r in forecast.values())
+    assert 0 < flagged < len(forecast) / 4
+
+
+def test_grouped_history_is_joined_after_aggregation(spark):
+    """Without broadcasts, no join reads single price rows."""
+    d = tables_dir("sf0.001")
+    at = dt.datetime(2026, 12, 31)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (history.daily_price_summary, history.product_price_range, history.stock_availability):
+            plan = job(tables.products(spark, d), tables.prices(spark, d), at)._jdf.queryExecution().optimizedPlan().toString()
+            assert plan.index("Join LeftSemi") < plan.index("Aggregate"), plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
