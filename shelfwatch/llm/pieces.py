@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,7 +35,7 @@ from shelfwatch.llm import tables
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED = 1, 4
@@ -103,10 +104,10 @@ class Pieces:
         decoded = self.tokenizer.decode_batch(found, skip_special_tokens=False)
         # The original adds the prefix by itself.
         theirs = self.original.encode([p[len(self.prefix) :] for p in plain], num_threads=1)
+        comparable = self.normalizer is None
         for word, ids, back, text, other in zip(words, found, decoded, plain, theirs):
-            self.known[word] = np.array(ids, np.int32).tobytes()
-            alike = ids == other or not word.startswith(self.prefix) or word == self.prefix or self.normalizer is not None
-            if back != text or not alike:
+            self.known[word] = array("i", ids).tobytes()
+            if back != text or (ids != other and comparable and word != self.prefix and word.startswith(self.prefix)):
                 self.failed.add(word)
 
     def forget(self) -> None:
