@@ -109,3 +109,9 @@ def in_stock(entry: Column) -> Column:
     """In stock only when ``buyable`` is absent or is the JSON string "true"."""
     buyable = F.try_variant_get(entry, "$.buyable", "variant")
     return buyable.isNull() | F.coalesce(F.to_json(buyable) == '"true"', F.lit(False))
+
+
+def name(entry: Column) -> Column:
+    """The entry's name when it is a JSON string, else NULL."""
+    value = F.try_variant_get(entry, "$.name", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

@@ -18,3 +18,8 @@ def strip(col: Column | str) -> Column:
 def blank_to_null(col: Column) -> Column:
     """NULL for an empty string, the value otherwise."""
     return F.when(col == "", F.lit(None).cast("string")).otherwise(col)
+
+
+def same_name_key(name: Column | str) -> Column:
+    """Equal for names that differ only in case and in the amount of white space."""
+    return F.upper(F.regexp_replace(strip(name), r"(?U)[\s\x1c-\x1f]+", " "))

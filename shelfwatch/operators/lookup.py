@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.money import to_money
+from shelfwatch.functions.text import same_name_key
 from shelfwatch.functions.urls import part_number
 from shelfwatch.operators import responses as resp
 
@@ -138,3 +139,18 @@ def response_lookup(products: DataFrame, responses: DataFrame, run_ts) -> DataFr
     return keyed.join(landed, "part_number", "left").select(
         "product_id", "part_number", "status", "body"
     )
+
+
+def mismatched_items(products: DataFrame, responses: DataFrame) -> DataFrame:
+    """Active products whose part number fetched an item of another name.
+
+    One row per product and other name, with the number of runs and the last one.
+    Runs are counted per part number before the products are joined.
+    """
+    names = resp.entry_names(responses).groupBy("part_number", F.col("name").alias("entry_name")).agg(
+        F.count(F.lit(1)).alias("runs"), F.max("run_ts").alias("last_run")
+    )
+    keyed = with_part_numbers(active(products)).where(F.col("part_number").isNotNull())
+    return keyed.join(names, "part_number").where(
+        same_name_key("product") != same_name_key("entry_name")
+    ).select("product_id", "product", "part_number", "entry_name", "runs", "last_run")

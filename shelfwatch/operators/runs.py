@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.operators import lookup
+
 
 def runs(responses: DataFrame) -> DataFrame:
     """Distinct run_ts of the landed responses."""
@@ -79,3 +81,41 @@ def promotion_spells(promoted: DataFrame, run_list: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("runs"),
         F.max("discount_pct").alias("deepest_discount_pct"),
     ).drop("island")
+
+
+def run_changes(products: DataFrame, decided: DataFrame, run_list: DataFrame) -> DataFrame:
+    """What changed for each active product from one run to the next.
+
+    ``decided`` has one row per run and part number. Each row counts as the new
+    state of its run and as the old state of the following one, so runs are
+    compared by one grouping, and only changed part numbers meet the products.
+    """
+    fields = {"outcome": "outcome", "price": "offer_price", "was_price": "was_price", "in_stock": "in_stock"}
+    outcome = lookup.outcome_column()
+    states = decided.select(
+        "run_ts", "part_number", outcome.alias("outcome"),
+        *[F.when(outcome == lookup.OK, F.col(c)).alias(c) for c in list(fields.values())[1:]],
+    )
+    in_order = Window.orderBy("run_ts")
+    following = run_list.select(
+        "run_ts", F.lead("run_ts").over(in_order).alias("next_run"),
+        (F.row_number().over(in_order) == 1).alias("first"),
+    )
+    sides = F.array(
+        F.struct(F.when(~F.col("first"), F.col("run_ts")).alias("at"), F.lit(True).alias("new")),
+        F.struct(F.col("next_run").alias("at"), F.lit(False).alias("new")),
+    )
+    both = states.join(following, "run_ts").select(
+        "part_number", *fields.values(), F.inline(sides)
+    ).where(F.col("at").isNotNull())
+    pairs = both.groupBy(F.col("at").alias("run_ts"), "part_number").agg(*[
+        F.max(F.when(F.col("new") == side, F.col(c))).alias(f"{prefix}_{name}")
+        for name, c in fields.items() for prefix, side in (("old", False), ("new", True))
+    ]).fillna(lookup.NO_DATA, ["old_outcome", "new_outcome"])
+    same = F.lit(True)
+    for name in fields:
+        same = same & F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}"))
+    keyed = lookup.part_numbers(lookup.active(products)).where(F.col("part_number").isNotNull())
+    return pairs.where(~same).join(keyed, "part_number").select(
+        "run_ts", "product_id", *[f"{side}_{name}" for name in fields for side in ("old", "new")]
+    )

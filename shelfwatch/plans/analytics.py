@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import changes, history, views
+from shelfwatch.operators import changes, comparisons, history, views
 from shelfwatch.plans import defaults
 from shelfwatch import schemas
 from shelfwatch.session import new_work_dir
@@ -62,6 +62,16 @@ def retailer_price_spread(spark: SparkSession, tables_dir: str, store: str | Non
     return history.retailer_price_spread(views.latest_prices_by_retailer(*_pp(spark, tables_dir, store)))
 
 
+def unit_prices(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Current price per 100 ml or 100 g of each active product, ranked in its category."""
+    return comparisons.unit_prices(views.latest_prices(*_pp(spark, tables_dir, store)))
+
+
+def price_index(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Monthly price index of own and competitor products per category."""
+    return comparisons.price_index(*_pp(spark, tables_dir, store))
+
+
 def stale_prices(
     spark: SparkSession, tables_dir: str, as_of=None, days: int = defaults.DEFAULT_STALE_DAYS,
     store: str | None = None,
@@ -150,3 +160,50 @@ SELECT product_id, count(*) AS retailers,
 FROM (SELECT *, max(price) OVER (PARTITION BY product_id) AS dearest FROM latest)
 GROUP BY product_id
 """
+
+UNIT_PRICES_SQL = r"""
+WITH latest AS (
+  SELECT p.product_id, p.category, x.currency, x.price,
+         regexp_extract_all(p.product, '(?i)(?:[0-9]+ *x *)?[0-9]+(?:\.[0-9]+)? *(?:ml|l|g|kg)(?:[^\p{L}\p{Nd}]|$)')[-1] AS pack
+  FROM products p
+  JOIN (SELECT *, row_number() OVER (PARTITION BY product_id
+                                     ORDER BY scraped_at DESC NULLS FIRST, id DESC) AS rn
+        FROM prices) x ON x.product_id = p.product_id AND x.rn = 1
+  WHERE p.active
+), sized AS (
+  SELECT *, lower(regexp_extract(pack, '(?i)(ml|l|g|kg)[^a-z]*$', 1)) AS u,
+         CAST(regexp_extract(pack, '(?i)([0-9.]+) *[a-z]+[^a-z]*$', 1) AS DECIMAL(18,6))
+           * coalesce(TRY_CAST(regexp_extract(pack, '(?i)^([0-9]+) *x', 1) AS INTEGER), 1) AS n
+  FROM latest WHERE pack IS NOT NULL
+), priced AS (
+  SELECT product_id, category, currency, CASE WHEN u IN ('ml', 'l') THEN 'ml' ELSE 'g' END AS unit,
+         CAST(n * CASE WHEN u IN ('l', 'kg') THEN 1000 ELSE 1 END AS DOUBLE) AS size, price
+  FROM sized WHERE n > 0
+)
+SELECT *, rank() OVER (PARTITION BY category, currency, unit ORDER BY unit_price) AS price_rank
+FROM (SELECT * EXCLUDE (price), CAST(round(price * 100 / size + sign(price) * 1e-9, 2) AS DECIMAL(18,2)) AS unit_price
+      FROM priced)
+"""
+
+PRICE_INDEX_SQL = """
+WITH monthly AS (
+  SELECT p.category, p.type, x.product_id, x.retailer, x.currency,
+         CAST(date_trunc('month', timezone('UTC', x.scraped_at)) AS DATE) AS month, avg(x.price) AS mean
+  FROM (SELECT DISTINCT * FROM prices WHERE scraped_at IS NOT NULL AND price > 0) x
+  JOIN products p USING (product_id)
+  GROUP BY ALL
+), months AS (
+  SELECT *, lag(month) OVER (PARTITION BY category, type ORDER BY month) AS last_month
+  FROM (SELECT DISTINCT category, type, month FROM monthly)
+), steps AS (
+  SELECT m.category, m.type, m.month, count(b.mean) AS series, coalesce(avg(ln(a.mean / b.mean)), 0) AS change
+  FROM months m
+  JOIN monthly a ON a.category = m.category AND a.type = m.type AND a.month = m.month
+  LEFT JOIN monthly b ON b.product_id = a.product_id AND b.retailer = a.retailer
+    AND b.currency = a.currency AND b.month = m.last_month
+  GROUP BY ALL
+)
+SELECT category, type, month, series,
+       100 * exp(sum(change) OVER (PARTITION BY category, type ORDER BY month)) AS price_index
+FROM steps
+"""

@@ -254,6 +254,17 @@ def missing_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price, promotion, stock and outcome changes of each active product between landed runs."""
+    products, responses = _inputs(spark, tables_dir)
+    return runs.run_changes(products, resp.resolved(responses), runs.runs(responses))
+
+
+def mismatched_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active products that are priced from an item of another name."""
+    return lookup.mismatched_items(*_inputs(spark, tables_dir))
+
+
 def response_conflicts(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Run and part-number pairs whose landed responses disagree.
 

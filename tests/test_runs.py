@@ -11,6 +11,7 @@ from shelfwatch import schemas
 from shelfwatch.operators import reports
 from shelfwatch.plans import lookups, nightly
 from shelfwatch.sources import price_store, tables
+from tests import brute
 from tests.conftest import tables_dir
 
 
@@ -190,3 +191,40 @@ def test_out_of_range_money_fails_the_job(spark):
         df.select(to_money(F.col("a"))).collect()
     ok = spark.createDataFrame([(999999.99,), (-999999.99,)], "a double")
     assert [str(r[0]) for r in ok.select(to_money(F.col("a"))).collect()] == ["999999.99", "-999999.99"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_run_changes_compare_each_run_with_the_one_before(spark, folder):
+    d = tables_dir(folder)
+    at = sorted(r[0] for r in tables.responses(spark, d).select("run_ts").distinct().collect())[-4:]
+    fields = ["outcome", "offer_price", "was_price", "in_stock"]
+    states = [
+        {r.product_id: [r[f] for f in fields] for r in lookups.lookup_outcomes(spark, d, t).collect()} for t in at
+    ]
+    expected = {
+        (t, p): [v for pair in zip(old[p], new[p]) for v in pair]
+        for t, old, new in zip(at[1:], states, states[1:]) for p in new if old[p] != new[p]
+    }
+    found = {(r[0], r[1]): list(r[2:]) for r in lookups.run_changes(spark, d).collect() if r.run_ts > at[0]}
+    assert expected and found == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mismatched_items_match_a_row_by_row_reading(spark, folder):
+    d = tables_dir(folder)
+    landed = {}
+    for r in tables.responses(spark, d).collect():
+        landed.setdefault((r.run_ts, r.part_number), set()).add((r.status, r.body))
+    names = {}
+    for (run, part), rows in landed.items():
+        entry = brute.entry_of(*next(iter(rows))) if len(rows) == 1 else None
+        if entry and isinstance(entry.get("name"), str):
+            names.setdefault(part, {}).setdefault(entry["name"], []).append(run)
+    key = lambda text: " ".join(text.split()).casefold()
+    expected = {
+        (p.product_id, name): (len(at), max(at))
+        for p in tables.products(spark, d).where("active").collect()
+        for name, at in names.get(brute.part_number(p.url), {}).items() if key(name) != key(p.product)
+    }
+    found = {(r.product_id, r.entry_name): (r.runs, r.last_run) for r in lookups.mismatched_items(spark, d).collect()}
+    assert found == expected
