@@ -82,12 +82,12 @@ def orphan_responses(responses: DataFrame, products: DataFrame) -> DataFrame:
 def shared_part_numbers(products: DataFrame) -> DataFrame:
     """Part numbers yielded by two or more products, with their sorted ids.
 
-    The id list is the report's own output; a part number is shared by a
-    handful of products, and the counting runs before any gathering.
+    Products are counted first, so ids are only gathered for part numbers that
+    are shared.
     """
     keyed = part_numbers(products).where(F.col("part_number").isNotNull())
-    counted = keyed.groupBy("part_number").agg(
-        F.count(F.lit(1)).alias("products"),
-        F.array_sort(F.collect_list("product_id")).alias("product_ids"),
+    counts = keyed.groupBy("part_number").agg(F.count(F.lit(1)).alias("products"))
+    shared = counts.where(F.col("products") >= 2)
+    return keyed.join(shared, "part_number").groupBy("part_number", "products").agg(
+        F.array_sort(F.collect_list("product_id")).alias("product_ids")
     )
-    return counted.where(F.col("products") >= 2)

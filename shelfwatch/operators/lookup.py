@@ -154,3 +154,20 @@ def mismatched_items(products: DataFrame, responses: DataFrame) -> DataFrame:
     return keyed.join(names, "part_number").where(
         same_name_key("product") != same_name_key("entry_name")
     ).select("product_id", "product", "part_number", "entry_name", "runs", "last_run")
+
+
+def resolved_by_name(products: DataFrame, responses: DataFrame, item_url: str) -> DataFrame:
+    """product_id, part_number and url of active products found by name.
+
+    Only products whose url has no part number are looked up, and only names that
+    all runs and retailers give to one single part number count. ``item_url`` is
+    the address of an item's page up to its part number.
+    """
+    names = resp.entry_names(responses, [*resp.PAIR, "retailer"])
+    parts = names.groupBy(same_name_key("name").alias("key")).agg(
+        F.min("part_number").alias("part_number"), F.max("part_number").alias("other")
+    ).where(F.col("part_number") == F.col("other"))
+    unknown = with_part_numbers(active(products)).where(F.col("part_number").isNull())
+    return unknown.select("product_id", same_name_key("product").alias("key")).join(parts, "key").select(
+        "product_id", "part_number", F.concat(F.lit(item_url), "part_number").alias("url")
+    )

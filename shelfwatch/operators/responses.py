@@ -127,15 +127,15 @@ def entry_items(responses: DataFrame) -> DataFrame:
     )
 
 
-def entry_names(responses: DataFrame) -> DataFrame:
-    """run_ts, part_number and name of every usable entry whose name is a JSON string."""
+def entry_names(responses: DataFrame, pair: list[str] = PAIR) -> DataFrame:
+    """The columns of ``pair`` and the name of every usable entry whose name is a JSON string."""
     entry = rx.first_entry(rx.parsed_body(F.col("status"), F.col("body")))
     landed = responses.select(
-        *PAIR, "status", fingerprint(F.col("body")).alias("fp"),
+        *pair, "status", fingerprint(F.col("body")).alias("fp"),
         F.when(rx.is_entry(entry), rx.name(entry)).alias("name"),
     )
-    per_response = landed.groupBy(*RESPONSE_KEY).agg(F.max("name").alias("name"))
-    named = per_response.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("responses"), F.max("name").alias("name"))
+    per_response = landed.groupBy(*pair, "status", "fp").agg(F.max("name").alias("name"))
+    named = per_response.groupBy(*pair).agg(F.count(F.lit(1)).alias("responses"), F.max("name").alias("name"))
     return named.where((F.col("responses") == 1) & F.col("name").isNotNull()).drop("responses")
 
 

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import catalog
+from shelfwatch.operators import catalog, lookup
 from shelfwatch.sources import catalog_csv, catalog_store, tables
-from shelfwatch.session import new_work_dir
+from shelfwatch.session import materialise, new_work_dir
+
+# Where a found item's page is, up to its part number.
+ITEM_URL = "https://retailer.example/item/"
 
 REQUIRED_COLUMNS = ["brand", "product", "category", "url"]
 
@@ -167,3 +170,19 @@ def product_deactivate(spark: SparkSession, tables_dir: str, store: str | None =
     )
     catalog_store.write_snapshot(spark, store, updated)
     return catalog_store.read_latest(spark, store)
+
+
+def resolve_missing_urls(
+    spark: SparkSession, tables_dir: str, store: str | None = None, item_url: str = ITEM_URL
+) -> DataFrame:
+    """Find items of products without a usable URL by name, and store the URLs in a new snapshot.
+
+    Returns the products found, with their part numbers and new URLs.
+    """
+    store = store or new_work_dir(spark, "catalog")
+    products = tables.products(spark, tables_dir, store)
+    landed = tables.retailer_responses(spark, tables_dir)
+    found = materialise(lookup.resolved_by_name(products, landed, item_url), "found-urls")
+    updates = found.select("product_id", "url", F.current_timestamp().alias("updated_at"))
+    catalog_store.write_snapshot(spark, store, catalog.url_update(products, updates))
+    return found

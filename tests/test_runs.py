@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.operators import reports
-from shelfwatch.plans import lookups, nightly
+from shelfwatch.plans import catalog, lookups, nightly
 from shelfwatch.sources import price_store, tables
 from tests import brute
 from tests.conftest import tables_dir
@@ -228,3 +228,29 @@ def test_mismatched_items_match_a_row_by_row_reading(spark, folder):
     }
     found = {(r.product_id, r.entry_name): (r.runs, r.last_run) for r in lookups.mismatched_items(spark, d).collect()}
     assert found == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_missing_urls_are_found_by_name_and_stored(spark, folder):
+    d, store = tables_dir(folder), _store()
+    landed = {}
+    for r in tables.retailer_responses(spark, d).collect():
+        landed.setdefault((r.run_ts, r.retailer, r.part_number), set()).add((r.status, r.body))
+    key = lambda text: " ".join(text.split()).casefold()
+    parts = {}
+    for (_, _, part), rows in landed.items():
+        entry = brute.entry_of(*next(iter(rows))) if len(rows) == 1 else None
+        if entry and isinstance(entry.get("name"), str):
+            parts.setdefault(key(entry["name"]), set()).add(part)
+    before = {p.product_id: p for p in tables.products(spark, d).collect()}
+    expected = {
+        p.product_id: next(iter(parts[key(p.product)])) for p in before.values()
+        if p.active and brute.part_number(p.url) is None and len(parts.get(key(p.product), ())) == 1
+    }
+    found = {r.product_id: r for r in catalog.resolve_missing_urls(spark, d, store).collect()}
+    assert {k: r.part_number for k, r in found.items()} == expected
+    assert all(brute.part_number(r.url) == r.part_number for r in found.values())
+    after = {p.product_id: p for p in tables.products(spark, d, store).collect()}
+    assert after.keys() == before.keys()
+    for k, p in before.items():
+        assert after[k].asDict() == p.asDict() | ({"url": found[k].url} if k in found else {})
