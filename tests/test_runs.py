@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
-from shelfwatch.operators import reports
+from shelfwatch.operators import lookup, reports
 from shelfwatch.plans import catalog, lookups, nightly
 from shelfwatch.sources import price_store, tables
 from tests import brute
@@ -254,3 +254,16 @@ def test_missing_urls_are_found_by_name_and_stored(spark, folder):
     assert after.keys() == before.keys()
     for k, p in before.items():
         assert after[k].asDict() == p.asDict() | ({"url": found[k].url} if k in found else {})
+
+
+def test_mismatched_items_ignore_case_and_spaces_only(spark):
+    # Made-up products and responses for the test.
+    products = spark.createDataFrame(
+        [("a", "Crème  Wash", "u/1234567", True), ("b", "Creme Wash", "u/1234567", True), ("c", "Creme", "u/1234567", False)],
+        "product_id string, product string, url string, active boolean",
+    )
+    body = '{"catalogEntryView":[{"name":" CR\\u00c8ME wash"}]}'
+    runs = [(dt.datetime(2026, 1, day), "1234567", 200, body) for day in (1, 2, 2)]
+    responses = spark.createDataFrame(runs, "run_ts timestamp, part_number string, status int, body string")
+    found = lookup.mismatched_items(products, responses).collect()
+    assert [(r.product_id, r.entry_name, r.runs) for r in found] == [("b", " CRÈME wash", 2)]
