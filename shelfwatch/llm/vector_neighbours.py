@@ -8,6 +8,8 @@ with a graph in which every vector lists a few of its nearest neighbours:
 2. The graph is refined: neighbours of one vector are compared with each other,
    and better ones replace worse, until a round hardly changes anything.
    Neighbours too far away to lead to a link are not listed.
+   A list that is full of closer vectors drops links, so every comparison also
+   notes which of its members are in one group. These notes are never dropped.
 3. A recall audit compares a fixed number of vectors with all others. While too
    few of their links lie within the groups found, new cells are cut.
 4. Where a list is full of links, there may be more than it can hold. Lists are
@@ -43,6 +45,7 @@ AUDITED = 1024
 RECALL = 0.98
 SETTLED = 0.02
 FLOOR = 0.15  # neighbours this much below the cosine of a link are not listed
+EDGES = "a long, b long, cosine double, grouped boolean"
 
 
 def _unit(points: pa.Array) -> np.ndarray:
@@ -81,8 +84,19 @@ def _cells(bits: int, cuts: range):
     return step
 
 
-def _nearest(floor: float):
-    """Each member's nearest neighbours within a block."""
+def _firsts(linked: np.ndarray) -> np.ndarray:
+    """The first member of each member's group, from a table of which members are linked."""
+    firsts, free = np.arange(len(linked)), linked.any(1)
+    for k in np.flatnonzero(free):
+        reached = np.array([k]) if free[k] else np.array([], int)
+        while len(reached):
+            free[reached], firsts[reached] = False, k
+            reached = np.flatnonzero(linked[reached].any(0) & free)
+    return firsts
+
+
+def _nearest(floor: float, cosine: float):
+    """Each member's nearest neighbours within a block, and the first member of its group there."""
 
     def step(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -94,7 +108,14 @@ def _nearest(floor: float):
         best = np.argpartition(-near, n - 1, axis=1)[:, :n] if n > 0 else np.zeros((len(ids), 0), int)
         a, b = np.repeat(np.arange(len(ids)), n), best.ravel()
         a, b = a[near[a, b] >= floor], b[near[a, b] >= floor]
-        return pa.table({"a": ids[a], "b": ids[b], "cosine": near[a, b]})
+        firsts = _firsts(near >= cosine)
+        others = np.flatnonzero(firsts != np.arange(len(ids)))
+        return pa.table({
+            "a": np.concatenate([ids[a], ids[others]]),
+            "b": np.concatenate([ids[b], ids[firsts[others]]]),
+            "cosine": pa.array(np.append(near[a, b], np.zeros(len(others))), mask=np.arange(len(a) + len(others)) >= len(a)),
+            "grouped": np.arange(len(a) + len(others)) >= len(a),
+        })
 
     return step
 
@@ -107,20 +128,22 @@ def _in_blocks(members: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _best(edges: DataFrame) -> DataFrame:
-    """The nearest neighbours of each vector among its edges."""
-    best = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    order = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return materialise(best.withColumn("place", order).where(F.col("place") <= NEIGHBOURS).drop("place"), "neighbours")
+    """The nearest neighbours of each vector among its edges, and all edges within a group, without a cosine if not listed."""
+    best = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.bool_or("grouped").alias("grouped"))
+    order = F.row_number().over(Window.partitionBy("a").orderBy(F.desc_nulls_last("cosine"), "b"))
+    best = best.withColumn("place", order).withColumn("cosine", F.when(F.col("place") <= NEIGHBOURS, F.col("cosine")))
+    return materialise(best.where("grouped or cosine is not null").drop("place"), "neighbours")
 
 
-def _refined(edges: DataFrame, points: DataFrame, floor: float) -> DataFrame:
+def _refined(edges: DataFrame, points: DataFrame, floor: float, cosine: float) -> DataFrame:
     """Compare the neighbours of each vector with each other."""
-    both = edges.select(F.col("a").alias("hub"), F.col("b").alias("vec_id")).unionByName(
-        edges.select(F.col("b").alias("hub"), F.col("a").alias("vec_id"))
+    listed = edges.where("cosine is not null")
+    both = listed.select(F.col("a").alias("hub"), F.col("b").alias("vec_id")).unionByName(
+        listed.select(F.col("b").alias("hub"), F.col("a").alias("vec_id"))
     )
-    members = materialise(both.unionByName(edges.select(F.col("a").alias("hub"), F.col("a").alias("vec_id"))).distinct(), "neighbourhoods")
+    members = materialise(both.unionByName(listed.select(F.col("a").alias("hub"), F.col("a").alias("vec_id"))).distinct(), "neighbourhoods")
     blocks = _in_blocks(members, ["hub"]).join(points.select("vec_id", "point"), "vec_id")
-    found = blocks.groupBy("hub", "block").applyInArrow(_nearest(floor), "a long, b long, cosine double")
+    found = blocks.groupBy("hub", "block").applyInArrow(_nearest(floor, cosine), EDGES)
     return _best(edges.unionByName(found))
 
 
@@ -199,13 +222,13 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
     edges, cuts = None, range(0, CUTS)
     while True:
         cells = materialise(tables.map_batches(points.select("vec_id", "point"), _cells(bits, cuts), "cut string, cell long, vec_id long, point binary"), "cells")
-        found = _in_blocks(cells, ["cut", "cell"]).groupBy("cut", "cell", "block").applyInArrow(_nearest(floor), "a long, b long, cosine double")
+        found = _in_blocks(cells, ["cut", "cell"]).groupBy("cut", "cell", "block").applyInArrow(_nearest(floor, cosine), EDGES)
         edges = _best(found if edges is None else edges.unionByName(found))
         before, n = 0.0, edges.agg(F.sum("cosine")).first()[0] or 0.0
         while n > before * (1 + SETTLED):
-            edges = _refined(edges, points, floor)
+            edges = _refined(edges, points, floor, cosine)
             before, n = n, edges.agg(F.sum("cosine")).first()[0] or 0.0
-        groups = materialise(connected_components(edges.where(F.col("cosine") >= cosine), "a", "b"), "groups")
+        groups = materialise(connected_components(edges.where("grouped"), "a", "b"), "groups")
         if _recall(truth, groups) >= recall:
             break
         cuts = range(cuts.stop, cuts.stop + CUTS)

@@ -37,6 +37,16 @@ def test_groups_match_all_pairs(spark, monkeypatch):
     assert sum((r.n_links, r.component_id, r.kept) == expected[r.vec_id] for r in found) >= 0.95 * len(rows)
 
 
+def test_links_between_tight_groups(spark):
+    """Two bunches join although all their members have more than enough closer neighbours."""
+    rng = np.random.default_rng(5)
+    one, other, far = np.eye(16)[0], np.eye(16)[0] * 0.93 + np.eye(16)[1] * (1 - 0.93**2) ** 0.5, np.eye(16)[2]
+    rows = [c + rng.normal(size=16) * 0.002 for c, size in ((one, 14), (other, 14), (far, 400)) for _ in range(size)]
+    rows = [(k, v.tolist()) for k, v in enumerate(rows)]
+    found = vector_neighbours.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == brute(rows)
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [2.0, 0.0]), (4, None), (5, []), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [nan, 1.0]), (9, [inf, 1.0]), (10, [1e300, 0.0]), (11, [0.0, -1.0])]
