@@ -3,15 +3,18 @@
 Two vectors are linked when their cosine is at least 0.9. The links are found
 with a graph in which every vector lists a few of its nearest neighbours:
 
-1. Random hyperplanes cut the space into small cells, several times over. The
-   members of a cell are compared with each other and enter each other's lists.
+1. Random hyperplanes cut the space into small cells, so many times over that the
+   ends of a link are likely to share one. Cells that are still large are halved
+   along further directions. The members of a cell are compared with each other
+   and enter each other's lists.
 2. The graph is refined: neighbours of one vector are compared with each other,
    and better ones replace worse, until a round hardly changes anything.
    Neighbours too far away to lead to a link are not listed.
    A list that is full of closer vectors drops links, so every comparison also
    notes which of its members are in one group. These notes are never dropped.
 3. A recall audit compares a fixed number of vectors with all others. While too
-   few of their links lie within the groups found, new cells are cut.
+   small a share of a vector's links lies within the groups found, on average over
+   vectors with few links or over those with many, new cells are cut.
 4. Where a list is full of links, there may be more than it can hold. Lists are
    therefore enlarged to the vector's whole group (its connected component):
    its members are compared in blocks, of which only the counts are kept.
@@ -25,7 +28,7 @@ linked with nothing; vectors of different lengths aren't linked either.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log2
+from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +47,7 @@ BLOCK = 512
 AUDITED = 1024
 RECALL = 0.98
 SETTLED = 0.02
+ROUNDING = 1e-9
 FLOOR = 0.15  # neighbours this much below the cosine of a link are not listed
 EDGES = "a long, b long, cosine double, grouped boolean"
 
@@ -67,6 +71,12 @@ def _points(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([batch.column("vec_id").take(pa.array(keep, pa.int64())), pa.array(out, pa.binary())], ["vec_id", "point"])
 
 
+def _cuts(bits: int, cosine: float, recall: float) -> int:
+    """How many cuts with ``bits`` hyperplanes let the ends of a link share a cell with a chance of ``recall``."""
+    shared = (1 - acos(max(-1.0, min(1.0, cosine))) / pi) ** bits
+    return max(CUTS, ceil(log(1 - recall) / log(1 - shared))) if shared < 1 and recall < 1 else CUTS
+
+
 def _cells(bits: int, cuts: range):
     """A row for each vector and cut, with the side of ``bits`` hyperplanes on which it lies."""
 
@@ -79,11 +89,46 @@ def _cells(bits: int, cuts: range):
                 planes = np.random.default_rng([cut, int(size)]).normal(size=(rows.shape[1], bits))
                 cell = (rows @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(rows), np.int64)
                 key = pa.array(np.full(len(rows), f"{cut}/{size}", object), pa.string())
-                yield pa.RecordBatch.from_arrays([key, pa.array(cell), part.column("vec_id"), part.column("point")], ["cut", "cell", "vec_id", "point"])
+                yield pa.RecordBatch.from_arrays([key, pa.array(cell), part.column("vec_id")], ["cut", "cell", "vec_id"])
 
     return step
 
 
+def _along(turn: int):
+    """How far each vector lies along a direction that depends on its cut and ``turn``."""
+
+    def step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        cuts = np.array(batch.column("cut").to_pylist())
+        for cut in np.unique(cuts):
+            part = batch.take(pa.array(np.flatnonzero(cuts == cut)))
+            rows = _unit(part.column("point"))
+            direction = np.random.default_rng([*map(int, cut.split("/")), turn]).normal(size=rows.shape[1])
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(rows @ direction)], ["cut", "cell", "vec_id", "along"])
+
+    return step
+
+
+def _halved(cells: DataFrame, points: DataFrame) -> DataFrame:
+    """Halve cells of more than BLOCK members at the median along one direction after the other."""
+    turn = 1
+    while True:
+        sizes = cells.groupBy("cut", "cell").agg(F.count(F.lit(1)).alias("n"))
+        large = materialise(sizes.where(F.col("n") > BLOCK).drop("n"), "large-cells")
+        if large.isEmpty():
+            return cells
+        large = tables.small_side(large, 48)
+        members = cells.join(large, ["cut", "cell"]).join(points.select("vec_id", "point"), "vec_id").select("cut", "cell", "vec_id", "point")
+        members = tables.map_batches(members, _along(turn), "cut string, cell long, vec_id long, along double")
+        # Members in the same direction are told apart by a hash.
+        members = materialise(members.withColumn("along", F.col("along") + F.xxhash64("vec_id", "cut", F.lit(turn)) * (ROUNDING / 2**63)), "along")
+        middles = materialise(members.groupBy("cut", "cell").agg(F.percentile_approx("along", 0.5).alias("middle")), "middles")
+        parts = members.join(tables.small_side(middles, 56), ["cut", "cell"]).select(
+            "cut", F.xxhash64("cell", F.lit(turn), F.col("along") > F.col("middle")).alias("cell"), "vec_id"
+        )
+        cells = materialise(cells.join(large, ["cut", "cell"], "left_anti").unionByName(parts), "cells")
+        turn += 1
+
+
 def _firsts(linked: np.ndarray) -> np.ndarray:
     """The first member of each member's group, from a table of which members are linked."""
     firsts, free = np.arange(len(linked)), linked.any(1)
@@ -148,7 +193,10 @@ def _refined(edges: DataFrame, points: DataFrame, floor: float, cosine: float) -
 
 
 def _truth(points: DataFrame, cosine: float) -> DataFrame:
-    """All links of the audited vectors, whose number is fixed, so they are sent to all executors."""
+    """All links of the audited vectors, whose number is fixed, so they are sent to all executors.
+
+    Links that another order of additions may round off are left out.
+    """
     chosen = points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).collect()
     by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for size in {len(r.point) for r in chosen}:
@@ -162,7 +210,7 @@ def _truth(points: DataFrame, cosine: float) -> DataFrame:
             if len(at := np.flatnonzero(sizes == size)):
                 part = batch.take(pa.array(at))
                 others = part.column("vec_id").to_numpy()
-                x, y = np.nonzero(_unit(part.column("point")) @ rows.T >= cosine)
+                x, y = np.nonzero(_unit(part.column("point")) @ rows.T >= cosine + ROUNDING)
                 apart = others[x] != ids[y]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[y][apart]), pa.array(others[x][apart])], ["a", "b"])
 
@@ -170,12 +218,15 @@ def _truth(points: DataFrame, cosine: float) -> DataFrame:
 
 
 def _recall(truth: DataFrame, groups: DataFrame) -> float:
-    """The share of the audited links whose ends are in one group."""
+    """The share of an audited vector's links whose ends are in one group.
+
+    It is the lower of two means, over vectors with few links and over those with many.
+    """
     for end in ("a", "b"):
         truth = truth.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
     same = F.coalesce("of_a", "a") == F.coalesce("of_b", "b")
-    found, every = truth.agg(F.count_if(same), F.count(F.lit(1))).first()
-    return found / every if every else 1.0
+    shares = truth.groupBy("a").agg(F.avg(same.cast("double")).alias("share"), (F.count(F.lit(1)) > NEIGHBOURS).alias("many"))
+    return min((r.mean for r in shares.groupBy("many").agg(F.avg("share").alias("mean")).collect()), default=1.0)
 
 
 def _count_links(cosine: float):
@@ -219,11 +270,15 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
     copied = materialise(valid.join(points.where("copies > 1").withColumnRenamed("vec_id", "first"), "point").select("vec_id", "first", "copies"), "copies")
     bits, floor = max(0, ceil(log2(max(1, points.count()) / CELL))), cosine - FLOOR
     truth = _truth(points, cosine)
-    edges, cuts = None, range(0, CUTS)
+    edges, cuts, least = None, range(0, CUTS), _cuts(bits, cosine, recall)
     while True:
-        cells = materialise(tables.map_batches(points.select("vec_id", "point"), _cells(bits, cuts), "cut string, cell long, vec_id long, point binary"), "cells")
-        found = _in_blocks(cells, ["cut", "cell"]).groupBy("cut", "cell", "block").applyInArrow(_nearest(floor, cosine), EDGES)
+        cells = materialise(tables.map_batches(points.select("vec_id", "point"), _cells(bits, cuts), "cut string, cell long, vec_id long"), "cells")
+        members = _halved(cells, points).join(points.select("vec_id", "point"), "vec_id")
+        found = members.groupBy("cut", "cell").applyInArrow(_nearest(floor, cosine), EDGES)
         edges = _best(found if edges is None else edges.unionByName(found))
+        if cuts.stop < least:
+            cuts = range(cuts.stop, min(least, cuts.stop + CUTS))
+            continue
         before, n = 0.0, edges.agg(F.sum("cosine")).first()[0] or 0.0
         while n > before * (1 + SETTLED):
             edges = _refined(edges, points, floor, cosine)

@@ -47,6 +47,31 @@ def test_links_between_tight_groups(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == brute(rows)
 
 
+def test_audit_reports_lost_pairs_beside_a_large_group(spark):
+    big = [(a, b) for a in range(60) for b in range(60) if a != b]
+    truth = spark.createDataFrame([*big, (100, 101), (101, 100), (102, 103), (103, 102)], "a long, b long")
+    groups = spark.createDataFrame([(k, 0) for k in range(60)] + [(100, 100), (101, 100)], "node long, component long")
+    assert vector_neighbours._recall(truth, groups) == 0.5
+
+
+def test_more_hyperplanes_take_more_cuts():
+    for bits in (0, 3, 10, 13, 20):
+        apart = 1 - (1 - np.arccos(0.9) / np.pi) ** bits
+        assert apart ** vector_neighbours._cuts(bits, 0.9, 0.98) <= 0.02 + 1e-9
+
+
+def test_large_cells_keep_close_vectors_together(spark, monkeypatch):
+    monkeypatch.setattr(vector_neighbours, "BLOCK", 50)
+    rng = np.random.default_rng(6)
+    pairs = np.repeat(rng.normal(size=(300, 16)), 2, axis=0) + rng.normal(size=(600, 16)) * 0.01
+    same = np.outer(rng.uniform(1, 2, size=120), np.ones(16))
+    points = spark.createDataFrame([(k, bytearray(v.tobytes())) for k, v in enumerate([*pairs, *same])], "vec_id long, point binary")
+    cells = points.selectExpr("'0/16' as cut", "0L as cell", "vec_id")
+    cell = {r.vec_id: r.cell for r in vector_neighbours._halved(cells, points).collect()}
+    assert len(cell) == 720 and max(np.unique(list(cell.values()), return_counts=True)[1]) <= 50
+    assert sum(cell[k] == cell[k + 1] for k in range(0, 600, 2)) >= 0.8 * 300
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [2.0, 0.0]), (4, None), (5, []), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [nan, 1.0]), (9, [inf, 1.0]), (10, [1e300, 0.0]), (11, [0.0, -1.0])]
