@@ -6,9 +6,9 @@ could be a key is a candidate string, an unbroken run of at least 20 letters,
 digits and ``+/_=-``. A window slides over each candidate's runs of one
 character class, and its Shannon entropy is kept up to date by counting the
 character that enters and the one that leaves. Windows above the class's limit
-form a span of kind ``entropy``. Spans that touch a match of the allow-list (UUIDs,
-examples, alphabets, paths) and spans inside a known shape are not added; the
-allow-list never removes a known shape.
+form a span of kind ``entropy``, except those that touch a match of the allow-list
+(UUIDs, examples, alphabets). Spans that consist of words joined as in a path and
+spans inside a known shape are not added; neither rule removes a known shape.
 
 Positions are code points, ends exclusive. A null text is an empty one.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from math import log2
 
@@ -42,10 +43,13 @@ CLASSES = ((re.compile(r"[0-9A-Fa-f]{20,}"), 3.0), (re.compile(r"[A-Za-z0-9+/_=-
 # Linear patterns only: a candidate may be millions of characters long.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
     r"EXAMPLE",
-    r"(?i:abcdefghijkl)",
-    r"(?<![A-Za-z])[A-Za-z]++(?:[/_-][A-Za-z]++)++",
+    r"(?i:(?:0123456789)?(?:abcdefghijklmnopqrstuvwxyz|abcdefghijkl)++(?:0?123456789)?)",
 )
+# Numbers and words in lower, upper, title or camel case, with up to three digits at their end.
+_PART = r"(?:[0-9]++|(?:[A-Z]++(?![a-z])|[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+)[0-9]{0,3}+)"
+PATH = re.compile(rf"(?<![A-Za-z0-9]){_PART}(?:[/_-]++{_PART})++")
 
 _TERMS = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
@@ -86,14 +90,19 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[Span]:
         found += [(at + m.start(), 1, at + m.end()) for m in ACCESS.finditer(run) if len(m[0]) >= 20]
         found += [(at + m.start(), 2, at + m.end()) for m in HEX.finditer(run) if len(m[0]) >= 24]
         known = [(a, b) for a, _, b in found]
-        harmless = [(at + m.start(), at + m.end()) for m in allowed.finditer(run)]
+        harmless = [m.span() for m in allowed.finditer(run)]
+        between = list(zip([0, *(b for _, b in harmless)], [*(a for a, _ in harmless), len(run)]))
+        paths = [m.span() for m in PATH.finditer(run)]
         added: list[tuple[int, int]] = []
         for runs, limit in CLASSES:
-            for part in runs.finditer(run):
+            for part in (m for a, b in between for m in runs.finditer(run, a, b)):
                 for a, b in random_stretches(part.group(), limit):
-                    a, b = at + part.start() + a, at + part.start() + b
-                    inside = any(x <= a and b <= y for x, y in (*known, *added))
-                    if not inside and not any(x < b and a < y for x, y in harmless):
+                    a, b = part.start() + a, part.start() + b
+                    path = bisect_right(paths, a, key=lambda p: p[0]) - 1
+                    if path >= 0 and b <= paths[path][1]:
+                        continue
+                    a, b = at + a, at + b
+                    if not any(x <= a and b <= y for x, y in (*known, *added)):
                         added.append((a, b))
         found += [(a, 3, b) for a, b in added]
     return sorted(found)
