@@ -5,7 +5,7 @@ count is rounded down to a level on a logarithmic scale, and the filter holds
 the n-gram once for each level up to its own; asking for one level after the
 other until the filter says no gives the count back. A token's probability mixes
 the share of its pair among all pairs with the same first word and the smoothed
-share of the word itself. Pairs seen once say little and are left out.
+share of the word itself.
 
 The filter is built in segments, each in a task of its own. What is sent to the
 executors at a time is at most ``FILTER_BYTES`` (or one segment); a larger filter
@@ -97,10 +97,8 @@ def _bits(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarra
 
 def _segment(table: pa.Table) -> pa.Table:
     """One segment of the filter from the counts of its n-grams."""
-    keys, first, places = np.unique(table.column("gram").to_numpy().view(np.uint64), return_index=True, return_inverse=True)
-    counts = np.bincount(places, table.column("n").to_numpy())
-    kept = (counts > 1) | ~table.column("pair").to_numpy(zero_copy_only=False)[first]
-    keys, levels = keys[kept], np.searchsorted(_STARTS, counts[kept], "right")
+    keys, places = np.unique(table.column("gram").to_numpy().view(np.uint64), return_inverse=True)
+    levels = np.searchsorted(_STARTS, np.bincount(places, table.column("n").to_numpy()), "right")
     size = max(64, int(levels.sum()) * BITS // 8 * 8 + 8)
     bits = np.zeros(size, bool)
     for level in range(1, levels.max(initial=0) + 1):
@@ -143,8 +141,7 @@ def _known(part: Filter, keys: np.ndarray) -> np.ndarray:
 def build_filter(texts: DataFrame, words: DataFrame, total: int) -> Iterator[Filter]:
     """The filter of all n-grams of ``texts``, in parts that may be sent to all executors."""
     segments = 1 + total // SEGMENT_ROWS
-    counted = tables.map_all(texts, _counter(True), "gram long, n long").withColumn("pair", F.lit(True))
-    counted = counted.unionByName(words.select("gram", "n", F.lit(False).alias("pair")))
+    counted = tables.map_all(texts, _counter(True), "gram long, n long").unionByName(words.select("gram", "n"))
     # Unsigned remainder of the hash.
     high, low = F.shiftrightunsigned("gram", 32), F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF))
     counted = counted.withColumn("segment", (high % segments * (2**32 % segments) + low) % segments)

@@ -56,6 +56,15 @@ def test_learned_text_scores_higher(spark):
     assert all(found[0] > 2 * -10 and found[k] < found[0] for k in found if k >= 50)
 
 
+def test_pairs_seen_once_count(spark):
+    held = [k for k in range(100) if zlib.crc32(str(k).encode()) % 5 == 1]
+    learned = [k for k in range(100) if k not in held]
+    rows = [(learned[0], "red fox green owl"), (learned[1], " ".join(f"w{k}" for k in range(5000))), (held[0], "red fox green owl"), (held[1], "owl green fox red")]
+    found = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[held[0]] >= 5 * log10(0.1)
+    assert found[held[1]] <= found[held[0]] - 8
+
+
 def test_odd_rows(spark):
     texts = [None, "", " ", "a", "A b", "a b", "é É", "word " * 200_000, "a b c d"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
