@@ -32,7 +32,17 @@ RUN, WINDOW = 3, 4
 BAND = 8
 COVERAGE = 0.8
 
-# Notices by licence identifier, as projects and works print them.
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_GNU = (
+    "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+    "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version"
+)
+# Notices by licence identifier, as projects and works print them. Of close relatives, the better covered one is reported.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
@@ -50,6 +60,35 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
+    ("BSD-2-Clause", _BSD),
+    (
+        "BSD-3-Clause",
+        _BSD + " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at",
+    ),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("GPL-2.0-or-later", _GNU.format("program", "General", "2")),
+    ("GPL-3.0-or-later", _GNU.format("program", "General", "3")),
+    ("LGPL-2.1-or-later", _GNU.format("library", "Lesser General", "2.1")),
+    ("LGPL-3.0-or-later", _GNU.format("library", "Lesser General", "3")),
+    ("AGPL-3.0-or-later", _GNU.format("program", "Affero General", "3")),
 )
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")

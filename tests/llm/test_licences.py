@@ -39,3 +39,16 @@ def test_band_matches_the_whole_table():
     template, words = "a b c d e f".split(), "x a b y c d z f".split()
     assert licences.align(template, words, 1) == (5, 1, 7)
     assert licences.align(template, [], 0)[0] == 0
+
+
+def test_close_relatives_are_told_apart():
+    index = licences.Index(licences.TEMPLATES)
+    for name, text in licences.TEMPLATES:
+        assert [n for _, _, n, _ in index.find(f"Please note. {text}. Thank you.", licences.COVERAGE)] == [name]
+    lesser = "This work is licensed under the GNU Lesser General Public License, version 3"
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+    )
+    assert [n for _, _, n, _ in index.find(lesser, licences.COVERAGE)] == ["LGPL-3.0"]
+    assert [n for _, _, n, _ in index.find(header, licences.COVERAGE)] == ["GPL-2.0-or-later"]
