@@ -11,7 +11,7 @@ the ``try_`` functions, so malformed data yields NULL instead of an error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A number written as text: optional white space, optional sign, digits with
@@ -24,21 +24,33 @@ NUMERIC_TEXT = (
 JSON_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
-def parsed_body(status: Column, body: Column) -> Column:
-    """The body as a VARIANT when the status is exactly 200 and all of it is one JSON value, else NULL.
+def with_body_array(responses: DataFrame) -> DataFrame:
+    """Add ``digest`` (SHA-256 of the body) and ``parsed``, an array of the body and its digest.
 
     The parser stops after the first value, so the body is put into an array
     before its own digest, which only comes second if nothing else follows.
+    Each is a column of a step of its own: expressions that read it several
+    times then don't parse the body several times.
     """
-    digest = F.sha2(body, 256)
-    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')))
-    whole = F.try_variant_get(both, "$[1]", "string") == digest
-    return F.when((status == 200) & whole, F.try_variant_get(both, "$[0]", "variant"))
+    hashed = responses.withColumn("digest", F.sha2("body", 256))
+    array = F.concat(F.lit("["), "body", F.lit(',"'), "digest", F.lit('"]'))
+    return hashed.withColumn("parsed", F.try_parse_json(array))
 
 
-def first_entry(doc: Column) -> Column:
-    """The first element of ``catalogEntryView`` as a VARIANT, or NULL."""
-    return F.try_variant_get(doc, "$.catalogEntryView[0]", "variant")
+def is_whole(parsed: Column, digest: Column) -> Column:
+    """True when all of the body is one JSON value."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == digest, F.lit(False))
+
+
+def with_entry(responses: DataFrame) -> DataFrame:
+    """Add ``digest`` and ``entry``: the first element of ``catalogEntryView`` as a VARIANT.
+
+    It is NULL unless the status is exactly 200 and the body is one JSON value.
+    """
+    read = with_body_array(responses)
+    usable = (F.col("status") == 200) & is_whole(F.col("parsed"), F.col("digest"))
+    first = F.try_variant_get("parsed", "$[0].catalogEntryView[0]", "variant")
+    return read.withColumn("entry", F.when(usable, first)).drop("parsed")
 
 
 def is_entry(entry: Column) -> Column:
@@ -54,24 +66,36 @@ def price_items(entry: Column) -> Column:
     the amount is that number as a double. Items that do not count are
     dropped, keeping the original 0-based position of the rest.
     """
-    items = F.try_variant_get(entry, "$.price", "array<variant>")
-
-    def read(item: Column, pos: Column) -> Column:
-        value = F.try_variant_get(item, "$.value", "variant")
-        kind = F.schema_of_variant(value)
-        text = F.try_variant_get(value, "$", "string")
-        # regexp_extract gives '' when the text is not a number.
-        number_text = F.regexp_extract(text, NUMERIC_TEXT, 1)
-        from_text = F.when((kind == "STRING") & (number_text != ""), number_text.cast("double"))
-        as_number = F.try_variant_get(value, "$", "double")
-        from_number = F.when(kind.rlike(JSON_NUMBER_TYPES) & (as_number != 0), as_number)
-        return F.struct(
+    items = F.transform(
+        F.try_variant_get(entry, "$.price", "array<variant>"),
+        lambda item, pos: F.struct(
             pos.cast("int").alias("position"),
             F.try_variant_get(item, "$.usage", "string").alias("usage"),
-            F.coalesce(from_text, from_number).alias("amount"),
+            F.try_variant_get(item, "$.value", "variant").alias("value"),
+        ),
+    )
+
+    def typed(item: Column) -> Column:
+        value = item["value"]
+        return F.struct(
+            item["position"].alias("position"),
+            item["usage"].alias("usage"),
+            F.schema_of_variant(value).alias("kind"),
+            F.try_variant_get(value, "$", "string").alias("text"),
+            F.try_variant_get(value, "$", "double").alias("number"),
+        )
+
+    def read(item: Column) -> Column:
+        # regexp_extract gives '' when the text is not a number, which try_cast makes NULL.
+        from_text = F.regexp_extract(item["text"], NUMERIC_TEXT, 1).try_cast("double")
+        is_number = item["kind"].rlike(JSON_NUMBER_TYPES) & (item["number"] != 0)
+        return F.struct(
+            item["position"].alias("position"),
+            item["usage"].alias("usage"),
+            F.when(item["kind"] == "STRING", from_text).when(is_number, item["number"]).alias("amount"),
         )
 
-    read_items = F.transform(items, read)
+    read_items = F.transform(F.transform(items, typed), read)
     return F.filter(read_items, lambda c: c["amount"].isNotNull())
 
 

@@ -33,16 +33,14 @@ def extracted(responses: DataFrame, with_items: bool = False, pair: list[str] =
     Parsing happens where the rows are read, so the shuffles that follow move
     a digest and a few fixed-width fields per response, never the body.
     """
-    doc = rx.parsed_body(F.col("status"), F.col("body"))
-    entry = rx.first_entry(doc)
-    has_entry = rx.is_entry(entry)
-    df = responses.select(
+    entry = F.col("entry")
+    df = rx.with_entry(responses).withColumn("has_entry", rx.is_entry(entry)).select(
         *pair,
         "status",
-        fingerprint(F.col("body")).alias("fp"),
-        has_entry.alias("has_entry"),
-        F.when(has_entry, rx.price_items(entry)).alias("items"),
-        F.when(has_entry, rx.in_stock(entry)).alias("in_stock"),
+        F.unhex("digest").alias("fp"),
+        "has_entry",
+        F.when(F.col("has_entry"), rx.price_items(entry)).alias("items"),
+        F.when(F.col("has_entry"), rx.in_stock(entry)).alias("in_stock"),
     )
     df = df.select(
         "*",
@@ -129,9 +127,9 @@ def entry_items(responses: DataFrame) -> DataFrame:
 
 def entry_names(responses: DataFrame, pair: list[str] = PAIR) -> DataFrame:
     """The columns of ``pair`` and the name of every usable entry whose name is a JSON string."""
-    entry = rx.first_entry(rx.parsed_body(F.col("status"), F.col("body")))
-    landed = responses.select(
-        *pair, "status", fingerprint(F.col("body")).alias("fp"),
+    entry = F.col("entry")
+    landed = rx.with_entry(responses).select(
+        *pair, "status", F.unhex("digest").alias("fp"),
         F.when(rx.is_entry(entry), rx.name(entry)).alias("name"),
     )
     per_response = landed.groupBy(*pair, "status", "fp").agg(F.max("name").alias("name"))

@@ -99,11 +99,17 @@ def test_a_body_must_be_json_as_a_whole(spark):
     whole = _body([_item("Offer", '"5"')])
     bodies = [whole, f" {whole}\n", whole + " <html>", whole + whole, whole + "}", whole + ",1", f'{whole}, "x"', "", "<p>" + whole]
     rows = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "k int, body string")
-    doc = rx.parsed_body(F.lit(200), F.col("body"))
-    found = rows.select("k", rx.is_entry(rx.first_entry(doc)).alias("entry")).collect()
+    read = rx.with_entry(rows.withColumn("status", F.lit(200)))
+    found = read.select("k", rx.is_entry(F.col("entry")).alias("entry")).collect()
     assert [r.k for r in sorted(found) if r.entry] == [0, 1]
 
 
+@pytest.mark.parametrize("job", [lookups.display_price, lookups.price_candidates, lookups.mismatched_items])
+def test_bodies_are_parsed_once(spark, job):
+    plan = job(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("parse_json") + plan.count("parsejson") == 1
+
+
 def test_a_discount_beyond_the_integers_is_null(spark):
     rows = spark.createDataFrame([(-99999999999.0, 0.01), (3.0, 4.0)], "offer double, was double")
     assert [r[0] for r in rows.select(rx.discount_pct(F.col("offer"), F.col("was"))).collect()] == [None, 25]
