@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import changes, comparisons, history, views
+from shelfwatch.operators import changes, comparisons, history, matches, views
 from shelfwatch.plans import defaults
 from shelfwatch import schemas
-from shelfwatch.session import new_work_dir
+from shelfwatch.session import materialise, new_work_dir
 from shelfwatch.sources import tables
 
 
@@ -57,6 +57,14 @@ def category_price_summary(spark: SparkSession, tables_dir: str, store: str | No
     return history.category_price_summary(views.latest_prices(*_pp(spark, tables_dir, store)))
 
 
+def competitor_matches(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Each own product beside the most similarly named competitor product of its category."""
+    products, prices = _pp(spark, tables_dir, store)
+    # Read twice, for the own products and for their matches.
+    latest = materialise(views.latest_prices(products, prices).select("product_id", "price"), "latest-prices")
+    return matches.with_prices(matches.best_matches(products), latest)
+
+
 def retailer_price_spread(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Cheapest and dearest current retailer price of each active product."""
     return history.retailer_price_spread(views.latest_prices_by_retailer(*_pp(spark, tables_dir, store)))
@@ -207,3 +215,33 @@ SELECT category, type, month, series,
        100 * exp(sum(change) OVER (PARTITION BY category, type ORDER BY month)) AS price_index
 FROM steps
 """
+
+COMPETITOR_MATCHES_SQL = r"""
+WITH split AS (
+    SELECT product_id, category, type,
+           list_transform(regexp_extract_all(product, '[\p{L}\p{Nd}]+'), lambda x: lower(x)) AS name_words,
+           list_transform(regexp_extract_all(brand, '[\p{L}\p{Nd}]+'), lambda x: lower(x)) AS brand_words
+    FROM products WHERE active
+), named AS (
+    SELECT product_id, category, type,
+           list_distinct(list_filter(name_words, lambda x: NOT list_contains(brand_words, x))) AS words
+    FROM split
+), pairs AS (
+    SELECT o.product_id, c.product_id AS competitor_id, len(list_intersect(o.words, c.words)) AS shared,
+           len(o.words) + len(c.words) AS total
+    FROM named o JOIN named c ON c.category = o.category AND o.type = 'own' AND c.type = 'competitor'
+), best AS (
+    SELECT product_id, competitor_id, shared / (total - shared) AS similarity,
+           row_number() OVER (PARTITION BY product_id ORDER BY shared / (total - shared) DESC, competitor_id) AS rn
+    FROM pairs WHERE shared > 0
+), latest AS (
+    SELECT product_id, price,
+           row_number() OVER (PARTITION BY product_id ORDER BY scraped_at DESC NULLS FIRST, id DESC) AS rn
+    FROM prices
+)
+SELECT b.product_id, b.competitor_id, b.similarity, x.price, y.price AS competitor_price
+FROM best b
+LEFT JOIN latest x ON x.product_id = b.product_id AND x.rn = 1
+LEFT JOIN latest y ON y.product_id = b.competitor_id AND y.rn = 1
+WHERE b.rn = 1
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import catalog, lookup
+from shelfwatch.operators import catalog, catalog_history as versions, lookup
 from shelfwatch.sources import catalog_csv, catalog_store, tables
 from shelfwatch.session import materialise, new_work_dir
 
@@ -172,6 +172,18 @@ def product_deactivate(spark: SparkSession, tables_dir: str, store: str | None =
     return catalog_store.read_latest(spark, store)
 
 
+def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each product, from the stored catalogue and all landed events."""
+    changes = versions.events(
+        tables.products(spark, tables_dir),
+        tables.catalog_files(spark, tables_dir),
+        catalog_normalize(spark, tables_dir),
+        tables.url_updates(spark, tables_dir),
+        tables.product_removals(spark, tables_dir),
+    )
+    return versions.versions(changes).select(*versions.VERSION_COLUMNS)
+
+
 def resolve_missing_urls(
     spark: SparkSession, tables_dir: str, store: str | None = None, item_url: str = ITEM_URL
 ) -> DataFrame:

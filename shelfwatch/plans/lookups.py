@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.money import to_money
-from shelfwatch.operators import checks, lookup, reports, runs
+from shelfwatch.operators import checks, lookup, reports, runs, shapes
 from shelfwatch.operators import responses as resp
 from shelfwatch.plans import defaults
 from shelfwatch.session import new_work_dir
@@ -279,6 +279,11 @@ def response_conflicts(spark: SparkSession, tables_dir: str, quarantine: str | N
     return found
 
 
+def response_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON paths and kinds of values in each run's responses, and which are new."""
+    return shapes.shapes_by_run(tables.responses(spark, tables_dir))
+
+
 def orphan_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed responses for part numbers no product resolves to."""
     products, responses = _inputs(spark, tables_dir)

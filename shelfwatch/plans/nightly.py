@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
-from shelfwatch.operators import lookup, reports
+from shelfwatch.operators import catalog as feeds
+from shelfwatch.operators import catalog_history, lookup, reports, runs
 from shelfwatch.operators import responses as resp
 from shelfwatch.plans import catalog, defaults
-from shelfwatch.session import new_work_dir
-from shelfwatch.sources import price_store, tables
+from shelfwatch.session import materialise, new_work_dir
+from shelfwatch.sources import catalog_store, price_store, tables
 
 REQUIRED_PRICE_COLUMNS = ["product_id", "retailer", "price", "currency", "scraped_at"]
 
@@ -248,3 +249,35 @@ def seed_and_price(
     summary.write.mode("overwrite").parquet(f"{folder}/summary")
     print_summary(summary)
     return appended
+
+
+OBSERVED = ["product_id", "retailer", "price", "currency", "in_stock", "scraped_at"]
+OBSERVATION_KEY = ["product_id", "retailer", "scraped_at"]
+
+
+def replay_nights(
+    spark: SparkSession, tables_dir: str, currency: str = defaults.DEFAULT_CURRENCY, store: str | None = None
+) -> DataFrame:
+    """Rebuild catalogue and price history from everything landed, each run priced by that night's catalogue.
+
+    Starts from the products table, never from a snapshot in ``store``. Writes
+    the final catalogue as the newest snapshot there and appends the rows that
+    the store doesn't hold yet, so that a second replay adds none. The price
+    views read both when given the same ``store``. Rejected batches and products
+    without a price are stored in a new folder under ``{store}/reports``.
+    """
+    store = store or new_work_dir(spark, "replay")
+    products, landed = tables.products(spark, tables_dir), tables.retailer_responses(spark, tables_dir)
+    history = materialise(catalog.catalog_history(spark, tables_dir), "catalogue-history")
+    rows = materialise(catalog_history.priced_nights(history, landed, currency), "priced-nights")
+    catalog_store.write_snapshot(spark, store, catalog_history.newest_catalogue(products, history))
+    stored = price_store.read_appended(spark, store)
+    new = rows if stored is None else rows.join(stored.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_anti")
+    append_checked(spark, catalog_store.read_latest(spark, store), tables.prices(spark, tables_dir), new, store)
+    folder = new_work_dir(spark, "replay", f"{store}/reports")
+    feeds.rejections(catalog.catalog_normalize(spark, tables_dir)).write.parquet(f"{folder}/rejections")
+    catalog_history.unpriced_nights(history, runs.runs(landed), rows).write.parquet(f"{folder}/missing_products")
+    stored = price_store.read_appended(spark, store)
+    if stored is None:
+        return rows.select(*OBSERVED)
+    return stored.join(rows.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_semi").select(*OBSERVED)

@@ -73,6 +73,6 @@ def materialise(df: DataFrame, purpose: str = "step") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared directory, owned by this run."""
-    return f"{shared_dir(spark)}/shelfwatch/{purpose}-{uuid.uuid4().hex}"
+def new_work_dir(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A fresh folder, by default under the shared directory, owned by this run."""
+    return f"{parent or shared_dir(spark) + '/shelfwatch'}/{purpose}-{uuid.uuid4().hex}"

@@ -89,3 +89,78 @@ def resolved(response_rows):
     for key, variants in groups.items():
         out[key] = entry_of(*next(iter(variants))) if len(variants) == 1 else None
     return out
+
+
+def catalogue_versions(products, batches, url_changes, removals):
+    """Apply events to a dictionary, one time after another; the versions it went through.
+
+    ``products`` maps ids to (brand, product, category, type, url, active);
+    ``batches`` holds (time, batch, [(id, brand, product, category, type, url)]).
+    """
+    events = defaultdict(lambda: ([], defaultdict(list), set()))
+    for at, batch, rows in batches:
+        events[at][0].append((batch, rows))
+    for pid, url, at in url_changes:
+        events[at][1][pid].append(url)
+    for pid, at in removals:
+        events[at][2].add(pid)
+    now = dict(products)
+    periods = {pid: [[None, state]] for pid, state in now.items()}
+    for at in sorted(events):
+        fed, urls, gone = events[at]
+        for _, rows in sorted(fed, key=lambda pair: pair[0]):
+            if len({row[0] for row in rows}) == len(rows):
+                for pid, *fields in rows:
+                    now[pid] = (*fields, now[pid][5] if pid in now else True)
+        for pid, choices in urls.items():
+            if pid in now:
+                best = max(choices, key=lambda url: (url is not None, url or ""))
+                now[pid] = (*now[pid][:4], best, now[pid][5])
+        for pid in gone & now.keys():
+            now[pid] = (*now[pid][:5], False)
+        for pid, state in now.items():
+            seen = periods.setdefault(pid, [])
+            if not seen or seen[-1][1] != state:
+                seen.append([at, state])
+    return [
+        (pid, k + 1, *state, start, seen[k + 1][0] if k + 1 < len(seen) else None)
+        for pid, seen in periods.items()
+        for k, (start, state) in enumerate(seen)
+    ]
+
+
+def _reject(constant):
+    raise ValueError(constant)
+
+
+def json_shape(body):
+    """The distinct (path, kind) pairs of a body."""
+    try:
+        top = json.loads(body, parse_constant=_reject)
+    except (ValueError, TypeError):
+        return {("$", "invalid")}
+    found, waiting = set(), [("$", top)]
+    while waiting:
+        path, value = waiting.pop()
+        if isinstance(value, dict):
+            kind = "object"
+            waiting += [(f"{path}.{key}", member) for key, member in value.items()]
+        elif isinstance(value, list):
+            kind = "array"
+            waiting += [(path + "[]", element) for element in value]
+        else:
+            kind = {str: "string", bool: "boolean", type(None): "null"}.get(type(value), "number")
+        found.add((path, kind))
+    return found
+
+
+def shapes_by_run(response_rows):
+    """(run_ts, path, kind, responses, is_new) from (run_ts, part number, status, body) rows."""
+    counts = defaultdict(int)
+    for run_ts, _, _, body in set(response_rows):
+        for path, kind in json_shape(body):
+            counts[run_ts, path, kind] += 1
+    first = {}
+    for run_ts, path, kind in sorted(counts):
+        first.setdefault((path, kind), run_ts)
+    return [(*key, n, key[0] == first[key[1:]]) for key, n in counts.items()]
