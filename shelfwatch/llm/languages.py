@@ -18,12 +18,12 @@ get it with score 1.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +36,6 @@ FOLDS, HELD_OUT = 5, 0
 AMBIGUOUS = 0.6  # scores below this are ambiguous
 SHARPNESS = 6.0
 
-_LETTER = re.compile(r"[^\W\d_]")
 _BYTE = np.array([c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)], np.uint32)
 
 
@@ -137,7 +136,8 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
         model, texts = sent.value, batch.column("text")
         for row, data, offsets in text_slices(texts):
             rows = len(offsets) - 1
-            lettered = np.array([bool(_LETTER.search(t.as_py() or "")) for t in texts.slice(row, rows)])
+            # Fractions, superscripts and other numerals are no letters.
+            lettered = pc.match_substring_regex(pc.fill_null(texts.slice(row, rows), ""), r"\p{L}").to_numpy(zero_copy_only=False).copy()
             best, score = (np.zeros(rows, int), np.ones(rows)) if len(model.names) < 2 else model.decode(data, offsets)
             lettered &= bool(model.names)
             names = np.array([*model.names, UNKNOWN], object)[np.where(lettered, best, -1)]

@@ -20,12 +20,12 @@ def test_held_out_accuracy(spark):
 
 def test_odd_rows(spark):
     rows = [(k, ("the cat sat there" if k % 2 else "le chat était là") + " x" * (k % 3), "en" if k % 2 else "fr") for k in range(40)]
-    rows += [(40, None, "en"), (41, "", "fr"), (42, "123 !?", None), (43, "é", None), (44, "the cat " * 200_000, None), (None, "the cat", "en"), (1, "le chat", "fr")]
+    rows += [(40, None, "en"), (41, "", "fr"), (42, "123 !?", None), (45, "½ ² Ⅷ ①", "en"), (43, "é", None), (44, "the cat " * 200_000, None), (None, "the cat", "en"), (1, "le chat", "fr")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "'x' as score")
     found = [(r.doc_id, r.lang_pred, r.score) for r in languages.identify(docs).collect()]
     assert len(found) == len(rows)
     by_id = {k: (lang, score) for k, lang, score in found}
-    assert by_id[40] == by_id[41] == by_id[42] == ("und", 0.0)
+    assert by_id[40] == by_id[41] == by_id[42] == by_id[45] == ("und", 0.0)
     assert by_id[44][0] == "en" and by_id[43][0] in ("en", "fr")
     assert all(by_id[k][0] == ("en" if k % 2 else "fr") for k in range(2, 40))
     assert {r.lang_pred for r in languages.identify(docs.where("lang = 'en'")).collect()} == {"en", "und"}
