@@ -79,32 +79,36 @@ def random_stretches(run: str, limit: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _within(spans: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether one of the spans, which are in order and don't overlap, holds a stretch."""
+    place = bisect_right(spans, start, key=lambda span: span[0]) - 1
+    return place >= 0 and end <= spans[place][1]
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[Span]:
     """All spans of ``text`` in order of start, then kind."""
     lower = text.lower()
-    found = []
+    assigned = []
     if any(name in lower for name in NAMES):
-        found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        assigned = [m.span() for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    found = [(a, 0, b) for a, b in assigned]
     for whole in CANDIDATE.finditer(text):
         at, run = whole.start(), whole.group()
-        found += [(at + m.start(), 1, at + m.end()) for m in ACCESS.finditer(run) if len(m[0]) >= 20]
-        found += [(at + m.start(), 2, at + m.end()) for m in HEX.finditer(run) if len(m[0]) >= 24]
-        known = [(a, b) for a, _, b in found]
+        access = [(at + m.start(), at + m.end()) for m in ACCESS.finditer(run) if len(m[0]) >= 20]
+        digits = [(at + m.start(), at + m.end()) for m in HEX.finditer(run) if len(m[0]) >= 24]
+        found += [(a, kind, b) for kind, spans in ((1, access), (2, digits)) for a, b in spans]
         harmless = [m.span() for m in allowed.finditer(run)]
         between = list(zip([0, *(b for _, b in harmless)], [*(a for a, _ in harmless), len(run)]))
-        paths = [m.span() for m in PATH.finditer(run)]
-        added: list[tuple[int, int]] = []
+        paths = [(at + m.start(), at + m.end()) for m in PATH.finditer(run)]
+        holding = [assigned, access, digits, paths]
         for runs, limit in CLASSES:
+            added = []
             for part in (m for a, b in between for m in runs.finditer(run, a, b)):
-                for a, b in random_stretches(part.group(), limit):
-                    a, b = part.start() + a, part.start() + b
-                    path = bisect_right(paths, a, key=lambda p: p[0]) - 1
-                    if path >= 0 and b <= paths[path][1]:
-                        continue
-                    a, b = at + a, at + b
-                    if not any(x <= a and b <= y for x, y in (*known, *added)):
-                        added.append((a, b))
-        found += [(a, 3, b) for a, b in added]
+                start = at + part.start()
+                stretches = [(start + a, start + b) for a, b in random_stretches(part.group(), limit)]
+                added += [(a, b) for a, b in stretches if not any(_within(spans, a, b) for spans in holding)]
+            holding.append(added)
+            found += [(a, 3, b) for a, b in added]
     return sorted(found)
 
 
