@@ -11,14 +11,16 @@ restarts.
 * ``run_outcomes_stream``: per-run outcome counts, recomputed for the runs a
   batch touched.
 * ``missing_products_stream``: per-run missing products, likewise.
-* ``price_change_stream``: price changes, recomputed for the series a batch
-  touched, with late rows placed by scrape time.
+* ``price_change_stream``: price changes, continued from each series' last row;
+  only series with late rows are read again, to place those by scrape time.
 * ``latest_prices_stream``: newest price per product, kept in streaming
   state by an update-mode aggregation; deactivation applies on read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +109,16 @@ def _run(stream: DataFrame, handler, paths: StreamPaths) -> None:
     query.awaitTermination()
 
 
+@contextmanager
+def _kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that are computed once and released after use."""
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _responses_stream(spark, tables_dir, source, max_files):
     if source:
         return tables.stream_folder(spark, source, "responses", max_files)
@@ -213,6 +225,13 @@ def ingest_missing_report(spark: SparkSession, state_dir: str) -> DataFrame:
 # -- per-run outcome counts and missing products -----------------------------
 
 
+def _outcome_rates(products: DataFrame, landed: DataFrame, touched: DataFrame) -> DataFrame:
+    keyed = lookup.with_part_numbers(lookup.active(products))
+    matched = keyed.where(F.col("part_number").isNotNull()).join(resp.resolved(landed), "part_number")
+    matched = matched.select("run_ts", "product_id", lookup.outcome_column().alias("outcome"))
+    return reports.outcome_rates(reports.per_run_counts(keyed, matched, touched))
+
+
 def run_outcomes_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -228,16 +247,11 @@ def run_outcomes_stream(
     log = RecomputeLog(paths.store("outcomes"), ["run_ts"], OUTCOME_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        landing.write(batch, batch_id)
-        touched = _touched_runs(batch)
-        landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
-        keyed = lookup.with_part_numbers(lookup.active(products))
-        decided = resp.resolved(landed)
-        matched = keyed.where(F.col("part_number").isNotNull()).join(decided, "part_number")
-        matched = matched.select("run_ts", "product_id", lookup.outcome_column().alias("outcome"))
-        rates = reports.outcome_rates(reports.per_run_counts(keyed, matched, touched))
-        log.write(spark, batch_id, touched, rates)
+        with _kept(batch) as batch:
+            landing.write(batch, batch_id)
+            touched = _touched_runs(batch)
+            landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
+            log.write(spark, batch_id, touched, _outcome_rates(products, landed, touched))
 
     _run(_responses_stream(spark, tables_dir, source, max_files), handle, paths)
     return log.read(spark)
@@ -259,13 +273,12 @@ def missing_products_stream(
     log = missing_log(paths.store("missing"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        landing.write(batch, batch_id)
-        touched = _touched_runs(batch)
-        landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
-        priced = lookup.ok_outcomes_all_runs(products, landed).select("run_ts", "product_id")
-        gaps = runs.missing_pairs(lookup.active(products), priced, touched)
-        log.write(spark, batch_id, touched, gaps)
+        with _kept(batch) as batch:
+            landing.write(batch, batch_id)
+            touched = _touched_runs(batch)
+            landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
+            priced = lookup.ok_outcomes_all_runs(products, landed).select("run_ts", "product_id")
+            log.write(spark, batch_id, touched, runs.missing_pairs(lookup.active(products), priced, touched))
 
     _run(_responses_stream(spark, tables_dir, source, max_files), handle, paths)
     return log.read(spark)
@@ -274,6 +287,13 @@ def missing_products_stream(
 # -- price changes ------------------------------------------------------------
 
 
+SERIES = ["product_id", "retailer"]
+
+
+def _moment(rows: DataFrame) -> F.Column:
+    return F.struct(rows["scraped_at"], rows["id"])
+
+
 def price_change_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -281,18 +301,35 @@ def price_change_stream(
     source: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Price changes per product and retailer, as price rows arrive."""
+    """Price changes per product and retailer, as price rows arrive.
+
+    The newest row of each series is kept. Rows that come after it continue the
+    series from there, without reading older ones. A series with a row from
+    before it is worked out anew from all its landed rows.
+    """
     configure(spark)
     paths = _paths(spark, state_dir, "price-changes")
     landing = Landing(paths.store("prices"), schemas.PRICES, by_series)
-    log = RecomputeLog(paths.store("changes"), ["product_id", "retailer"], CHANGE_SCHEMA)
+    log = RecomputeLog(paths.store("changes"), SERIES, CHANGE_SCHEMA)
+    newest = RecomputeLog(paths.store("newest"), SERIES, schemas.PRICES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        landing.write(batch, batch_id)
-        touched = batch.select("product_id", "retailer").distinct()
-        landed = _landed_for(landing, spark, batch, touched, ["product_id", "retailer"])
-        log.write(spark, batch_id, touched, changes.price_changes(landed))
+        with _kept(batch) as batch:
+            landing.write(batch, batch_id)
+            timed = batch.where(F.col("scraped_at").isNotNull())
+            first = timed.groupBy(*SERIES).agg(F.min(_moment(timed)).alias("first"))
+            known = newest.read(spark).join(first, SERIES)
+            with _kept(known) as known:
+                late = known.where(F.col("first") <= _moment(known)).select(*SERIES)
+                rows = timed.unionByName(known.select(*timed.columns))
+                if not late.isEmpty():
+                    again = _landed_for(landing, spark, late, late, SERIES)
+                    rows = rows.join(late, SERIES, "left_anti").unionByName(again.select(*rows.columns))
+                log.write(spark, batch_id, late, changes.price_changes(rows))
+                last = timed.unionByName(known.select(*timed.columns)).groupBy(*SERIES).agg(
+                    F.max_by(F.struct(*timed.columns), _moment(timed)).alias("last")
+                )
+                newest.write(spark, batch_id, first, last.select("last.*"))
 
     _run(_prices_stream(spark, tables_dir, source, max_files), handle, paths)
     return log.read(spark)
@@ -335,7 +372,7 @@ def latest_prices_stream(
     log = RecomputeLog(paths.store("latest"), ["product_id"], LATEST_STATE_SCHEMA)
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        log.write(spark, batch_id, updated, updated)
+        log.write(spark, batch_id, None, updated)
 
     stream = newest_state(_prices_stream(spark, tables_dir, source, max_files))
     query = (

@@ -4,12 +4,14 @@
 goes to a folder named by the batch id and is overwritten on a replay:
 
 * ``Landing`` keeps the raw rows each micro-batch delivered.
-* ``RecomputeLog`` keeps results recomputed for the keys a micro-batch
-  touched (runs, series, products). Each batch writes its rows first and
-  then the list of keys it covers; a reader takes, per key, the rows of the
-  newest batch that covered it. A late row therefore replaces the earlier
-  answer for its key, and a half-written batch (rows without keys) is
-  ignored until its replay completes it.
+* ``RecomputeLog`` keeps results per key (a run, series or product). A batch
+  writes its rows first and then the list of keys whose earlier rows they
+  replace; rows of other keys are added to what is there. Only batches that
+  finished both count, so a half-written one is ignored until its replay.
+
+Every few batches the log merges the finished ones into a snapshot. Readers take
+the newest complete snapshot and the batches after it, so that reading doesn't
+slow down as batches pile up, and a merge that is lost changes nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from shelfwatch.sources import files
 
 BATCH = "batch"
 BUCKET = "bucket"
+MERGE_AFTER = 10  # batches that readers combine before they are merged
 
 
 def _with_batch(fields) -> StructType:
@@ -66,7 +69,7 @@ class Landing:
 
 
 class RecomputeLog:
-    """Per-key results recomputed in micro-batches; the newest batch per key wins."""
+    """Results per key, replaced or added to by micro-batches."""
 
     def __init__(self, root: str, keys: list[str], schema: StructType, partition_by: list[str] | None = None):
         self.root = root.rstrip("/")
@@ -74,25 +77,61 @@ class RecomputeLog:
         self.schema = schema
         self.partition_by = partition_by or []
 
-    def write(self, spark: SparkSession, batch_id: int, touched: DataFrame, rows: DataFrame) -> None:
-        writer = rows.select(*self.schema.fieldNames()).write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.root}/rows/{BATCH}={batch_id}")
-        touched.select(*self.keys).distinct().write.mode("overwrite").parquet(
-            f"{self.root}/keys/{BATCH}={batch_id}"
-        )
+    def write(self, spark: SparkSession, batch_id: int, replaced: DataFrame | None, rows: DataFrame) -> None:
+        """Store a batch's rows, and the keys whose earlier rows they replace: without any, their own.
+
+        The stream commits a batch before it starts the next one, so all
+        batches before this one can be merged.
+        """
+        merged, batches = self._finished(spark)
+        if sum(n < batch_id for n in batches) >= MERGE_AFTER:
+            upto = max(n for n in batches if n < batch_id)
+            self._write_rows(self._read(spark, merged, [n for n in batches if n <= upto]), self._snapshot(upto))
+        path = f"{self.root}/rows/{BATCH}={batch_id}"
+        self._write_rows(rows, path)
+        if replaced is None:  # Read back, so that a stream's rows are computed once.
+            replaced = spark.read.schema(self.schema).parquet(path)
+        replaced.select(*self.keys).distinct().write.mode("overwrite").parquet(f"{self.root}/keys/{BATCH}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        keys_path, rows_path = f"{self.root}/keys", f"{self.root}/rows"
-        if not files.exists(spark, keys_path):
+        return self._read(spark, *self._finished(spark))
+
+    def _snapshot(self, upto: int) -> str:
+        return f"{self.root}/merged/{BATCH}={upto}"
+
+    def _write_rows(self, rows: DataFrame, path: str) -> None:
+        writer = rows.select(*self.schema.fieldNames()).write.mode("overwrite")
+        (writer.partitionBy(*self.partition_by) if self.partition_by else writer).parquet(path)
+
+    def _finished(self, spark: SparkSession) -> tuple[int | None, list[int]]:
+        """The newest complete snapshot, by its last batch, and the finished batches after it."""
+
+        def complete(folder: str, after: int) -> list[int]:
+            found = (int(name.split("=")[1]) for name in files.list_dirs(spark, f"{self.root}/{folder}"))
+            newer = sorted((n for n in found if n > after), reverse=True)
+            return [n for n in newer if files.exists(spark, f"{self.root}/{folder}/{BATCH}={n}/_SUCCESS")]
+
+        merged = next(iter(complete("merged", -1)), None)
+        return merged, complete("keys", -1 if merged is None else merged)
+
+    def _read(self, spark: SparkSession, merged: int | None, batches: list[int]) -> DataFrame:
+        schema = _with_batch(self.schema.fields)
+        found = []
+        for folder, some in (("merged", [] if merged is None else [merged]), ("rows", batches)):
+            if some:
+                paths = [f"{self.root}/{folder}/{BATCH}={n}" for n in some]
+                found.append(spark.read.schema(schema).option("basePath", f"{self.root}/{folder}").parquet(*paths))
+        if not found:
             return spark.createDataFrame([], self.schema)
+        if not batches:
+            return found[0].select(*self.schema.fieldNames())
         key_schema = _with_batch([f for f in self.schema.fields if f.name in self.keys])
+        paths = [f"{self.root}/keys/{BATCH}={n}" for n in batches]
         newest = (
-            spark.read.schema(key_schema).parquet(keys_path)
+            spark.read.schema(key_schema).option("basePath", f"{self.root}/keys").parquet(*paths)
             .groupBy(*self.keys)
-            .agg(F.max(BATCH).alias(BATCH))
+            .agg(F.max(BATCH).alias("replaced"))
         )
-        schema = _with_batch(self.schema.fields)
-        rows = spark.read.schema(schema).parquet(rows_path)
-        return rows.join(newest, [*self.keys, BATCH], "left_semi").select(*self.schema.fieldNames())
+        rows = found[0] if len(found) == 1 else found[0].unionByName(found[1])
+        current = F.coalesce(F.col(BATCH) >= F.col("replaced"), F.lit(True))
+        return rows.join(newest, self.keys, "left").where(current).select(*self.schema.fieldNames())
