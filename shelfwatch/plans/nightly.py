@@ -9,9 +9,12 @@ and the append is one write job, so a run lands whole or not at all.
 
 from __future__ import annotations
 
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +63,7 @@ def _check(rows: DataFrame, products: DataFrame) -> int:
 
 
 def append_checked(
-    spark: SparkSession, products: DataFrame, base: DataFrame, rows: DataFrame, store: str
+    spark: SparkSession, products: DataFrame, base: DataFrame, rows: DataFrame, store: str, writer: str = ""
 ) -> DataFrame:
     """Check rows, give them new ids and append them; the appended rows, read back.
 
@@ -74,7 +77,7 @@ def append_checked(
         if not count:
             return spark.createDataFrame([], schemas.PRICES)
         top = price_store.reserve_ids(spark, store, base, count)
-        path = price_store.append(price_store.with_new_ids(rows, top), store)
+        path = price_store.append(price_store.with_new_ids(rows, top), store, writer=writer)
     finally:
         rows.unpersist()
     return price_store.read_append(spark, path)
@@ -281,3 +284,46 @@ def replay_nights(
     if stored is None:
         return rows.select(*OBSERVED)
     return stored.join(rows.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_semi").select(*OBSERVED)
+
+
+def parallel_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    currency: str = defaults.DEFAULT_CURRENCY,
+    store: str | None = None,
+    at_once: int = 4,
+) -> DataFrame:
+    """Price every landed run at every retailer, each as a writer of its own.
+
+    Up to ``at_once`` writers append to the one price history at the same time. A
+    writer appends all its rows or none; one that fails a check is listed in a new
+    folder under ``{store}/reports``. Writers that have finished before are skipped,
+    so the job can simply be run again after a failure. Returns all writers' rows.
+    """
+    store = store or new_work_dir(spark, "price-history")
+    products, base = tables.products(spark, tables_dir, store), tables.prices(spark, tables_dir)
+    landed = tables.retailer_responses(spark, tables_dir)
+    writers = [tuple(r) for r in landed.select("run_ts", "retailer").distinct().collect()]
+
+    def name(run_ts, retailer: str) -> str:
+        return hashlib.sha256(f"{run_ts.isoformat()} {currency} {retailer}".encode()).hexdigest()
+
+    def write(run_ts, retailer: str) -> str | None:
+        if price_store.finished_append(spark, store, name(run_ts, retailer)):
+            return None
+        own = landed.where((F.col("run_ts") == F.lit(run_ts)) & (F.col("retailer") == retailer))
+        rows = lookup.collect_prices(products, own, run_ts, retailer, currency)
+        try:
+            append_checked(spark, products, base, rows, store, name(run_ts, retailer))
+        except (RunCheckFailed, PySparkException) as error:
+            return str(error).splitlines()[0]
+        return None
+
+    with ThreadPoolExecutor(at_once) as pool:
+        errors = list(pool.map(lambda writer: write(*writer), writers))
+    failed = [(*writer, error) for writer, error in zip(writers, errors) if error]
+    report = spark.createDataFrame(failed, "run_ts timestamp, retailer string, error string")
+    report.write.parquet(f"{new_work_dir(spark, 'backfill', f'{store}/reports')}/failed_writers")
+    paths = [price_store.finished_append(spark, store, name(*writer)) for writer in writers]
+    paths = [path for path in paths if path]
+    return price_store.read_append(spark, *paths) if paths else spark.createDataFrame([], schemas.PRICES)

@@ -7,11 +7,13 @@ rows that runs have added to the history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.operators import views
 from shelfwatch.plans import defaults
-from shelfwatch.sources import tables
+from shelfwatch.session import new_work_dir
+from shelfwatch.sources import product_store, tables
 
 
 def active_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +57,21 @@ def price_history(spark: SparkSession, tables_dir: str, as_of=None, store: str |
     return views.price_history(tables.products(spark, tables_dir, store), tables.prices(spark, tables_dir, store), as_of)
 
 
+def product_history(
+    spark: SparkSession, tables_dir: str, product_id: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Every price of one product, from a copy of the history that is kept for such lookups.
+
+    Takes newly appended rows into the copy in ``store`` first. By default, the
+    history of the product with the smallest id.
+    """
+    store = store or new_work_dir(spark, "product-history")
+    if product_id is None:
+        product_id = tables.prices(spark, tables_dir).agg(F.min("product_id")).first()[0]
+    product_store.merge(spark, tables_dir, store)
+    return product_store.lookup(spark, tables_dir, store, product_id).drop("product_id")
+
+
 def view_order(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """The price history in the views' order, with positions."""
     return views.view_order(price_history(spark, tables_dir, as_of, store))
@@ -70,6 +87,11 @@ RECENT_PRICES_SQL = f"""
 SELECT * FROM prices WHERE scraped_at > {AS_OF_SQL} - INTERVAL 90 DAY
 """
 
+PRODUCT_HISTORY_SQL = """
+SELECT DISTINCT id, retailer, price, currency, in_stock, scraped_at
+FROM prices WHERE product_id = (SELECT min(product_id) FROM prices)
+"""
+
 PRODUCT_PRICES_SQL = """
 SELECT p.product_id, p.brand, p.product, p.category, p.type, p.url, p.active,
        x.id AS price_id, x.retailer, x.price, x.currency, x.in_stock, x.scraped_at

@@ -5,8 +5,9 @@ The base table is read as it is. Below the store's root lie
 * ``appended/append=.../scrape_date=...``: one folder for each append. Readers
   take only appends that finished, so a lost job never shows part of a run.
 * ``ingested``: the rows of the streaming ingest, newest answer for each run.
-* ``id_ranges``: one empty folder for each range of ids, named by its ends and
-  made before any row is written, so that no later append uses an id again.
+* ``id_ranges``: numbered files, one for each range of ids that a writer took, with
+  its last id. A writer takes the next number before it writes any row, so no two
+  writers ever share an id, even if they append at the same time or one is lost.
 
 Folders by UTC scrape date let readers with a time bound skip whole dates. The
 catalogue's snapshots may share the same root.
@@ -79,13 +80,16 @@ def reserve_ids(spark: SparkSession, root: str, base: DataFrame, count: int) ->
     """Reserve ``count`` new price ids; returns the id just below the first.
 
     They lie above every id of ``base`` and every range reserved before, even
-    if the job that reserved it was lost. One writer at a time is assumed.
+    if the job that reserved it was lost. Of several writers that try at once, one
+    gets the next range and the others try again behind it.
     """
     folder = f"{root.rstrip('/')}/{ID_RANGES}"
-    reserved = [int(name.split("-")[1]) for name in files.list_dirs(spark, folder)]
-    top = max([base.agg(F.max("id")).first()[0] or 0, *reserved])
-    files.make_dir(spark, f"{folder}/{top + 1}-{top + count}")
-    return top
+    stored = base.agg(F.max("id")).first()[0] or 0
+    while True:
+        number, last = files.read_published(spark, folder)
+        top = max(stored, int(last or 0))
+        if files.publish(spark, f"{folder}/{number + 1}", str(top + count)):
+            return top
 
 
 def with_new_ids(rows: DataFrame, top: int) -> DataFrame:
@@ -109,12 +113,19 @@ def by_scrape_date(rows: DataFrame) -> DataFrame:
     return out.repartitionByRange("scrape_date", "product_id")
 
 
-def append(rows: DataFrame, root: str, cluster: bool = True) -> str:
+def finished_append(spark: SparkSession, root: str, writer: str) -> str | None:
+    """The folder that a named writer has appended, if it finished."""
+    folder = f"{root.rstrip('/')}/{APPENDED}"
+    own = (f"{folder}/{name}" for name in files.list_dirs(spark, folder) if name.startswith(f"append={writer}."))
+    return next((path for path in own if files.exists(spark, f"{path}/_SUCCESS")), None)
+
+
+def append(rows: DataFrame, root: str, cluster: bool = True, writer: str = "") -> str:
     """Append checked rows (with ids) by UTC scrape date, in one write job.
 
     Returns the new folder. ``cluster=False`` skips the range shuffle for rows
     that already sit in few dates and are spread over tasks, such as one run's
-    rows after id assignment.
+    rows after id assignment. ``finished_append`` finds the folder of a named writer.
     """
     if cluster:
         out = by_scrape_date(rows)
@@ -122,6 +133,6 @@ def append(rows: DataFrame, root: str, cluster: bool = True) -> str:
         out = rows.select(*schemas.PRICE_COLUMNS).withColumn(
             "scrape_date", F.date_format(F.col("scraped_at"), "yyyy-MM-dd")
         )
-    path = f"{root.rstrip('/')}/{APPENDED}/append={uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/{APPENDED}/append={writer and writer + '.'}{uuid.uuid4().hex}"
     out.write.partitionBy("scrape_date").parquet(path)
     return path
