@@ -9,7 +9,7 @@ deciding a run moves a few fixed-width fields per response, never the body.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import responses as rx
@@ -102,27 +102,15 @@ def resolved(responses: DataFrame, pair: list[str] = PAIR) -> DataFrame:
 def entry_items(responses: DataFrame) -> DataFrame:
     """Counting price items of every usable entry, one row per item.
 
-    One parse and one shuffle: every landed row becomes a marker (its
-    response fingerprint and whether it has an entry) followed by its items;
-    the rows are clustered by (run_ts, part_number), and within each pair a
-    window counts the distinct responses, so only pairs with a single usable
-    response keep their items. A pair holds a handful of rows.
+    Repeats of a response, then the responses of a pair, are reduced to one row
+    before and after each shuffle, so a pair with very many rows isn't gathered.
     """
     x = extracted(responses, with_items=True)
-    item = "struct<position:int,usage:string,amount:double>"
-    marker = F.array(F.lit(None).cast(item))
-    parts = F.concat(marker, F.coalesce(F.col("items"), F.array().cast(f"array<{item}>")))
-    rows = x.select(*PAIR, "status", "fp", "has_entry", F.explode(parts).alias("it"))
-    clustered = rows.repartition(*PAIR)
-    pair = Window.partitionBy(*PAIR)
-    kinds = F.size(F.collect_set(F.struct("status", "fp")).over(pair))
-    counted = clustered.select(*PAIR, "has_entry", "it", kinds.alias("responses"))
-    keep = (F.col("responses") == 1) & F.col("has_entry") & F.col("it").isNotNull()
-    return (
-        counted.where(keep)
-        .select(*PAIR, "it.position", "it.usage", "it.amount")
-        .distinct()
-    )
+    kept = [F.first(c).alias(c) for c in ("has_entry", "items")]
+    per_response = x.groupBy(*RESPONSE_KEY).agg(*kept)
+    pairs = per_response.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("responses"), *kept)
+    usable = pairs.where((F.col("responses") == 1) & F.col("has_entry"))
+    return usable.select(*PAIR, F.inline("items"))
 
 
 def entry_names(responses: DataFrame, pair: list[str] = PAIR) -> DataFrame:

@@ -37,6 +37,16 @@ def missing_pairs(active_products: DataFrame, priced: DataFrame, run_list: DataF
     )
 
 
+def missing_counts(active_products: DataFrame, priced: DataFrame, run_list: DataFrame) -> DataFrame:
+    """(run_ts, missing): active products that each run didn't price, without listing them."""
+    n_active = active_products.select(F.count_distinct("product_id")).scalar()
+    known = priced.join(active_products.select("product_id"), "product_id", "left_semi")
+    found = known.groupBy("run_ts").agg(F.count_distinct("product_id").alias("found"))
+    return run_list.join(found, "run_ts", "left").select(
+        "run_ts", (n_active - F.coalesce(F.col("found"), F.lit(0))).alias("missing")
+    )
+
+
 def missing_streaks(active_products: DataFrame, priced: DataFrame, run_list: DataFrame) -> DataFrame:
     """Runs in a row, back from the latest, in which each active product went unpriced.
 

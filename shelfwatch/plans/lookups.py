@@ -231,10 +231,9 @@ def run_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     live = lookup.active(products)
     priced = _priced_pairs(products, responses)
     run_list = runs.runs(responses)
-    missing = runs.missing_pairs(live, priced, run_list)
     n_active = live.select(F.count(F.lit(1))).scalar()
     priced_n = priced.groupBy("run_ts").agg(F.count(F.lit(1)).alias("priced"))
-    missing_n = missing.groupBy("run_ts").agg(F.count(F.lit(1)).alias("missing"))
+    missing_n = runs.missing_counts(live, priced, run_list)
     out = run_list.join(priced_n, "run_ts", "left").join(missing_n, "run_ts", "left").select(
         "run_ts",
         n_active.alias("active_products"),

@@ -158,6 +158,17 @@ def _landed_for(landing: Landing, spark: SparkSession, batch: DataFrame, touched
 # -- incremental ingest ------------------------------------------------------
 
 
+OBSERVED = ["product_id", "retailer", "price", "currency", "in_stock", "scraped_at"]
+
+
+def _with_known_ids(observed: DataFrame, known: DataFrame) -> DataFrame:
+    """Observations with the id of the same row in ``known``; NULL where nothing equal was stored."""
+    o, k = observed.alias("o"), known.alias("k")
+    same = [F.col(f"o.{c}") == F.col(f"k.{c}") for c in ("product_id", "retailer", "scraped_at")]
+    same += [F.col(f"o.{c}").eqNullSafe(F.col(f"k.{c}")) for c in ("price", "currency", "in_stock")]
+    return o.join(k, same, "left").select(F.col("k.known_id").alias("id"), *(f"o.{c}" for c in OBSERVED))
+
+
 def missing_log(root: str) -> RecomputeLog:
     return RecomputeLog(root, ["run_ts"], MISSING_SCHEMA)
 
@@ -176,7 +187,8 @@ def incremental_ingest(
     """Price every landed run exactly once, resuming from the checkpoint.
 
     ``state_dir`` is the store that the other jobs read and write: the runs join
-    its price history and are priced against its catalogue. Before the first
+    its price history and are priced against its catalogue. When a response lands
+    late, its run is decided again, and rows that stay the same keep their ids. Before the first
     start the landed catalogue batches are applied to that catalogue, unless
     ``seed`` is false. Returns the history rows that the stream has appended.
     """
@@ -191,21 +203,20 @@ def incremental_ingest(
     missing = missing_log(paths.store("missing"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        landing.write(batch, batch_id)
-        touched = _touched_runs(batch).persist()
-        landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
-        observed = lookup.collect_all_runs(catalogue, landed, retailer, currency).persist()
-        top = price_store.reserve_ids(spark, paths.root, base, observed.count())
-        with_ids = price_store.with_new_ids(observed, top).withColumn(
-            "scrape_date", F.date_format("scraped_at", "yyyy-MM-dd")
-        )
-        history.write(spark, batch_id, touched.withColumnRenamed("run_ts", "scraped_at"), with_ids)
-        priced = observed.select(F.col("scraped_at").alias("run_ts"), "product_id")
-        gaps = runs.missing_pairs(lookup.active(catalogue), priced, touched)
-        missing.write(spark, batch_id, touched, gaps)
-        for used in (observed, touched, batch):
-            used.unpersist()
+        with _kept(batch) as batch:
+            landing.write(batch, batch_id)
+            touched = _touched_runs(batch)
+            landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
+            observed = lookup.collect_all_runs(catalogue, landed, retailer, currency)
+            known = history.read(spark, batch_id).select(*OBSERVED, F.col("id").alias("known_id"))
+            with _kept(_with_known_ids(observed, known)) as rows:
+                new = rows.where(F.col("id").isNull())
+                top = price_store.reserve_ids(spark, paths.root, base, new.count())
+                rows_with_ids = rows.where(F.col("id").isNotNull()).unionByName(price_store.with_new_ids(new, top))
+                dated = rows_with_ids.withColumn("scrape_date", F.date_format("scraped_at", "yyyy-MM-dd"))
+                history.write(spark, batch_id, touched.withColumnRenamed("run_ts", "scraped_at"), dated)
+                priced = rows.select(F.col("scraped_at").alias("run_ts"), "product_id")
+                missing.write(spark, batch_id, touched, runs.missing_pairs(lookup.active(catalogue), priced, touched))
 
     _run(_responses_stream(spark, tables_dir, source, max_files), handle, paths)
     return history.read(spark).select(
@@ -318,7 +329,7 @@ def price_change_stream(
             landing.write(batch, batch_id)
             timed = batch.where(F.col("scraped_at").isNotNull())
             first = timed.groupBy(*SERIES).agg(F.min(_moment(timed)).alias("first"))
-            known = newest.read(spark).join(first, SERIES)
+            known = newest.read(spark, batch_id).join(first, SERIES)
             with _kept(known) as known:
                 late = known.where(F.col("first") <= _moment(known)).select(*SERIES)
                 rows = timed.unionByName(known.select(*timed.columns))

@@ -93,8 +93,14 @@ class RecomputeLog:
             replaced = spark.read.schema(self.schema).parquet(path)
         replaced.select(*self.keys).distinct().write.mode("overwrite").parquet(f"{self.root}/keys/{BATCH}={batch_id}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, *self._finished(spark))
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The current rows, or those that a batch found when it first ran.
+
+        A batch that reads its own log names itself in ``before``, so that a
+        replay doesn't read what it is about to overwrite.
+        """
+        merged, batches = self._finished(spark)
+        return self._read(spark, merged, [n for n in batches if before is None or n < before])
 
     def _snapshot(self, upto: int) -> str:
         return f"{self.root}/merged/{BATCH}={upto}"
