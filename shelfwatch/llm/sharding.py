@@ -6,12 +6,15 @@ that order. A binary search finds the smallest capacity for which a greedy pass
 fills no more than the wanted number of shards; the cuts are then made as even
 as that capacity allows.
 
-The search runs on the boundaries between groups. Of those that fall into one of
-``BOUNDARIES`` equal slots of all bytes only the last counts, so what the driver
-reads is bounded, and the capacity is within one slot of the smallest possible.
+The search runs on the boundaries between groups. At first the driver reads only
+the last boundary in each of ``BOUNDARIES`` equal slots. That narrows down where
+any shard can end, and the boundaries there are read again in finer slots, until
+none is left out. So the capacity is exactly the smallest one, however many groups
+there are, and what is read at once is bounded.
 
 A document's size is its bytes and a fixed overhead; null texts have no bytes
-and form one group. A group larger than an even share has a shard to itself.
+and form one group, as do repeated rows. An empty table gives an empty result, and
+extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -45,15 +48,20 @@ def fits(ends: np.ndarray, start: int, capacity: int, shards: int) -> bool:
     return start >= ends[-1]
 
 
-def cut(ends: np.ndarray, shards: int) -> list[int]:
-    """Where each shard ends, for the smallest capacity, given the cumulated sizes at group boundaries."""
-    if not len(ends):
-        return [0] * shards
-    total = int(ends[-1])
-    low, high = -(-total // shards), total
+def capacity(ends: np.ndarray, shards: int) -> int:
+    """The smallest capacity for which the groups fit, given the cumulated sizes at their boundaries."""
+    low, high = -(-int(ends[-1]) // shards), int(ends[-1])
     while low < high:
         middle = (low + high) // 2
         low, high = (low, middle) if fits(ends, 0, middle, shards) else (middle + 1, high)
+    return low
+
+
+def cut(ends: np.ndarray, shards: int) -> list[int]:
+    """Where each shard ends, for the smallest capacity."""
+    if not len(ends):
+        return [0] * shards
+    total, low = int(ends[-1]), capacity(ends, shards)
     cuts, start = [], 0
     for left in range(shards, 0, -1):
         goal = start + (total - start) / left
@@ -65,6 +73,47 @@ def cut(ends: np.ndarray, shards: int) -> list[int]:
     return cuts
 
 
+def _reach(ends: np.ndarray, least: int, most: int, shards: int) -> list[tuple[int, int]]:
+    """Between which sizes each shard can end when filled greedily, for capacities from ``least`` to ``most``.
+
+    ``ends`` may lack boundaries, which only makes the stretches longer.
+    """
+    out, first, last = [], 0, 0
+    for _ in range(shards):
+        first, last = max(first, _next_cut(ends, first, least)), min(last + most, int(ends[-1]))
+        if out and first <= out[-1][1]:
+            out[-1] = (out[-1][0], last)
+        else:
+            out.append((first, last))
+    return out
+
+
+def _last_in_slots(groups: DataFrame, stretches: list[tuple[int, int]], slots: int) -> tuple[np.ndarray, bool]:
+    """The last boundary in each slot of the given stretches, and whether these are all boundaries there."""
+    per_slot = 1 + sum(b - a + 1 for a, b in stretches) // slots
+    slot, before = F.lit(None).cast("long"), 0
+    for a, b in stretches:
+        slot = F.when(F.col("end").between(a, b), before + F.floor((F.col("end") - a) / per_slot)).otherwise(slot)
+        before += (b - a) // per_slot + 1
+    found = groups.select("end", slot.alias("slot")).where("slot is not null").groupBy("slot")
+    rows = found.agg(F.max("end").alias("last"), F.count(F.lit(1)).alias("n")).collect()
+    return np.array(sorted(r["last"] for r in rows), np.int64), all(r.n == 1 for r in rows)
+
+
+def boundaries(groups: DataFrame, shards: int, slots: int = BOUNDARIES) -> np.ndarray:
+    """The boundaries that decide the smallest capacity, from groups with their ``end`` and ``bytes``."""
+    top = groups.agg(F.max("end").alias("end"), F.max("bytes").alias("bytes")).first()
+    if not top.end:
+        return np.zeros(0, np.int64)
+    ends, complete = _last_in_slots(groups, [(1, top.end)], slots)
+    while not complete:
+        least = max(-(-top.end // shards), top.bytes)
+        more, complete = _last_in_slots(groups, _reach(ends, least, capacity(ends, shards), shards), slots)
+        ends = np.union1d(ends, more)
+        slots *= 2  # Many shards of very small groups leave more to read.
+    return ends
+
+
 def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """doc_id, size, text_crc32, law, shard, slot and grown_shard for every row of ``docs`` (doc_id, text)."""
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
@@ -84,10 +133,7 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     ranked = ranked.withColumn("place", seat * per_seat + turn).withColumn("stretch", F.floor(F.col("place") / _STRETCH))
     placed = materialise(_with_ends(ranked), "groups")
 
-    total = placed.agg(F.max("end")).first()[0] or 0
-    slot = F.floor((F.col("end") - F.col("bytes")) * BOUNDARIES / max(1, total))
-    ends = sorted(r[0] for r in placed.groupBy(slot).agg(F.max("end")).select("max(end)").collect())
-    cuts = cut(np.array(ends, np.int64), shards)
+    cuts = cut(boundaries(placed, shards), shards)
     of_shard = sum(((F.col("end") > c).cast("int") for c in cuts), F.lit(0))
     placed = placed.select("content", "place", of_shard.alias("shard"))
 

@@ -50,3 +50,14 @@ def test_smallest_capacity():
         cuts = sharding.cut(np.cumsum(sizes), shards)
         assert len(cuts) == shards and cuts[-1] == sum(sizes)
         assert max(b - a for a, b in zip([0, *cuts], cuts)) == best[-1]
+
+
+def test_few_slots_give_the_same_capacity(spark):
+    rng = np.random.default_rng(4)
+    for sizes, shards in ((rng.integers(1, 400, 5000), 7), (rng.integers(1, 9, 3000), 40), (np.append(rng.integers(1, 50, 900), 9000), 5)):
+        ends = np.cumsum(sizes)
+        groups = spark.createDataFrame(list(zip(ends.tolist(), sizes.tolist())), "end long, bytes long")
+        few = sharding.boundaries(groups, shards, slots=300)
+        assert len(few) < len(ends) and sharding.capacity(few, shards) == sharding.capacity(ends, shards)
+        cuts = sharding.cut(few, shards)
+        assert max(np.diff([0, *cuts])) == sharding.capacity(ends, shards) and cuts[-1] == ends[-1]
