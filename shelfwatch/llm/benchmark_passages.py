@@ -8,8 +8,13 @@ window of some item; an item of fewer words is one window as a whole. Words
 inside an occurrence of a window are hit, and a document of which at least a
 twentieth is hit is contaminated.
 
-The automaton is sent to all executors, so a benchmark is cut into parts of at
-most ``PART_WORDS`` words; a larger one takes several passes over the
+``without_passages`` drops contaminated documents. ``cut_passages`` keeps them
+and removes the passages themselves: spans of at least a given number of words,
+and all spans of a text of which at least a given share is hit.
+
+The automaton is sent to all executors and takes about 600 bytes a word in each
+of their Python processes, so a benchmark is cut into parts of at most
+``PART_WORDS`` words, or 250 MB; a larger one takes several passes over the
 documents, whose hits are then joined. Items without words occur nowhere, and
 rows that repeat an item id count as one item. A document without text has no
 words and is clean.
@@ -17,8 +22,10 @@ words and is clean.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +35,8 @@ from shelfwatch.session import materialise
 
 WINDOW = 13
 SHARE = 20  # a document is contaminated if SHARE times its hit words reach its words
-PART_WORDS = 2_000_000
+PART_WORDS = 400_000
+LONG = 13  # hit spans of this many words are cut from any text
 
 _KEPT = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -39,6 +47,27 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_KEPT).split()
 
 
+def without_spans(text: str, spans: list[tuple[int, int]], longest: int, share: int) -> str:
+    """``text`` without hit words in spans of ``longest`` words, or in all spans if a ``share``-th of the text is hit.
+
+    What lies between the words of a span goes too; the spaces and marks around it stay.
+    """
+    data = text.encode()
+    words = [m.span() for m in re.finditer(rb"[^ ]+", data.translate(_KEPT))]
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            start, end = joined[-1][0], max(end, joined.pop()[1])
+        joined.append((start, end))
+    every = share * sum(end - start for start, end in joined) >= len(words)
+    kept, upto = [], 0
+    for start, end in joined:
+        if every or end - start >= longest:
+            kept.append(data[upto : words[start][0]])
+            upto = words[end - 1][1]
+    return b"".join([*kept, data[upto:]]).decode()
+
+
 class Passages:
     """A suffix automaton over items' words that knows which items hold each window."""
 
@@ -159,7 +188,7 @@ def _passes(docs: DataFrame, benchmark: DataFrame, part_words: int) -> DataFrame
             yield pa.RecordBatch.from_pylist(out, pa.schema(fields))
 
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        texts = texts.withColumn("text_hash", F.xxhash64("text") if parts > 1 else F.lit(0).cast("long"))
+        texts = texts.withColumn("text_hash", F.xxhash64("text"))
         found.append(tables.map_batches(texts, step, schema))
     if parts == 1:
         return found[0]
@@ -200,6 +229,32 @@ def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return docs.join(tables.small_side(materialise(found, "contaminated"), 16), "doc_id", "left_anti")
 
 
+def cut_passages(
+    docs: DataFrame, benchmark: DataFrame, longest: int = LONG, share: int = SHARE, part_words: int = PART_WORDS
+) -> DataFrame:
+    """``docs`` with benchmark passages removed from their texts; all rows and columns stay.
+
+    A hit span goes if it has ``longest`` words or more. If ``share`` times the hit
+    words of a text reach its words, all its hit spans go. Texts without such
+    spans, null ones included, stay as they are. A benchmark of several parts takes
+    one pass for each, and spans that a cut creates by joining its ends are not
+    looked for again.
+    """
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        rows = zip(texts, starts, ends)
+        return pd.Series([None if a is None else without_spans(t, list(zip(a, b)), longest, share) for t, a, b in rows], dtype=object)
+
+    found = _passes(docs, benchmark, part_words).where(F.size("spans") > 0)
+    found = materialise(found.dropDuplicates(["doc_id", "text_hash"]).select("doc_id", "text_hash", "spans"), "passages")
+    text = F.col("text").cast("string")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("of"), F.xxhash64(text).alias("hash"))
+    rows = rows.join(found, F.col("of").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left")
+    hit = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("string"))
+    rows = rows.withColumn("left", F.coalesce(cut(hit, "spans.start", "spans.end"), F.col("row.text")))
+    return rows.select(*(F.col("left").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+
+
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
     return find_passages(tables.read(spark, tables_dir, "documents"), tables.read(spark, tables_dir, "benchmark"))

@@ -68,3 +68,25 @@ def test_contaminated_documents_go(spark):
     docs = spark.createDataFrame([(1, f"x {item}", "a"), (2, "clean text", "b"), (3, None, "c"), (4, item + " y" * 1000, "d")], "doc_id long, text string, spans string")
     left = benchmark_passages.without_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert sorted(rows(left)) == sorted(rows(docs.where("doc_id != 1")))
+
+
+@pytest.mark.parametrize("part_words", [400_000, 30])
+def test_passages_are_cut(spark, part_words):
+    item, short = " ".join(f"w{k}" for k in range(20)), "one, two three"
+    texts = [
+        ("Before: " + item.replace(" ", ", ").upper() + "! After. " + "y " * 1000, "Before: ! After. " + "y " * 1000),
+        (item, ""),
+        ("é " * 10 + item[: item.index(" w12")] + " é", None),  # twelve words are no passage
+        ("Say One two; THREE. " + "y " * 10, "Say . " + "y " * 10),
+        ("Say one two three. " + "y " * 1000, None),  # too short to go from a long text
+        (f"{item} x {item} {short} z", " x  z"),
+        ("clean \x00 text", None), ("", None), (None, None),
+    ]
+    rows = [(k if k != 1 else None, text, "x", k) for k, (text, _) in enumerate(texts)] * 2 + [(0, "another text with this id", "x", 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, row long")
+    items = spark.createDataFrame([(1, item), (2, short), (3, " ".join(item.split()[5:19])), (4, None)], "item_id long, text string")
+    left = benchmark_passages.cut_passages(docs, items, part_words=part_words)
+    after = {k: text if cut is None else cut for k, (text, cut) in enumerate(texts)} | {20: "another text with this id"}
+    assert left.columns == docs.columns
+    assert sorted(map(str, left.collect())) == sorted(str(r) for r in spark.createDataFrame([(i, after[k], s, k) for i, _, s, k in rows], docs.schema).collect())
+    assert benchmark_passages.cut_passages(docs.limit(0), items).count() == 0
