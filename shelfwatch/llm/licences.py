@@ -1,6 +1,6 @@
-"""Find licence notices in texts: winnowed fingerprints, then banded alignment.
+"""Find licence notices and whole licences in texts: winnowed fingerprints, then banded alignment.
 
-Templates of licence notices are reduced to fingerprints: every run of three
+Templates, the short notices below and the licence texts in ``licence_texts``, are reduced to fingerprints: every run of three
 words is hashed, and of each four runs in a row the smallest hash is kept. An
 inverted index leads from a fingerprint to the places where templates hold it.
 A text's fingerprints that meet the index give candidates, each a template and
@@ -9,17 +9,26 @@ alignment table between template and text is filled in, so words may be changed,
 added or missing. A candidate is reported if its matched words cover enough of
 the template.
 
+A whole licence is cut into sections, which are looked up and aligned on their own,
+so text may be added between them. Sections found in order count as one match.
+As common phrases occur in every long text, a section is only aligned where
+several of its fingerprints meet the index.
+
 Winnowing keeps a fingerprint of every shared stretch of six words. Templates of
 fewer than six words keep all their runs, and so do texts when they are looked
 up, so short notices are found as well. Words are letters, digits and non-ASCII
-characters with A-Z lower-cased. A null text has no notices.
+characters with A-Z lower-cased. A null text has no notices. Each row stands for itself, so
+repeated rows get equal notices, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
 
 import pyarrow as pa
 import xxhash
@@ -31,6 +40,8 @@ from shelfwatch.llm import tables
 RUN, WINDOW = 3, 4
 BAND = 8
 COVERAGE = 0.8
+SECTION = 75  # words; templates of up to twice as many are one section
+MET = 1 / 8  # the share of a section's fingerprints that must meet the index
 
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -91,6 +102,14 @@ TEMPLATES = (
     ("AGPL-3.0-or-later", _GNU.format("program", "Affero General", "3")),
 )
 
+
+@cache
+def known_templates() -> tuple[tuple[str, str], ...]:
+    """The notices and the whole licence texts, by licence identifier."""
+    texts = sorted(files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name)
+    return TEMPLATES + tuple((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in texts)
+
+
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
@@ -135,47 +154,104 @@ def align(template: list[str], words: list[str], shift: int) -> tuple[int, int,
     return matched, start, -end
 
 
+def sections(words: list[str]) -> list[list[str]]:
+    """``words`` in pieces of SECTION or more; up to twice as many are one piece."""
+    n = max(1, len(words) // SECTION) if len(words) > 2 * SECTION else 1
+    return [words[k * len(words) // n : (k + 1) * len(words) // n] for k in range(n)]
+
+
+def clusters(shifts: list[int], fewest: int) -> Iterator[int]:
+    """The middle of each run of at least ``fewest`` shifts that one band covers."""
+    shifts, k = sorted(shifts), 0
+    while k + fewest <= len(shifts):
+        if shifts[k + fewest - 1] - shifts[k] > BAND:
+            k += 1
+            continue
+        end = k + fewest
+        while end < len(shifts) and shifts[end] - shifts[k] <= BAND:
+            end += 1
+        yield shifts[(k + end) // 2]
+        k = end
+
+
 class Index:
     """Winnowed fingerprints of templates, by hash."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...]):
-        self.templates = [(name, word_spans(text)[0]) for name, text in templates]
+        self.names = [name for name, _ in templates]
+        self.sizes: list[int] = []
+        self.sections: list[tuple[int, int, list[str], int]] = []  # template, place in it, words, fewest fingerprints
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for number, (_, words) in enumerate(self.templates):
-            for place, value in winnow(runs(words)).items():
-                self.places[value].append((number, place))
-        self.firsts = {words[place] for number, (_, words) in enumerate(self.templates) for place in winnow(runs(words))}
+        self.firsts: set[str] = set()
+        for template, (_, text) in enumerate(templates):
+            words = word_spans(text)[0]
+            self.sizes.append(len(words))
+            for part, piece in enumerate(sections(words)):
+                kept = winnow(runs(piece))
+                for place, value in kept.items():
+                    self.places[value].append((len(self.sections), place))
+                    self.firsts.add(piece[place])
+                fewest = int(len(kept) * MET) if len(piece) >= SECTION else 1
+                self.sections.append((template, part, piece, fewest))
 
-    def find(self, text: str, coverage: float) -> list[tuple[int, int, str, float]]:
-        """Start, end, licence and coverage of each notice, without those that a better one overlaps."""
-        words, spans = word_spans(text)
-        candidates = set()
+    def _matches(self, words: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
+        """Template, first and last word, section and matched words of each aligned section."""
+        shifts: dict[int, set[tuple[int, int]]] = defaultdict(set)
         for at, word in enumerate(words):
             if word in self.firsts:
                 value = xxhash.xxh3_64_intdigest(" ".join(words[at : at + RUN]))
-                candidates.update((number, at - place) for number, place in self.places.get(value, ()))
+                for number, place in self.places.get(value, ()):
+                    shifts[number].add((at - place, place))
+        for number, met in shifts.items():
+            template, part, piece, fewest = self.sections[number]
+            if fewest > 1:
+                near = clusters([shift for shift, _ in met], fewest)
+            else:  # shifts in a row are the same match, seen from its next fingerprint
+                near = {shift for shift, _ in met}
+                near = [shift for shift in sorted(near) if shift - 1 not in near]
+            for shift in near:
+                matched, start, end = align(piece, words, shift)
+                if 2 * matched >= len(piece):
+                    yield template, start, end, part, matched
+
+    def _joined(self, words: list[str]) -> Iterator[tuple[int, int, int, int]]:
+        """Template, first and last word, and matched words of the best series of sections up to each one.
+
+        Sections follow each other in order. A series takes at most twice the template's words.
+        """
+        best: dict[int, dict[int, tuple[int, int, int]]] = defaultdict(dict)  # by section: matched words, first, last
+        for template, start, end, part, matched in sorted(self._matches(words)):
+            series, longest = best[template], 2 * self.sizes[template]
+            before = (old for p, old in series.items() if p < part and old[2] < start + BAND and end - old[1] < longest)
+            most, first, _ = max(before, default=(0, start, 0))
+            found = (most + matched, first, end)
+            old = series.get(part, (0, 0, 0))
+            if found >= old or end - old[1] >= longest:
+                series[part] = found
+            yield template, first, end, most + matched
+
+    def find(self, text: str, coverage: float) -> list[tuple[int, int, str, float]]:
+        """Start, end, licence and coverage of each notice, without those that a better one overlaps."""
+        words, spans = word_spans(text)
         found = []
-        last: dict[int, int] = {}
-        for number, shift in sorted(candidates):
-            if number in last and shift <= last[number] + 1:  # the same match, seen from its next fingerprint
-                last[number] = shift
-                continue
-            last[number] = shift
-            name, template = self.templates[number]
-            matched, start, end = align(template, words, shift)
-            if matched >= coverage * len(template):
-                found.append((matched, matched / len(template), spans[start][0], spans[end][1], name))
+        for template, start, end, matched in self._joined(words):
+            if matched >= coverage * self.sizes[template]:
+                found.append((matched, matched / self.sizes[template], spans[start][0], spans[end][1], self.names[template]))
         kept: list[tuple[int, int, str, float]] = []
         for _, share, start, end, name in sorted(found, key=lambda f: (-f[0] * f[1], f[2:])):
-            if all(end <= a or b <= start for a, b, _, _ in kept):
-                kept.append((start, end, name, share))
-        return sorted(kept)
+            at = bisect_left(kept, (start, end))
+            if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or end <= kept[at][0]):
+                kept.insert(at, (start, end, name, share))
+        return kept
+
 
+def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] | None = None, coverage: float = COVERAGE) -> DataFrame:
+    """doc_id, n_notices and notices (licence, coverage, start and end in code points) for every row of ``docs``.
 
-def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
-    """doc_id, n_notices and notices (licence, coverage, start and end in code points) for every row of ``docs``."""
+    ``templates`` are pairs of a licence identifier and a text, by default all known ones.
+    """
     fields = pa.list_(pa.struct([("licence", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
-    sent = docs.sparkSession.sparkContext.broadcast(Index(templates))
+    sent = docs.sparkSession.sparkContext.broadcast(Index(templates or known_templates()))
 
     def step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         found = [sent.value.find(t.as_py() or "", coverage) for t in batch.column("text")]

@@ -1,5 +1,7 @@
 """Licence notices: exact lines, changed words, and texts without any."""
 
+import random
+
 from shelfwatch.llm import licences, tables
 from tests.conftest import tables_dir
 
@@ -52,3 +54,55 @@ def test_close_relatives_are_told_apart():
     )
     assert [n for _, _, n, _ in index.find(lesser, licences.COVERAGE)] == ["LGPL-3.0"]
     assert [n for _, _, n, _ in index.find(header, licences.COVERAGE)] == ["GPL-2.0-or-later"]
+
+
+def changed(words, rng, share):
+    """Words of which some are replaced or missing, with text added now and then."""
+    out = []
+    for k, word in enumerate(words):
+        if rng.random() >= share:
+            out.append("other" if rng.random() < share else word)
+        if k % 400 == 399:
+            out += ["added"] * 30
+    return out
+
+
+def most_in_order(a, b):
+    """The most words of ``a`` found in order in ``b``, from the full table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = row
+        row = [0]
+        for k, y in enumerate(b):
+            row.append(max(row[k], before[k + 1], before[k] + (x == y)))
+    return row[-1]
+
+
+def test_whole_licences():
+    rng = random.Random(7)
+    known = licences.known_templates()
+    index = licences.Index(known)
+    for name, text in known[len(licences.TEMPLATES) :]:
+        [(start, end, found, share)] = index.find(f"# {text} #", licences.COVERAGE)
+        assert (found, share) == (name, 1.0) and end - start > 0.95 * len(text.strip())
+        words = changed(text.split(), rng, 0.04)
+        [(_, _, found, share)] = index.find(" ".join(words), licences.COVERAGE)
+        assert found == name and licences.COVERAGE <= share < 1
+    twice = index.find(f"{text} and again {text}", licences.COVERAGE)
+    assert [(n, c) for _, _, n, c in twice] == [(name, 1.0)] * 2
+    half = text[: len(text) // 2]
+    assert name not in [n for _, _, n, _ in index.find(half, licences.COVERAGE)]
+
+
+def test_changed_words_match_the_full_table():
+    rng = random.Random(8)
+    for name, text in licences.TEMPLATES:
+        template = licences.word_spans(text)[0]
+        words = changed(template, rng, 0.05)
+        assert licences.align(template, words, 0)[0] == most_in_order(template, words), name
+
+
+def test_any_templates(spark):
+    docs = spark.createDataFrame([(1, "All of this may be used by anybody."), (1, "all of this")], "doc_id long, text string")
+    found = licences.find_licences(docs, (("own", "may be used by anybody"),)).collect()
+    assert sorted((r.doc_id, [n.licence for n in r.notices]) for r in found) == [(1, []), (1, ["own"])]
