@@ -21,6 +21,8 @@ BOM = "﻿"
 # a CR not followed by LF. Possessive loops keep the regex engine's stack shallow.
 TEXT = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"({TEXT}(?:,{TEXT})*+)(?:\r?\n|$)"
+# The first record that isn't blank.
+HEADER = rf"^(?:\r?\n)*+{RECORD}"
 FIELD = rf"(?:^|(?<=,))({TEXT})"
 # The inside of a field's quoted section, and what follows it.
 QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
@@ -41,23 +43,17 @@ def records(files: DataFrame) -> DataFrame:
     """file, batch, record, fields (array of field text), header (array).
 
     Blank lines are skipped; the first non-blank record is the header and
-    data records are numbered from 1.
+    data records are numbered from 1. A record's row carries its file's header,
+    never the whole text, so memory and work stay in proportion to the file.
     """
     text = F.regexp_replace(F.col("content"), "^" + BOM, "")
-    recs = F.filter(F.regexp_extract_all(text, F.lit(RECORD), 1), lambda r: r != "")
-    split = files.select("file", "batch", recs.alias("recs"))
-    exploded = split.select(
-        "file",
-        "batch",
-        _fields(F.col("recs")[0]).alias("header"),
-        F.posexplode(F.slice(F.col("recs"), 2, F.size("recs"))).alias("pos", "text"),
+    headed = files.select(
+        "file", "batch", text.alias("text"), _fields(F.regexp_extract(text, HEADER, 1)).alias("header")
     )
-    return exploded.select(
-        "file",
-        "batch",
-        (F.col("pos") + 1).cast("int").alias("record"),
-        _fields(F.col("text")).alias("fields"),
-        "header",
+    found = F.filter(F.regexp_extract_all(F.col("text"), F.lit(RECORD), 1), lambda r: r != "")
+    exploded = headed.select("file", "batch", "header", F.posexplode(found).alias("record", "line"))
+    return exploded.where(F.col("record") > 0).select(
+        "file", "batch", "record", _fields(F.col("line")).alias("fields"), "header"
     )
 
 

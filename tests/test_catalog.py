@@ -77,6 +77,24 @@ def test_csv_scan_matches_python_csv_on_landed_files(spark, folder):
     assert_same_rows(got, [tuple(norm(v) for v in r) for r in expected])
 
 
+def test_csv_scan_skips_blank_lines_before_the_header(spark):
+    files = _files(spark, [
+        ("2026-01-04", "\r\n\nproduct_id,brand\n\n12,A\n13,B"),
+        ("2026-01-04", "product_id,brand\r\n"),
+        ("2026-01-04", ""),
+    ])
+    got = catalog_csv.scan(files).select("file", "record", "product_id", "brand").collect()
+    assert [tuple(r) for r in got] == [("f0.csv", 1, "12", "A"), ("f0.csv", 2, "13", "B")]
+
+
+def test_csv_records_carry_their_header_but_not_the_whole_file(spark):
+    node = catalog_csv.scan(_files(spark, TRICKY))._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Generate":
+        node = node.children().apply(0)
+    carried = [node.output().apply(i).name() for i in range(node.output().size())]
+    assert carried == ["file", "batch", "header", "record", "line"]
+
+
 def test_normalize_rules(spark):
     feed = catalog.normalize(catalog.drop_blank_ids(catalog_csv.scan(_files(spark, TRICKY))))
     rows = {(r.file, r.record): r for r in feed.collect()}
