@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,13 @@ def product_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def moment_key() -> F.Column:
+    """The order of ``newest_first`` as one fixed-width number, the newest highest."""
+    ten_to_19 = F.lit(Decimal(10**19)).cast("decimal(20,0)")
+    micros = F.coalesce(F.unix_micros("scraped_at"), F.lit(2**63 - 1)).cast("decimal(19,0)")
+    return (micros * ten_to_19).cast("decimal(38,0)") + F.col("id").cast("decimal(38,0)")
+
+
 def newest_first(*partition_cols: str) -> Window:
     """NULL scraped_at first, then the latest time, then the highest id."""
     return Window.partitionBy(*partition_cols).orderBy(
@@ -70,13 +79,20 @@ def newest_first(*partition_cols: str) -> Window:
 def newest_rows(prices: DataFrame, *keys: str) -> DataFrame:
     """The newest price row per key.
 
-    ``row_number() == 1`` is planned as a WindowGroupLimit: every map task
-    keeps only its own newest row per key before the shuffle, so a product
-    holding a large share of the history sends one row per task, not all of
-    its rows, to a single reducer.
+    First the newest row per key and text column (retailer or currency, which
+    have few values): all else has a fixed width, so this is a hash aggregate
+    that every map task begins before the shuffle. It sorts nothing and holds one row a
+    group, also where one product has a large share of the history. The
+    window then chooses among these few.
     """
-    ranked = prices.withColumn("_rank", F.row_number().over(newest_first(*keys)))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    kinds = dict(prices.dtypes)
+    texts = [c for c in prices.columns if c not in keys and kinds[c] == "string"]
+    others = [c for c in prices.columns if c not in (*keys, *texts)]
+    newest = prices.withColumn("_moment", moment_key()).groupBy(*keys, *texts).agg(
+        *[F.max_by(c, "_moment").alias(c) for c in others]
+    )
+    ranked = newest.withColumn("_rank", F.row_number().over(newest_first(*keys)))
+    return ranked.where(F.col("_rank") == 1).select(*prices.columns)
 
 
 def latest_prices(products: DataFrame, prices: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import pytest
 
+from shelfwatch.operators import views as operators
 from shelfwatch.plans import views
+from shelfwatch.sources import tables
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for, tables_dir
 
@@ -38,3 +40,15 @@ def test_view_order_positions_follow_the_order(spark):
     keys = [(r.product_id.encode("utf-8"), -r.scraped_at.timestamp()) for r in rows]
     assert keys == sorted(keys)
     assert len(rows) == views.price_history(spark, d).count()
+
+
+def test_newest_rows_sort_no_price_rows(spark):
+    newest = operators.newest_rows(tables.prices(spark, tables_dir("sf0.01")), "product_id", "retailer")
+    plan = newest._jdf.queryExecution().sparkPlan()
+    kinds = []
+    while plan.children().size():
+        kinds.append(plan.nodeName())
+        plan = plan.children().apply(0)
+    # Below the window there are only hash aggregates: map tasks hold a row a group.
+    assert "HashAggregate" in kinds and "SortAggregate" not in kinds
+    assert kinds.index("Window") < kinds.index("HashAggregate")
