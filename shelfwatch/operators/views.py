@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HISTORY_DAYS = 90
+# A join sends at most about this many price rows of one product to one task.
+ROWS_TOGETHER = 1_000_000
 
 PRODUCT_ATTRS = ["product_id", "brand", "product", "category", "type"]
 LATEST_COLUMNS = [
@@ -49,6 +51,24 @@ def recent_prices(prices: DataFrame, as_of, days: int = HISTORY_DAYS) -> DataFra
     return recent
 
 
+def with_products(products: DataFrame, prices: DataFrame, together: int = ROWS_TOGETHER) -> DataFrame:
+    """Price rows joined to their products, those of a product with very many in several parts.
+
+    Only the few products with more than ``together`` rows are split; their
+    attributes are repeated once a part. Without any, it is a plain join.
+    """
+    rows = F.count(F.lit(1))
+    known = prices.where(F.col("product_id").isNotNull())
+    large = known.groupBy("product_id").agg(rows.alias("n")).where(F.col("n") > together).collect()
+    if not large:
+        return products.join(prices, "product_id", "inner")
+    counts = F.create_map(*[F.lit(v) for r in large for v in (r["product_id"], -(-r["n"] // together))])
+    parts = F.coalesce(F.try_element_at(counts, F.col("product_id")), F.lit(1))
+    spread = F.pmod(F.xxhash64(*[c for c in prices.columns if c != "product_id"]), parts).cast("int")
+    repeated = products.withColumn("_part", F.explode(F.sequence(F.lit(0), parts.cast("int") - 1)))
+    return repeated.join(prices.withColumn("_part", spread), ["product_id", "_part"], "inner").drop("_part")
+
+
 def product_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
     """Every price row joined to its product, active or not."""
     p = products.select(*PRODUCT_ATTRS, "url", "active")
@@ -56,7 +76,7 @@ def product_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
         F.col("id").alias("price_id"), "product_id", "retailer", "price",
         "currency", "in_stock", "scraped_at",
     )
-    return p.join(q, "product_id", "inner").select(
+    return with_products(p, q).select(
         *PRODUCT_ATTRS, "url", "active", "price_id", "retailer", "price",
         "currency", "in_stock", "scraped_at",
     )
@@ -138,7 +158,7 @@ def price_history(products: DataFrame, prices: DataFrame, as_of, days: int = HIS
         cols.append("scrape_date")
     recent = recent_prices(prices.select(*cols), as_of, days)
     attrs = products.select(*PRODUCT_ATTRS)
-    joined = attrs.join(recent, "product_id", "inner")
+    joined = with_products(attrs, recent)
     return joined.select(
         *PRODUCT_ATTRS, "price", "currency", "in_stock",
         F.to_date("scraped_at").alias("date"), "scraped_at",

@@ -1,6 +1,7 @@
 """The views and history joins against their check SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.operators import views as operators
 from shelfwatch.plans import views
@@ -42,6 +43,18 @@ def test_view_order_positions_follow_the_order(spark):
     assert len(rows) == views.price_history(spark, d).count()
 
 
+def test_product_with_very_many_prices_is_joined_in_parts(spark):
+    d = tables_dir("sf0.01")
+    products, prices = tables.products(spark, d).select("product_id", "brand"), tables.prices(spark, d)
+    joined = operators.with_products(products, prices, together=2_000)
+    assert joined.columns == products.join(prices, "product_id").columns
+    assert_same_rows(spark_rows(joined), spark_rows(products.join(prices, "product_id")))
+    # The largest product holds a tenth of the rows; no join key holds as many.
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "_part" in plan
+    assert prices.groupBy("product_id").count().agg(F.max("count")).first()[0] > 10_000
+
+
 def test_newest_rows_sort_no_price_rows(spark):
     newest = operators.newest_rows(tables.prices(spark, tables_dir("sf0.01")), "product_id", "retailer")
     plan = newest._jdf.queryExecution().sparkPlan()
