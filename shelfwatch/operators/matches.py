@@ -27,6 +27,16 @@ def named(products: DataFrame) -> DataFrame:
     return products.where(F.col("active")).select("product_id", "category", "type", kept.alias("words"))
 
 
+def _holders(searched: DataFrame, index: DataFrame) -> DataFrame:
+    """Each searched name with the names that hold its ``word``.
+
+    A few names can have very many holders, so the names are dealt over all of the
+    session's shuffle partitions, however small they are by themselves.
+    """
+    tasks = int(searched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return searched.repartition(tasks, "category", "word").join(index, ["category", "word"])
+
+
 def _best(pairs: DataFrame) -> DataFrame:
     """Per own name: its best match, shared words, and words in both together."""
     shared = F.size(F.array_intersect("words", "other_words"))
@@ -56,13 +66,13 @@ def best_matches(products: DataFrame) -> DataFrame:
         .join(frequency, ["category", "word"])
         .groupBy("category", "words").agg(rarest.alias("ordered"))
     )
-    first = _best(searched.withColumn("word", F.element_at("ordered", 1)).join(index, ["category", "word"]))
+    first = _best(_holders(searched.withColumn("word", F.element_at("ordered", 1)), index))
     size, shared, total = F.size("words"), F.col("best.shared"), F.col("best.total")
     # As good a match shares this many words, so it can't lack all of the rarer ones.
     needed = F.ceil(shared * size / total - F.lit(1e-9)).cast("int")
     rare = F.slice("ordered", F.lit(2), F.greatest(F.size("ordered") - needed, F.lit(0)))
     other_size = F.size("other_words")
-    more = first.withColumn("word", F.explode(rare)).join(index, ["category", "word"]).where(
+    more = _holders(first.withColumn("word", F.explode(rare)), index).where(
         (other_size * total >= shared * size) & (size * total >= shared * other_size)
     )
     found = first.unionByName(_best(more)).groupBy("category", "words").agg(F.min("best").alias("best"))

@@ -39,3 +39,12 @@ def test_matches_equal_all_pairs_on_few_words(spark, seed):
     con.execute("CREATE TABLE prices (product_id VARCHAR, price DECIMAL(8, 2), scraped_at TIMESTAMP, id BIGINT)")
     expected = duck_rows(con, analytics.COMPETITOR_MATCHES_SQL, COLUMNS[:3])
     assert_same_rows(spark_rows(matches.best_matches(products), COLUMNS[:3]), expected)
+
+
+def test_search_is_dealt_over_all_tasks(spark):
+    # The names to search are few, but each can be compared with very many others.
+    found = matches.best_matches(spark.read.schema(schemas.PRODUCTS).parquet(f"{tables_dir('sf0.01')}/products.parquet"))
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "RepartitionByExpression" in line]
+    assert dealt and all(line.endswith(f", {tasks}") for line in dealt)
