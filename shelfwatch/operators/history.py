@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import views
@@ -20,6 +20,18 @@ def dedup(prices: DataFrame) -> DataFrame:
     return prices.distinct()
 
 
+def dedup_in_order(prices: DataFrame, order: list[str]) -> DataFrame:
+    """The rows without their copies, range-partitioned and sorted by ``order``.
+
+    Copies have equal sort keys, so the sort puts them side by side, where all
+    but one are dropped: the history is shuffled and sorted only once.
+    """
+    columns = [*order, *(c for c in prices.columns if c not in order)]
+    copies = Window.partitionBy(*columns).orderBy(*order)
+    numbered = prices.repartitionByRange(*order).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).drop("_copy").sortWithinPartitions(*order)
+
+
 def recent_rows(prices: DataFrame, as_of, cols: list[str]) -> DataFrame:
     """Recent price rows, one per id, with ``cols``."""
     dated = ["scrape_date"] if "scrape_date" in prices.columns else []

@@ -23,8 +23,7 @@ def prices_dedup(spark: SparkSession, tables_dir: str, out: str | None = None) -
     the rest by Parquet statistics, without one small folder per day.
     """
     out = out or new_work_dir(spark, "prices-dedup")
-    cleaned = history.dedup(tables.prices(spark, tables_dir))
-    ordered = cleaned.repartitionByRange("scraped_at", "id").sortWithinPartitions("scraped_at", "id")
+    ordered = history.dedup_in_order(tables.prices(spark, tables_dir), ["scraped_at", "id"])
     ordered.write.mode("errorifexists").parquet(f"{out}/prices")
     return spark.read.schema(schemas.PRICES).parquet(f"{out}/prices")
 
