@@ -30,7 +30,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from shelfwatch import schemas
 from shelfwatch.operators import changes, lookup, reports, runs
 from shelfwatch.operators import responses as resp
-from shelfwatch.operators.views import LATEST_COLUMNS, PRODUCT_ATTRS
+from shelfwatch.operators.views import LATEST_COLUMNS, PRODUCT_ATTRS, moment_key, newest_rows
 from shelfwatch.plans import defaults
 from shelfwatch.plans.catalog import seed_catalog
 from shelfwatch.session import configure, new_work_dir
@@ -301,10 +301,6 @@ def missing_products_stream(
 SERIES = ["product_id", "retailer"]
 
 
-def _moment(rows: DataFrame) -> F.Column:
-    return F.struct(rows["scraped_at"], rows["id"])
-
-
 def price_change_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -328,19 +324,17 @@ def price_change_stream(
         with _kept(batch) as batch:
             landing.write(batch, batch_id)
             timed = batch.where(F.col("scraped_at").isNotNull())
-            first = timed.groupBy(*SERIES).agg(F.min(_moment(timed)).alias("first"))
+            first = timed.groupBy(*SERIES).agg(F.min(moment_key()).alias("first"))
             known = newest.read(spark, batch_id).join(first, SERIES)
             with _kept(known) as known:
-                late = known.where(F.col("first") <= _moment(known)).select(*SERIES)
+                late = known.where(F.col("first") <= moment_key()).select(*SERIES)
                 rows = timed.unionByName(known.select(*timed.columns))
                 if not late.isEmpty():
                     again = _landed_for(landing, spark, late, late, SERIES)
                     rows = rows.join(late, SERIES, "left_anti").unionByName(again.select(*rows.columns))
                 log.write(spark, batch_id, late, changes.price_changes(rows))
-                last = timed.unionByName(known.select(*timed.columns)).groupBy(*SERIES).agg(
-                    F.max_by(F.struct(*timed.columns), _moment(timed)).alias("last")
-                )
-                newest.write(spark, batch_id, first, last.select("last.*"))
+                last = newest_rows(timed.unionByName(known.select(*timed.columns)), *SERIES)
+                newest.write(spark, batch_id, first, last)
 
     _run(_prices_stream(spark, tables_dir, source, max_files), handle, paths)
     return log.read(spark)
