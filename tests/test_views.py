@@ -49,7 +49,7 @@ def test_product_with_very_many_prices_is_joined_in_parts(spark):
     joined = operators.with_products(products, prices, together=2_000)
     assert joined.columns == products.join(prices, "product_id").columns
     assert_same_rows(spark_rows(joined), spark_rows(products.join(prices, "product_id")))
-    # The largest product holds a tenth of the rows; no join key holds as many.
+    # The largest product has more rows than are kept together here.
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert "_part" in plan
     assert prices.groupBy("product_id").count().agg(F.max("count")).first()[0] > 10_000
