@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.schemas import FEED_FIELDS
 
+MAX_LENGTH = 2**31 - 1
 BOM = "﻿"
 # The text of one field: a quoted section, if it starts with a quote, then
 # characters other than commas and line breaks. A quote further on is text, as is
@@ -23,6 +24,10 @@ TEXT = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"({TEXT}(?:,{TEXT})*+)(?:\r?\n|$)"
 # The first record that isn't blank.
 HEADER = rf"^(?:\r?\n)*+{RECORD}"
+# The next records that aren't blank, with the blank lines before each. Cutting a text
+# into such parts first spares a task the list of all records of a file.
+PART_RECORDS = 1000
+PART = rf"(?:(?:\r?\n)*+(?!\z){RECORD}){{1,{PART_RECORDS}}}+"
 FIELD = rf"(?:^|(?<=,))({TEXT})"
 # The inside of a field's quoted section, and what follows it.
 QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
@@ -39,6 +44,17 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(record, F.lit(FIELD), 1), unquoted)
 
 
+def parts(files: DataFrame) -> DataFrame:
+    """file, batch, header (array), part (from 0), lines: each file's text in parts of PART_RECORDS records."""
+    content = F.col("content")
+    text = F.when(content.startswith(BOM), F.substring(content, 2, MAX_LENGTH)).otherwise(content)
+    headed = files.select(
+        "file", "batch", text.alias("text"), _fields(F.regexp_extract(text, HEADER, 1)).alias("header")
+    )
+    found = F.regexp_extract_all(F.col("text"), F.lit(PART), 0)
+    return headed.select("file", "batch", "header", F.posexplode(found).alias("part", "lines"))
+
+
 def records(files: DataFrame) -> DataFrame:
     """file, batch, record, fields (array of field text), header (array).
 
@@ -46,12 +62,11 @@ def records(files: DataFrame) -> DataFrame:
     data records are numbered from 1. A record's row carries its file's header,
     never the whole text, so memory and work stay in proportion to the file.
     """
-    text = F.regexp_replace(F.col("content"), "^" + BOM, "")
-    headed = files.select(
-        "file", "batch", text.alias("text"), _fields(F.regexp_extract(text, HEADER, 1)).alias("header")
+    lines = F.filter(F.regexp_extract_all(F.col("lines"), F.lit(RECORD), 1), lambda r: r != "")
+    numbered = F.transform(
+        lines, lambda line, i: F.struct((F.col("part") * PART_RECORDS + i).alias("record"), line.alias("line"))
     )
-    found = F.filter(F.regexp_extract_all(F.col("text"), F.lit(RECORD), 1), lambda r: r != "")
-    exploded = headed.select("file", "batch", "header", F.posexplode(found).alias("record", "line"))
+    exploded = parts(files).select("file", "batch", "header", F.inline(numbered))
     return exploded.where(F.col("record") > 0).select(
         "file", "batch", "record", _fields(F.col("line")).alias("fields"), "header"
     )

@@ -95,6 +95,17 @@ def test_csv_records_carry_their_header_but_not_the_whole_file(spark):
     assert carried == ["file", "batch", "header", "record", "line"]
 
 
+def test_csv_files_are_cut_into_parts_before_records(spark):
+    # A made-up feed with blank lines, and a quoted line break in every record.
+    size = catalog_csv.PART_RECORDS
+    lines = [f'{i},"a\n{i}"\n' + "\r\n" * (i % 3) for i in range(1, 2 * size + 1)]
+    files = _files(spark, [("2026-01-05", "\n\nproduct_id,brand\n" + "".join(lines))])
+    held = [r.lines.count("a\n") for r in catalog_csv.parts(files).orderBy("part").collect()]
+    assert held == [size - 1, size, 1]
+    got = catalog_csv.scan(files).orderBy("record").select("record", "product_id", "brand").collect()
+    assert [tuple(r) for r in got] == [(i, str(i), f"a\n{i}") for i in range(1, 2 * size + 1)]
+
+
 def test_normalize_rules(spark):
     feed = catalog.normalize(catalog.drop_blank_ids(catalog_csv.scan(_files(spark, TRICKY))))
     rows = {(r.file, r.record): r for r in feed.collect()}
