@@ -35,6 +35,16 @@ def catalog_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.normalize(catalog_drop_blank_ids(spark, tables_dir))
 
 
+def stored_feed(spark: SparkSession, tables_dir: str, batch=None) -> DataFrame:
+    """The cleaned records of all batches or of one, for jobs that use them in several steps.
+
+    They are written once and read from there, as each step would otherwise hold
+    and cut whole feeds again, at the same time as the others.
+    """
+    feed = catalog_normalize(spark, tables_dir)
+    return materialise(feed if batch is None else feed.where(F.col("batch") == F.lit(batch)), "feed")
+
+
 def feed_rejections(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Batches that repeat a product id, with the repeated ids.
 
@@ -148,7 +158,7 @@ def seed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.seed_counts(
         tables.catalog_files(spark, tables_dir),
         tables.products(spark, tables_dir),
-        catalog_normalize(spark, tables_dir),
+        stored_feed(spark, tables_dir),
     )
 
 

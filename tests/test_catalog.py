@@ -214,6 +214,18 @@ def test_seeding_all_batches_equals_applying_them_in_order(spark, folder):
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, at_once.collect()))
 
 
+FEED_JOBS = ["seed_counts"]
+
+
+def _cuts_feeds(df):
+    return "regexp_extract_all" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("job", FEED_JOBS)
+def test_jobs_read_stored_records_instead_of_cutting_feeds_in_each_step(spark, job):
+    assert not _cuts_feeds(getattr(catalog_jobs, job)(spark, tables_dir("sf0.001")))
+
+
 def test_seed_counts_add_up(spark):
     d = tables_dir("sf0.01")
     counts = catalog_jobs.seed_counts(spark, d).collect()
