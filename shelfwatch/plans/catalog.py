@@ -51,7 +51,7 @@ def feed_rejections(spark: SparkSession, tables_dir: str, quarantine: str | None
     The landed files of rejected batches are copied to
     ``{quarantine}/catalog_files`` so the delivery can be fixed and resent.
     """
-    found = catalog.rejections(catalog_normalize(spark, tables_dir))
+    found = catalog.rejections(stored_feed(spark, tables_dir))
     quarantine = quarantine or new_work_dir(spark, "quarantine")
     tables.catalog_files(spark, tables_dir).join(
         found.select("batch").distinct(), "batch", "left_semi"

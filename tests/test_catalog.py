@@ -214,7 +214,7 @@ def test_seeding_all_batches_equals_applying_them_in_order(spark, folder):
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, at_once.collect()))
 
 
-FEED_JOBS = ["seed_counts", "catalog_history"]
+FEED_JOBS = ["seed_counts", "catalog_history", "feed_rejections"]
 
 
 def _cuts_feeds(df):
