@@ -117,7 +117,7 @@ def catalog_upsert(
     """
     batch, seeded_at = _batch_defaults(spark, tables_dir, batch, seeded_at)
     _check_columns(catalog_csv_scan(spark, tables_dir).where(F.col("batch") == F.lit(batch)))
-    feed = _batch_feed(spark, tables_dir, batch)
+    feed = stored_feed(spark, tables_dir, batch)
     repeated = catalog.rejections(feed).agg(F.count(F.lit(1)), F.min("product_id")).first()
     if repeated[0]:
         raise ValueError(

@@ -226,6 +226,17 @@ def test_jobs_read_stored_records_instead_of_cutting_feeds_in_each_step(spark, j
     assert not _cuts_feeds(getattr(catalog_jobs, job)(spark, tables_dir("sf0.001")))
 
 
+SEEDING_JOBS = [("catalog_upsert", "upsert")]
+
+
+@pytest.mark.parametrize("job, step", SEEDING_JOBS)
+def test_seeding_reads_stored_records_instead_of_cutting_feeds_in_each_step(spark, monkeypatch, job, step):
+    merge, fed = getattr(catalog, step), []
+    monkeypatch.setattr(catalog, step, lambda products, feed, at: fed.append(feed) or merge(products, feed, at))
+    getattr(catalog_jobs, job)(spark, tables_dir("sf0.001"))
+    assert [_cuts_feeds(feed) for feed in fed] == [False]
+
+
 def test_seed_counts_add_up(spark):
     d = tables_dir("sf0.01")
     counts = catalog_jobs.seed_counts(spark, d).collect()
