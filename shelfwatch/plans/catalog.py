@@ -45,6 +45,16 @@ def stored_feed(spark: SparkSession, tables_dir: str, batch=None) -> DataFrame:
     return materialise(feed if batch is None else feed.where(F.col("batch") == F.lit(batch)), "feed")
 
 
+def checked_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored feed of all batches, for jobs that change the catalogue; fails if a required column is missing.
+
+    Uncleaned records are stored too, as the check needs them, so that feeds are cut once.
+    """
+    records = materialise(catalog_drop_blank_ids(spark, tables_dir), "records")
+    _check_columns(records)
+    return materialise(catalog.normalize(records), "feed")
+
+
 def feed_rejections(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Batches that repeat a product id, with the repeated ids.
 
@@ -141,10 +151,9 @@ def seed_catalog(
     files = tables.catalog_files(spark, tables_dir)
     if seeded_at is None:
         seeded_at = files.agg(F.max("landed_at")).first()[0]
-    _check_columns(catalog_csv_scan(spark, tables_dir))
+    feed = checked_feed(spark, tables_dir)
     store = store or new_work_dir(spark, "catalog")
     products = tables.products(spark, tables_dir, store)
-    feed = catalog_normalize(spark, tables_dir)
     merged = catalog.seed_all(products, feed, seeded_at)
     path = catalog_store.write_snapshot(spark, store, merged)
     # What each batch did, and the rejected ids, stored beside the snapshot.

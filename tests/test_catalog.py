@@ -214,6 +214,37 @@ def test_seeding_all_batches_equals_applying_them_in_order(spark, folder):
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, at_once.collect()))
 
 
+FEED_JOBS = ["seed_counts", "catalog_history", "feed_rejections"]
+
+
+def _cuts_feeds(df):
+    return "regexp_extract_all" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("job", FEED_JOBS)
+def test_jobs_read_stored_records_instead_of_cutting_feeds_in_each_step(spark, job):
+    assert not _cuts_feeds(getattr(catalog_jobs, job)(spark, tables_dir("sf0.001")))
+
+
+SEEDING_JOBS = [("catalog_upsert", "upsert"), ("seed_catalog", "seed_all")]
+
+
+@pytest.mark.parametrize("job, step", SEEDING_JOBS)
+def test_seeding_reads_stored_records_instead_of_cutting_feeds_in_each_step(spark, monkeypatch, job, step):
+    merge, fed = getattr(catalog, step), []
+    monkeypatch.setattr(catalog, step, lambda products, feed, at: fed.append(feed) or merge(products, feed, at))
+    getattr(catalog_jobs, job)(spark, tables_dir("sf0.001"))
+    assert [_cuts_feeds(feed) for feed in fed] == [False]
+
+
+@pytest.mark.parametrize("job", [catalog_jobs.seed_catalog])
+def test_rejected_batches_are_found_in_stored_records(spark, monkeypatch, job):
+    find, fed = catalog.rejections, []
+    monkeypatch.setattr(catalog, "rejections", lambda feed: fed.append(feed) or find(feed))
+    job(spark, tables_dir("sf0.001"))
+    assert fed and not any(map(_cuts_feeds, fed))
+
+
 def test_seed_counts_add_up(spark):
     d = tables_dir("sf0.01")
     counts = catalog_jobs.seed_counts(spark, d).collect()
