@@ -191,12 +191,15 @@ def product_deactivate(spark: SparkSession, tables_dir: str, store: str | None =
     return catalog_store.read_latest(spark, store)
 
 
-def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every version of each product, from the stored catalogue and all landed events."""
+def catalog_history(spark: SparkSession, tables_dir: str, feed: DataFrame | None = None) -> DataFrame:
+    """Every version of each product, from the stored catalogue and all landed events.
+
+    A job that has a stored feed already passes it on.
+    """
     changes = versions.events(
         tables.products(spark, tables_dir),
         tables.catalog_files(spark, tables_dir),
-        stored_feed(spark, tables_dir),
+        stored_feed(spark, tables_dir) if feed is None else feed,
         tables.url_updates(spark, tables_dir),
         tables.product_removals(spark, tables_dir),
     )

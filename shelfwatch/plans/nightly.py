@@ -271,14 +271,15 @@ def replay_nights(
     """
     store = store or new_work_dir(spark, "replay")
     products, landed = tables.products(spark, tables_dir), tables.retailer_responses(spark, tables_dir)
-    history = materialise(catalog.catalog_history(spark, tables_dir), "catalogue-history")
+    feed = catalog.stored_feed(spark, tables_dir)
+    history = materialise(catalog.catalog_history(spark, tables_dir, feed), "catalogue-history")
     rows = materialise(catalog_history.priced_nights(history, landed, currency), "priced-nights")
     catalog_store.write_snapshot(spark, store, catalog_history.newest_catalogue(products, history))
     stored = price_store.read_appended(spark, store)
     new = rows if stored is None else rows.join(stored.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_anti")
     append_checked(spark, catalog_store.read_latest(spark, store), tables.prices(spark, tables_dir), new, store)
     folder = new_work_dir(spark, "replay", f"{store}/reports")
-    feeds.rejections(catalog.catalog_normalize(spark, tables_dir)).write.parquet(f"{folder}/rejections")
+    feeds.rejections(feed).write.parquet(f"{folder}/rejections")
     catalog_history.unpriced_nights(history, runs.runs(landed), rows).write.parquet(f"{folder}/missing_products")
     stored = price_store.read_appended(spark, store)
     if stored is None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch import schemas
 from shelfwatch.operators import catalog
 from shelfwatch.plans import catalog as catalog_jobs
+from shelfwatch.plans import nightly
 from shelfwatch.sources import catalog_csv, tables
 from tests.compare import assert_same_rows, norm
 from tests.conftest import tables_dir
@@ -237,7 +238,7 @@ def test_seeding_reads_stored_records_instead_of_cutting_feeds_in_each_step(spar
     assert [_cuts_feeds(feed) for feed in fed] == [False]
 
 
-@pytest.mark.parametrize("job", [catalog_jobs.seed_catalog])
+@pytest.mark.parametrize("job", [catalog_jobs.seed_catalog, nightly.replay_nights])
 def test_rejected_batches_are_found_in_stored_records(spark, monkeypatch, job):
     find, fed = catalog.rejections, []
     monkeypatch.setattr(catalog, "rejections", lambda feed: fed.append(feed) or find(feed))
