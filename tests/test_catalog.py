@@ -238,7 +238,7 @@ def test_seeding_reads_stored_records_instead_of_cutting_feeds_in_each_step(spar
     assert [_cuts_feeds(feed) for feed in fed] == [False]
 
 
-@pytest.mark.parametrize("job", [catalog_jobs.seed_catalog, nightly.replay_nights])
+@pytest.mark.parametrize("job", [catalog_jobs.seed_catalog, nightly.replay_nights, nightly.seed_and_price])
 def test_rejected_batches_are_found_in_stored_records(spark, monkeypatch, job):
     find, fed = catalog.rejections, []
     monkeypatch.setattr(catalog, "rejections", lambda feed: fed.append(feed) or find(feed))
