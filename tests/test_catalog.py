@@ -12,6 +12,7 @@ from shelfwatch.operators import catalog
 from shelfwatch.plans import catalog as catalog_jobs
 from shelfwatch.plans import nightly
 from shelfwatch.sources import catalog_csv, tables
+from shelfwatch.streaming import jobs as streams
 from tests.compare import assert_same_rows, norm
 from tests.conftest import tables_dir
 
@@ -238,7 +239,9 @@ def test_seeding_reads_stored_records_instead_of_cutting_feeds_in_each_step(spar
     assert [_cuts_feeds(feed) for feed in fed] == [False]
 
 
-@pytest.mark.parametrize("job", [catalog_jobs.seed_catalog, nightly.replay_nights, nightly.seed_and_price])
+@pytest.mark.parametrize("job", [
+    catalog_jobs.seed_catalog, nightly.replay_nights, nightly.seed_and_price, streams.incremental_ingest,
+])
 def test_rejected_batches_are_found_in_stored_records(spark, monkeypatch, job):
     find, fed = catalog.rejections, []
     monkeypatch.setattr(catalog, "rejections", lambda feed: fed.append(feed) or find(feed))
