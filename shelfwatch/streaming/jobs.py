@@ -149,10 +149,18 @@ def _touched_runs(batch: DataFrame) -> DataFrame:
     return batch.select("run_ts").distinct()
 
 
-def _landed_for(landing: Landing, spark: SparkSession, batch: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
-    """Every landed row of the keys this batch touched, reading only their buckets."""
-    buckets = landing.touched_buckets(batch)
-    return landing.read(spark, buckets).join(touched, keys, "left_semi")
+def _landed_runs(landing: Landing, spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Every landed response of the runs this batch touched.
+
+    Each run has a bucket of its own, so the responses needn't be joined with
+    the runs, which would gather the bodies of a whole run in one task.
+    """
+    return landing.read(spark, landing.touched_buckets(batch))
+
+
+def _landed_series(landing: Landing, spark: SparkSession, touched: DataFrame) -> DataFrame:
+    """Every landed price row of the given series, reading only their buckets."""
+    return landing.read(spark, landing.touched_buckets(touched)).join(touched, SERIES, "left_semi")
 
 
 # -- incremental ingest ------------------------------------------------------
@@ -203,20 +211,19 @@ def incremental_ingest(
     missing = missing_log(paths.store("missing"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with _kept(batch) as batch:
-            landing.write(batch, batch_id)
-            touched = _touched_runs(batch)
-            landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
-            observed = lookup.collect_all_runs(catalogue, landed, retailer, currency)
-            known = history.read(spark, batch_id).select(*OBSERVED, F.col("id").alias("known_id"))
-            with _kept(_with_known_ids(observed, known)) as rows:
-                new = rows.where(F.col("id").isNull())
-                top = price_store.reserve_ids(spark, paths.root, base, new.count())
-                rows_with_ids = rows.where(F.col("id").isNotNull()).unionByName(price_store.with_new_ids(new, top))
-                dated = rows_with_ids.withColumn("scrape_date", F.date_format("scraped_at", "yyyy-MM-dd"))
-                history.write(spark, batch_id, touched.withColumnRenamed("run_ts", "scraped_at"), dated)
-                priced = rows.select(F.col("scraped_at").alias("run_ts"), "product_id")
-                missing.write(spark, batch_id, touched, runs.missing_pairs(lookup.active(catalogue), priced, touched))
+        batch = landing.write(batch, batch_id)
+        touched = _touched_runs(batch)
+        landed = _landed_runs(landing, spark, batch)
+        observed = lookup.collect_all_runs(catalogue, landed, retailer, currency)
+        known = history.read(spark, batch_id).select(*OBSERVED, F.col("id").alias("known_id"))
+        with _kept(_with_known_ids(observed, known)) as rows:
+            new = rows.where(F.col("id").isNull())
+            top = price_store.reserve_ids(spark, paths.root, base, new.count())
+            rows_with_ids = rows.where(F.col("id").isNotNull()).unionByName(price_store.with_new_ids(new, top))
+            dated = rows_with_ids.withColumn("scrape_date", F.date_format("scraped_at", "yyyy-MM-dd"))
+            history.write(spark, batch_id, touched.withColumnRenamed("run_ts", "scraped_at"), dated)
+            priced = rows.select(F.col("scraped_at").alias("run_ts"), "product_id")
+            missing.write(spark, batch_id, touched, runs.missing_pairs(lookup.active(catalogue), priced, touched))
 
     _run(_responses_stream(spark, tables_dir, source, max_files), handle, paths)
     return history.read(spark).select(
@@ -258,11 +265,10 @@ def run_outcomes_stream(
     log = RecomputeLog(paths.store("outcomes"), ["run_ts"], OUTCOME_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with _kept(batch) as batch:
-            landing.write(batch, batch_id)
-            touched = _touched_runs(batch)
-            landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
-            log.write(spark, batch_id, touched, _outcome_rates(products, landed, touched))
+        batch = landing.write(batch, batch_id)
+        touched = _touched_runs(batch)
+        landed = _landed_runs(landing, spark, batch)
+        log.write(spark, batch_id, touched, _outcome_rates(products, landed, touched))
 
     _run(_responses_stream(spark, tables_dir, source, max_files), handle, paths)
     return log.read(spark)
@@ -284,12 +290,11 @@ def missing_products_stream(
     log = missing_log(paths.store("missing"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with _kept(batch) as batch:
-            landing.write(batch, batch_id)
-            touched = _touched_runs(batch)
-            landed = _landed_for(landing, spark, batch, touched, ["run_ts"])
-            priced = lookup.ok_outcomes_all_runs(products, landed).select("run_ts", "product_id")
-            log.write(spark, batch_id, touched, runs.missing_pairs(lookup.active(products), priced, touched))
+        batch = landing.write(batch, batch_id)
+        touched = _touched_runs(batch)
+        landed = _landed_runs(landing, spark, batch)
+        priced = lookup.ok_outcomes_all_runs(products, landed).select("run_ts", "product_id")
+        log.write(spark, batch_id, touched, runs.missing_pairs(lookup.active(products), priced, touched))
 
     _run(_responses_stream(spark, tables_dir, source, max_files), handle, paths)
     return log.read(spark)
@@ -321,20 +326,19 @@ def price_change_stream(
     newest = RecomputeLog(paths.store("newest"), SERIES, schemas.PRICES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with _kept(batch) as batch:
-            landing.write(batch, batch_id)
-            timed = batch.where(F.col("scraped_at").isNotNull())
-            first = timed.groupBy(*SERIES).agg(F.min(moment_key()).alias("first"))
-            known = newest.read(spark, batch_id).join(first, SERIES)
-            with _kept(known) as known:
-                late = known.where(F.col("first") <= moment_key()).select(*SERIES)
-                rows = timed.unionByName(known.select(*timed.columns))
-                if not late.isEmpty():
-                    again = _landed_for(landing, spark, late, late, SERIES)
-                    rows = rows.join(late, SERIES, "left_anti").unionByName(again.select(*rows.columns))
-                log.write(spark, batch_id, late, changes.price_changes(rows))
-                last = newest_rows(timed.unionByName(known.select(*timed.columns)), *SERIES)
-                newest.write(spark, batch_id, first, last)
+        batch = landing.write(batch, batch_id)
+        timed = batch.where(F.col("scraped_at").isNotNull())
+        first = timed.groupBy(*SERIES).agg(F.min(moment_key()).alias("first"))
+        known = newest.read(spark, batch_id).join(first, SERIES)
+        with _kept(known) as known:
+            late = known.where(F.col("first") <= moment_key()).select(*SERIES)
+            rows = timed.unionByName(known.select(*timed.columns))
+            if not late.isEmpty():
+                again = _landed_series(landing, spark, late)
+                rows = rows.join(late, SERIES, "left_anti").unionByName(again.select(*rows.columns))
+            log.write(spark, batch_id, late, changes.price_changes(rows))
+            last = newest_rows(timed.unionByName(known.select(*timed.columns)), *SERIES)
+            newest.write(spark, batch_id, first, last)
 
     _run(_prices_stream(spark, tables_dir, source, max_files), handle, paths)
     return log.read(spark)

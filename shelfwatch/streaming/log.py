@@ -45,13 +45,14 @@ class Landing:
         self.schema = schema
         self.bucket = bucket
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a micro-batch's rows; the same rows, read back, so that no batch is kept in memory."""
+        path = f"{self.root}/{BATCH}={batch_id}"
         if self.bucket is not None:
-            writer = rows.withColumn(BUCKET, self.bucket(rows))
-            writer.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{BATCH}={batch_id}")
+            rows.withColumn(BUCKET, self.bucket(rows)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         else:
-            writer.write.mode("overwrite").parquet(f"{self.root}/{BATCH}={batch_id}")
+            rows.write.mode("overwrite").parquet(path)
+        return rows.sparkSession.read.schema(self.schema).parquet(path).select(*self.schema.fieldNames())
 
     def read(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
         if not files.exists(spark, self.root):
